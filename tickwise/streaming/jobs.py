@@ -1,0 +1,56 @@
+"""Streaming jobs over the stored source tables, run until the input is drained.
+
+Each job reads its source as a file stream (``availableNow``), writes its
+output and checkpoint below a fresh folder of the shared directory, and
+returns the output table as read back once the stream has finished.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickwise.plans.ingest import symbol_directory
+from tickwise.plans.requests import registry_model
+from tickwise.sources.sinks import run_dir
+from tickwise.streaming import price_streams as PS
+from tickwise.streaming.request_stream import request_answer_stream
+
+ANSWER_COLUMNS = ["request_id", "status", "volume", "error"]
+
+
+def stream_ingest_price_files(spark: SparkSession, tables_dir: str, glob: str = "price_rows*.parquet") -> DataFrame:
+    """Price lines ingested as a stream of deliveries; the resulting price table."""
+    out = run_dir(spark, "stream-ingest")
+    q = PS.ingest_stream(spark, tables_dir, symbol_directory(spark, tables_dir), f"{out}/prices", f"{out}/checkpoint", glob)
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/prices")
+
+
+def score_request_stream(
+    spark: SparkSession, tables_dir: str, model_id: int | None = None, glob: str = "predict_requests*.parquet"
+) -> DataFrame:
+    """Logged requests answered as a stream with a model chosen at start; the answer table."""
+    out = run_dir(spark, "stream-answers")
+    model = registry_model(spark, tables_dir, model_id)
+    q = request_answer_stream(spark, tables_dir, model, f"{out}/answers", f"{out}/checkpoint", glob)
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/answers").select(*ANSWER_COLUMNS)
+
+
+def stream_feature_updates(spark: SparkSession, tables_dir: str, glob: str = "price_rows*.parquet") -> DataFrame:
+    """Rolling features of the merged price table kept current by a stream; the final table."""
+    out = run_dir(spark, "stream-features")
+    q = PS.feature_update_stream(spark, tables_dir, f"{out}/table", f"{out}/checkpoint", glob)
+    q.awaitTermination()
+    return PS.current_features(spark, f"{out}/table")
+
+
+def stream_score_features(
+    spark: SparkSession, tables_dir: str, model_id: int | None = None, glob: str = "price_rows*.parquet"
+) -> DataFrame:
+    """Registry-model predictions of every symbol-day kept current by a stream; the final table."""
+    out = run_dir(spark, "stream-predictions")
+    model = registry_model(spark, tables_dir, model_id)
+    q = PS.feature_update_stream(spark, tables_dir, f"{out}/table", f"{out}/checkpoint", glob, model=model)
+    q.awaitTermination()
+    return PS.current_predictions(spark, f"{out}/table")
