@@ -145,7 +145,8 @@ def query_param(query: Column | str, name: str) -> Column:
 
     def piece_value(p: Column) -> Column:
         after = F.substring(p, F.locate("=", p) + 1, F.length(p))
-        return F.when(F.locate("=", p) > 0, url_component_decode(after)).otherwise(F.lit(""))
+        value = F.when(F.locate("=", p) > 0, url_component_decode(after)).otherwise(F.lit(""))
+        return F.when(p.isNotNull(), value)
 
     hits = F.filter(pieces, lambda p: piece_name(p) == F.lit(name))
     return piece_value(F.get(hits, 0))
