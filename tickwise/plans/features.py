@@ -131,7 +131,7 @@ def features_for_dates(
     as a text predicate.
     """
     lo = (_dt.date.fromisoformat(from_date) - _dt.timedelta(days=days - 1)).isoformat()
-    raw = raw_lines(spark, tables_dir).where((F.col("date") >= lo) & (F.col("date") <= to_date))
+    raw = raw_lines(spark, tables_dir, where=(F.col("date") >= lo) & (F.col("date") <= to_date))
     prices = P.price_table(raw, symbol_directory(spark, tables_dir))
     feats = feature_table(prices)
     return feats.where(F.col("Date").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))

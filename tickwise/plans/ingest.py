@@ -9,22 +9,31 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.text import folder_from_path, parse_volume, symbol_from_path
 from tickwise.operators import prices as P
 from tickwise.schemas import PRICE_COLUMNS
 from tickwise.sources.sinks import dated_name, run_dir, write_parquet
-from tickwise.sources.tables import read_table
+from tickwise.sources.tables import read_table, spread_thin_scan
 
 RAW_COLUMNS = ["source_path", "date", "open", "high", "low", "close", "adj_close", "volume"]
 
 
-def raw_lines(spark: SparkSession, tables_dir: str, with_mtime: bool = False) -> DataFrame:
-    """The raw price lines, pruned to the columns a job needs."""
+def raw_lines(
+    spark: SparkSession, tables_dir: str, with_mtime: bool = False, where: Column | None = None
+) -> DataFrame:
+    """The raw price lines, pruned to the columns a job needs.
+
+    ``where`` is applied at the scan (pushed down to Parquet) before the lines
+    are spread over the cluster's cores for parsing.
+    """
     cols = RAW_COLUMNS + (["file_mtime"] if with_mtime else [])
-    return read_table(spark, tables_dir, "price_rows", cols)
+    df = read_table(spark, tables_dir, "price_rows", cols)
+    if where is not None:
+        df = df.where(where)
+    return spread_thin_scan(df)
 
 
 def symbol_directory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tickwise.operators import deliveries as D
 from tickwise.operators import prices as P
 from tickwise.plans.ingest import raw_lines, symbol_directory
 from tickwise.sources.sinks import run_dir, write_parquet
-from tickwise.sources.tables import read_table
+from tickwise.sources.tables import read_table, spread_thin_scan
 
 RAW_WITH_MTIME = ["source_path", "date", "open", "high", "low", "close", "adj_close", "volume", "file_mtime"]
 
@@ -45,7 +45,7 @@ def validate_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     Bad lines are written with their reasons to a quarantine table, clean
     lines to the clean-line table; the quarantine is returned as read back.
     """
-    raw = read_table(spark, tables_dir, "price_rows", RAW_WITH_MTIME)
+    raw = spread_thin_scan(read_table(spark, tables_dir, "price_rows", RAW_WITH_MTIME))
     flagged = P.bad_field_names(raw)
     out = run_dir(spark, "validate")
     # One pass over the input writes both outputs, partitioned by their status.

@@ -19,7 +19,7 @@ from tickwise.plans import models as M
 from tickwise.plans.training import training_rows
 from tickwise.schemas import FEATURE_NAMES
 from tickwise.sources.sinks import run_dir, write_parquet
-from tickwise.sources.tables import read_table
+from tickwise.sources.tables import read_table, spread_thin_scan
 
 # Error texts of rejected requests.
 MISSING_VALUES = "You need to supply both vol_moving_avg and adj_close_rolling_med"
@@ -179,7 +179,8 @@ def score_literal(requests: DataFrame, model: LinearVolumeModel) -> DataFrame:
 
 
 def request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "predict_requests", ["request_id", "query"])
+    """The logged requests (id and raw query string)."""
+    return spread_thin_scan(read_table(spark, tables_dir, "predict_requests", ["request_id", "query"]))
 
 
 def select_serving_model(spark: SparkSession, tables_dir: str, model_id: int | None = None) -> DataFrame:

@@ -22,6 +22,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: Sequenc
     return df.select(*columns) if columns else df
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A large input arrives in many files and row groups and is already read in
+    parallel; only a thin input (one file, one row group) is redistributed, so
+    the per-line parsing that follows does not run in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read Parquet from any path, optionally only some columns."""
     df = spark.read.parquet(path)
