@@ -185,3 +185,28 @@ SELECT count(*) AS rows, avg(abs(e)) AS mae, avg(e * e) AS mse, sqrt(avg(e * e))
        1 - avg(e * e) / nullif(var_pop(y), 0) AS r2
 FROM e"""
 )
+
+# The elastic net of Volume on the two features over the complete feature rows,
+# as the fixed point of coordinate descent on the standardized problem:
+# b_j = soft(r_j - rho * b_k, L * 0.8) / (1 + L * 0.2) with L = 0.3 / sd(Volume).
+ELASTIC_NET_SQL = (
+    "WITH RECURSIVE complete AS (" + COMPLETE_FEATURE_ROWS_SQL + """),
+m AS (
+  SELECT avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my,
+         stddev_pop(x1) AS s1, stddev_pop(x2) AS s2, stddev_pop(y) AS sy,
+         corr(x1, y) AS r1, corr(x2, y) AS r2, corr(x1, x2) AS rho,
+         0.3 * 0.8 / stddev_pop(y) AS l1, 0.3 * 0.2 / stddev_pop(y) AS l2
+  FROM (SELECT vol_moving_avg AS x1, adj_close_rolling_med AS x2, CAST(Volume AS DOUBLE) AS y FROM complete)
+),
+it(i, b1, b2) AS (
+  SELECT 0, 0::DOUBLE, 0::DOUBLE
+  UNION ALL
+  SELECT i + 1,
+         sign(r1 - rho * b2) * greatest(abs(r1 - rho * b2) - l1, 0) / (1 + l2),
+         sign(r2 - rho * b1) * greatest(abs(r2 - rho * b1) - l1, 0) / (1 + l2)
+  FROM it, m WHERE i < 200
+)
+SELECT b1 * sy / s1 + 0.0 AS coef_avg, b2 * sy / s2 + 0.0 AS coef_median,
+       my - b1 * sy / s1 * m1 - b2 * sy / s2 * m2 AS intercept
+FROM it, m WHERE i = 200"""
+)
