@@ -88,11 +88,19 @@ UPDATE_SCHEMA = T.StructType(
 _STATE_COLS = ["day", "mtime", *VALUE_COLUMNS]
 
 
+def _typed_frame(columns: dict) -> pd.DataFrame:
+    """State columns with fixed dtypes: integer day and time, float values (NaN for null)."""
+    out = pd.DataFrame({c: pd.Series(columns[c], dtype="float64") for c in VALUE_COLUMNS})
+    out.insert(0, "mtime", pd.Series(columns["mtime"], dtype="int64"))
+    out.insert(0, "day", pd.Series(columns["day"], dtype="int64"))
+    return out
+
+
 def _state_frame(state: GroupState) -> pd.DataFrame:
     if not state.exists:
-        return pd.DataFrame({c: pd.Series(dtype="float64") for c in _STATE_COLS})
+        return _typed_frame({c: [] for c in _STATE_COLS})
     values = state.get
-    return pd.DataFrame({c: list(values[i]) for i, c in enumerate(_STATE_COLS)})
+    return _typed_frame({c: list(values[i]) for i, c in enumerate(_STATE_COLS)})
 
 
 def _latest_per_day(rows: pd.DataFrame) -> pd.DataFrame:
@@ -124,7 +132,8 @@ def _update_symbol(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     symbol = key[0]
     old = _state_frame(state)
     incoming = pd.concat(list(batches), ignore_index=True)
-    merged = _latest_per_day(pd.concat([old, incoming[_STATE_COLS]], ignore_index=True)).sort_values("day")
+    incoming = _typed_frame({c: incoming[c].tolist() for c in _STATE_COLS})
+    merged = _latest_per_day(pd.concat([old, incoming], ignore_index=True)).sort_values("day")
     merged = merged.reset_index(drop=True)
     # Days whose merged values changed: new days or days with different values.
     before = old.set_index("day")[VALUE_COLUMNS] if len(old) else None
@@ -139,7 +148,13 @@ def _update_symbol(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
             differs |= ~((a == b) | (a.isna() & b.isna()))
         differs |= ~joined.index.isin(before.index)
         changed = joined.index.to_numpy()[differs]
-    state.update(tuple(merged[c].tolist() for c in _STATE_COLS))
+    state.update(
+        (
+            [int(x) for x in merged["day"]],
+            [int(x) for x in merged["mtime"]],
+            *[[None if np.isnan(x) else float(x) for x in merged[c]] for c in VALUE_COLUMNS],
+        )
+    )
     if len(changed) == 0:
         return
     days = merged["day"].to_numpy()
