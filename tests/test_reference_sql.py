@@ -12,6 +12,9 @@ CASES = {
     "cast_price_fields": (ingest.cast_price_fields, R.CAST_PRICE_FIELDS_SQL),
     "parse_volume_text": (ingest.volume_text_values, R.PARSE_VOLUME_TEXT_SQL),
     "price_table": (ingest.build_price_table, R.PRICE_TABLE_SQL),
+    "narrow_price_table": (ingest.ingest_reference_types, R.NARROW_PRICE_TABLE_SQL),
+    "rolling_price_list": (features.rolling_price_list, R.ROLLING_PRICE_LIST_SQL),
+    "score_latest_features": (scoring.score_latest_features, R.SCORE_LATEST_FEATURES_SQL),
     "table_shape": (ingest.table_shape, R.TABLE_SHAPE_SQL),
     "preview_rows": (ingest.preview_rows, R.PREVIEW_ROWS_SQL),
     "source_file_counts": (ingest.source_file_counts, R.SOURCE_FILE_COUNTS_SQL),
@@ -37,7 +40,7 @@ CASES = {
 # Jobs over the merged price table: when a key's latest delivery holds rows
 # with different values, any one of them may win, so those are compared on
 # tables without such ties (test_deliveries checks the tie rule itself).
-TIE_DEPENDENT = {"volume_moving_avg_rows", "latest_symbol_features"}
+TIE_DEPENDENT = {"volume_moving_avg_rows", "latest_symbol_features", "score_latest_features"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -210,3 +210,30 @@ SELECT b1 * sy / s1 + 0.0 AS coef_avg, b2 * sy / s2 + 0.0 AS coef_median,
        my - b1 * sy / s1 * m1 - b2 * sy / s2 * m2 AS intercept
 FROM it, m WHERE i = 200"""
 )
+
+ROLLING_PRICE_LIST_SQL = _with(TYPED_LINES_CTE, PRICE_TABLE_CTE) + """
+SELECT Symbol, Date, Adj_Close,
+       list_sort(list_filter(list(Adj_Close) OVER w, lambda x: x IS NOT NULL)) AS adj_close_list,
+       median(Adj_Close) OVER w AS list_median
+FROM price_table
+WINDOW w AS (PARTITION BY Symbol ORDER BY Date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)"""
+
+SCORE_LATEST_FEATURES_SQL = (
+    "WITH latest AS (" + LATEST_SYMBOL_FEATURES_SQL + "), " + SERVING_MODEL_CTE.strip() + """
+SELECT l.Symbol, l.Date,
+       TRY_CAST(trunc(m.intercept + m.coefficients[1] * l.vol_moving_avg + m.coefficients[2] * l.adj_close_rolling_med)
+                AS BIGINT) AS predicted_volume
+FROM latest l, serving_model m"""
+)
+
+NARROW_PRICE_TABLE_SQL = f"""
+SELECT {_SYMBOL} AS Symbol, m.security_name AS Security_Name, date AS Date,
+       {", ".join(
+           f"CASE WHEN regexp_full_match({_trimmed(raw)}, {_DECIMAL}) "
+           f"OR regexp_full_match(lower({_trimmed(raw)}), '[+-]?(inf|infinity)|nan') "
+           f"THEN TRY_CAST({_trimmed(raw)} AS FLOAT) END AS {name}"
+           for raw, name in _RAW_PRICES
+       )},
+       CASE WHEN regexp_full_match({_trimmed("volume")}, '[+-]?[0-9]+(\\.[0-9]*)?')
+            THEN TRY_CAST(regexp_extract({_trimmed("volume")}, '^([+-]?[0-9]+)', 1) AS INTEGER) END AS Volume
+FROM price_rows LEFT JOIN symbol_meta m ON m.symbol = {_SYMBOL}"""
