@@ -28,6 +28,9 @@ PLAIN_INTEGER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
 # Surrounding white space (ASCII and, with (?U), Unicode spaces).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
+# ASCII white space trimmed from the fields of price files.
+ASCII_SPACE = " \t\n\r\f\u000b"
+
 # Exact decimal used to read volumes before truncation: 20 integer digits hold
 # every 64-bit integer, 18 fraction digits keep the truncation exact.
 _VOLUME_DECIMAL = "decimal(38,18)"
@@ -42,14 +45,35 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
+def trim_ascii_space(c: Column | str) -> Column:
+    """Remove ASCII white space at both ends of a text column (no regular expression)."""
+    return F.btrim(_col(c), F.lit(ASCII_SPACE))
+
+
 def _finite(x: Column) -> Column:
     return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
+def finite(c: Column | str) -> Column:
+    """The value if it is a finite double, else null."""
+    return _finite(_col(c))
+
+
+def decimal_or_null(trimmed: Column | str) -> Column:
+    """Already trimmed text to double if it is a decimal number (may be infinite on overflow)."""
+    t = _col(trimmed)
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+
+
+def whole_shares_or_null(trimmed: Column | str) -> Column:
+    """Already trimmed text to a 64-bit whole number, truncated toward zero, or null."""
+    t = _col(trimmed)
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(_VOLUME_DECIMAL)).try_cast("bigint")
+
+
 def parse_decimal(c: Column | str) -> Column:
     """Text to double: null unless the trimmed text is a finite decimal number."""
-    t = strip_space(c)
-    return _finite(F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")))
+    return _finite(decimal_or_null(trim_ascii_space(c)))
 
 
 def parse_volume(c: Column | str) -> Column:
@@ -58,15 +82,13 @@ def parse_volume(c: Column | str) -> Column:
     The number is read exactly as a decimal, so '123.9' gives 123 and
     '1.2345e+06' gives 1234500; values outside the 64-bit range give null.
     """
-    t = strip_space(c)
-    exact = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(_VOLUME_DECIMAL))
-    return exact.try_cast("bigint")
+    return whole_shares_or_null(trim_ascii_space(c))
 
 
 def parse_iso_date(c: Column | str) -> Column:
     """'YYYY-MM-DD' text naming a real day to a date; anything else to null."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def parse_float32(c: Column | str) -> Column:

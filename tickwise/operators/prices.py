@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.text import (
+    decimal_or_null,
+    finite,
     folder_from_path,
-    parse_decimal,
     parse_float32,
     parse_int32_volume,
     parse_iso_date,
-    parse_volume,
     symbol_from_path,
+    trim_ascii_space,
+    whole_shares_or_null,
 )
 from tickwise.schemas import PRICE_COLUMNS, PRICE_FIELDS
 
@@ -26,18 +28,33 @@ def type_price_lines(raw: DataFrame, keep: Sequence[str] = ("source_path", "file
 
     Output: ``source_path``, ``Symbol``, ``Date``, the five prices as double,
     ``Volume`` as bigint and ``file_mtime`` (the names in ``keep`` are copied).
+    Fields are trimmed once, parsed once and checked for finiteness in
+    successive projections, so no text is scanned twice.
     """
-    cols = []
-    if "source_path" in keep:
-        cols.append(F.col("source_path"))
-    cols += [
+    kept = [F.col(c) for c in keep]
+    trimmed = raw.select(
+        *kept,
         symbol_from_path("source_path").alias("Symbol"),
         parse_iso_date("date").alias("Date"),
-        *[parse_decimal(raw_name).alias(name) for name, raw_name in _RAW_PRICE.items()],
-        parse_volume("volume").alias("Volume"),
+        *[trim_ascii_space(raw_name).alias(f"_t_{name}") for name, raw_name in _RAW_PRICE.items()],
+        trim_ascii_space("volume").alias("_t_Volume"),
+    )
+    parsed = trimmed.select(
+        *keep,
+        "Symbol",
+        "Date",
+        *[decimal_or_null(f"_t_{name}").alias(f"_d_{name}") for name in _RAW_PRICE],
+        whole_shares_or_null("_t_Volume").alias("Volume"),
+    )
+    cols = [F.col("source_path")] if "source_path" in keep else []
+    cols += [
+        F.col("Symbol"),
+        F.col("Date"),
+        *[finite(f"_d_{name}").alias(name) for name in _RAW_PRICE],
+        F.col("Volume"),
     ]
     cols += [F.col(c) for c in keep if c != "source_path"]
-    return raw.select(*cols)
+    return parsed.select(*cols)
 
 
 def type_price_lines_narrow(raw: DataFrame) -> DataFrame:
@@ -88,14 +105,26 @@ def with_folder(raw: DataFrame) -> DataFrame:
 
 
 def bad_field_names(raw: DataFrame) -> DataFrame:
-    """Add ``bad_fields``: the raw fields that are null or unreadable, in field order."""
-    checks = [
-        ("date", parse_iso_date("date")),
-        *[(raw_name, parse_decimal(raw_name)) for raw_name in _RAW_PRICE.values()],
-        ("volume", parse_volume("volume")),
-    ]
-    flags = [F.when(parsed.isNull(), F.lit(name)) for name, parsed in checks]
-    return raw.withColumn("bad_fields", F.filter(F.array(*flags), lambda x: x.isNotNull()))
+    """Add ``bad_fields``: the raw fields that are null or unreadable, in field order.
+
+    A field is bad exactly when :func:`type_price_lines` reads it as null.
+    """
+    fields = ["date", *_RAW_PRICE.values(), "volume"]
+    trimmed = raw.select(
+        "*",
+        parse_iso_date("date").alias("_p_date"),
+        *[trim_ascii_space(f).alias(f"_t_{f}") for f in fields[1:]],
+    )
+    parsed = trimmed.select(
+        *raw.columns,
+        "_p_date",
+        *[decimal_or_null(f"_t_{f}").alias(f"_d_{f}") for f in fields[1:-1]],
+        whole_shares_or_null("_t_volume").alias("_p_volume"),
+    )
+    ok = {"date": F.col("_p_date"), "volume": F.col("_p_volume")}
+    ok.update({f: finite(f"_d_{f}") for f in fields[1:-1]})
+    flags = [F.when(ok[f].isNull(), F.lit(f)) for f in fields]
+    return parsed.select(*raw.columns, F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("bad_fields"))
 
 
 PRICE_VALUE_COLUMNS = [*PRICE_FIELDS, "Volume"]
