@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows
-from tickwise.plans import features, ingest, quality, requests, scoring, training
+from tickwise.plans import features, ingest, quality, requests, scoring, sql_tables, training
 from tickwise.plans import reference_sql as R
 
 CASES = {
@@ -15,6 +15,7 @@ CASES = {
     "narrow_price_table": (ingest.ingest_reference_types, R.NARROW_PRICE_TABLE_SQL),
     "rolling_price_list": (features.rolling_price_list, R.ROLLING_PRICE_LIST_SQL),
     "score_latest_features": (scoring.score_latest_features, R.SCORE_LATEST_FEATURES_SQL),
+    "load_price_sql_table": (sql_tables.load_price_sql_table, R.SQL_TABLE_ROWS_SQL),
     "table_shape": (ingest.table_shape, R.TABLE_SHAPE_SQL),
     "preview_rows": (ingest.preview_rows, R.PREVIEW_ROWS_SQL),
     "source_file_counts": (ingest.source_file_counts, R.SOURCE_FILE_COUNTS_SQL),
@@ -40,7 +41,7 @@ CASES = {
 # Jobs over the merged price table: when a key's latest delivery holds rows
 # with different values, any one of them may win, so those are compared on
 # tables without such ties (test_deliveries checks the tie rule itself).
-TIE_DEPENDENT = {"volume_moving_avg_rows", "latest_symbol_features", "score_latest_features"}
+TIE_DEPENDENT = {"volume_moving_avg_rows", "latest_symbol_features", "score_latest_features", "load_price_sql_table"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

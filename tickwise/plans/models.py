@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from tickwise.operators.metrics import regression_metrics
 from tickwise.schemas import FEATURE_NAMES, LABEL
+from tickwise.sources.tables import spread_thin_scan
 
 log = logging.getLogger("tickwise.models")
 
@@ -88,7 +89,7 @@ def forest_estimator(
 
 def _fit(estimator: Pipeline, rows: DataFrame) -> PipelineModel:
     cols = [*FEATURE_NAMES, LABEL]
-    train = rows.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread_thin_scan(rows.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(train)
     finally:

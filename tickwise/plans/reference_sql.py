@@ -237,3 +237,19 @@ SELECT {_SYMBOL} AS Symbol, m.security_name AS Security_Name, date AS Date,
        CASE WHEN regexp_full_match({_trimmed("volume")}, '[+-]?[0-9]+(\\.[0-9]*)?')
             THEN TRY_CAST(regexp_extract({_trimmed("volume")}, '^([+-]?[0-9]+)', 1) AS INTEGER) END AS Volume
 FROM price_rows LEFT JOIN symbol_meta m ON m.symbol = {_SYMBOL}"""
+
+SQL_TABLE_ROWS_SQL = _with(TYPED_LINES_CTE) + """
+, tagged AS (
+  SELECT CASE folder WHEN 'etfs' THEN 'etf_data' WHEN 'stocks' THEN 'stock_data' END AS table_name, *
+  FROM typed_lines WHERE Date IS NOT NULL
+), latest AS (
+  SELECT table_name, Symbol, Date,
+         arg_max(Open, file_mtime) AS Open, arg_max(High, file_mtime) AS High, arg_max(Low, file_mtime) AS Low,
+         arg_max(Close, file_mtime) AS Close, arg_max(Adj_Close, file_mtime) AS Adj_Close,
+         arg_max(Volume, file_mtime) AS Volume
+  FROM tagged WHERE table_name IS NOT NULL GROUP BY table_name, Symbol, Date
+), names AS (
+  SELECT symbol, min(security_name) AS Security_Name FROM symbol_meta GROUP BY symbol
+)
+SELECT l.table_name, l.Symbol, n.Security_Name, l.Date, l.Open, l.High, l.Low, l.Close, l.Adj_Close, l.Volume
+FROM latest l LEFT JOIN names n ON n.symbol = l.Symbol"""

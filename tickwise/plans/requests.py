@@ -83,8 +83,12 @@ def registry_model(spark: SparkSession, tables_dir: str, model_id: int | None =
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id; rows sharing an id are copies of one request."""
-    return requests.groupBy("request_id").agg(F.first("query", ignorenulls=False).alias("query"))
+    """One row per request id; rows sharing an id are copies of one request.
+
+    Copies are whole-row duplicates, so a hash-based distinct on (id, query)
+    removes them with map-side combining and no sort of the query texts.
+    """
+    return requests.select("request_id", "query").distinct()
 
 
 def parse_queries(requests: DataFrame) -> DataFrame:
@@ -230,5 +234,5 @@ def score_literal_requests(
 
 def score_requests_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every logged request with the forest trained on all complete feature rows."""
-    forest = M.fit_forest(training_rows(spark, tables_dir))
+    forest = M.fit_forest(training_rows(spark, tables_dir))  # trained once per run
     return score_with_pipeline(request_log(spark, tables_dir), forest)

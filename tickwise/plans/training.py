@@ -12,7 +12,7 @@ from tickwise.operators.metrics import regression_metrics
 from tickwise.plans import models as M
 from tickwise.plans.features import features_frame, stored_feature_table
 from tickwise.schemas import FEATURE_COLUMNS, FEATURE_NAMES, LABEL
-from tickwise.sources.sinks import run_dir
+from tickwise.sources.sinks import materialize, run_dir
 
 log = logging.getLogger("tickwise.training")
 
@@ -29,6 +29,11 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return complete_rows(features_frame(spark, tables_dir))
 
 
+def stored_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete feature rows written once to the shared folder, for jobs that fit and then score."""
+    return materialize(spark, training_rows(spark, tables_dir), "training-rows")
+
+
 def _evaluate(model, rows: DataFrame, name: str, row_set: str | None = None) -> DataFrame:
     scored = M.score(model, rows.select(*MODEL_COLUMNS))
     m = regression_metrics(scored, metrics=("rows", "mae", "rmse", "r2"))
@@ -94,7 +99,7 @@ def fit_elastic_net(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The elastic net's coefficients, intercept, iterations and training RMSE and R-squared."""
-    rows = training_rows(spark, tables_dir)
+    rows = stored_training_rows(spark, tables_dir)
     model = M.fit_linear(rows)
     return M.training_report(spark, model, rows)
 
@@ -106,33 +111,33 @@ def objective_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prediction and residual of every complete row under the elastic net fitted on all of them."""
-    rows = training_rows(spark, tables_dir)
+    rows = stored_training_rows(spark, tables_dir)
     scored = M.score(M.fit_linear(rows), rows.select("Symbol", "Date", *MODEL_COLUMNS))
     return scored.select("Symbol", "Date", LABEL, "prediction", (F.col(LABEL) - F.col("prediction")).alias("residual"))
 
 
 def fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100-tree forest trained on all complete rows and its prediction for each of them."""
-    rows = training_rows(spark, tables_dir)
+    rows = stored_training_rows(spark, tables_dir)
     scored = M.score(M.fit_forest(rows), rows.select("Symbol", "Date", *MODEL_COLUMNS))
     return scored.select("Symbol", "Date", LABEL, "prediction")
 
 
 def holdout_evaluation(spark: SparkSession, tables_dir: str, model: str = "linear", seed: int = 42) -> DataFrame:
     """MAE, RMSE and R-squared of one model kind on the held-out fifth of the rows."""
-    return holdout(training_rows(spark, tables_dir), model, seed)
+    return holdout(stored_training_rows(spark, tables_dir), model, seed)
 
 
 def compare_models(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Both model kinds trained on one split and judged on the very same test rows."""
-    split = S.split_train_test(training_rows(spark, tables_dir).select(*MODEL_COLUMNS), seed=seed)
+    split = S.split_train_test(stored_training_rows(spark, tables_dir).select(*MODEL_COLUMNS), seed=seed)
     train, test = split.where("is_train"), split.where(~F.col("is_train"))
     return _evaluate(M.fit_linear(train), test, "linear").unionByName(_evaluate(M.fit_forest(train), test, "forest"))
 
 
 def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the elastic net, save it with its report, load it back and score every row with it."""
-    rows = training_rows(spark, tables_dir)
+    rows = stored_training_rows(spark, tables_dir)
     model = M.fit_linear(rows)
     path = M.save_model(model, run_dir(spark, "models"), M.LINEAR_KIND, M.training_report(spark, model, rows))
     loaded = M.load_model(path)
@@ -142,8 +147,10 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forest_sample_evaluation(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """Forest trained on 4/5 of a random n-row sample; held-out metrics on the other fifth."""
     rows = complete_rows(features_frame(spark, tables_dir), MODEL_COLUMNS)
-    sample = S.sample_n(rows.select(*MODEL_COLUMNS), n, seed)
-    split = S.split_exact(sample, 0.2, 42).persist()
+    # The sample holds at most n rows; storing it cuts the lineage back to the
+    # raw lines before it is split, fitted and scored.
+    sample = materialize(spark, S.sample_n(rows.select(*MODEL_COLUMNS), n, seed), "forest-sample")
+    split = materialize(spark, S.split_exact(sample, 0.2, 42), "forest-sample-split")
     train, test = split.where(~F.col("is_test")), split.where("is_test")
     model = M.fit_forest(train)
     report = _evaluate(model, test, "forest").select(

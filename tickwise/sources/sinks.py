@@ -54,6 +54,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tickwise/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder below the shared folder and read it back.
+
+    Cuts the lineage of a result that a job reads several times (fit, then
+    score), so it is computed once and a lost executor re-reads the files
+    instead of recomputing the whole plan.
+    """
+    path = f"{run_dir(spark, job)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def dated_name(prefix: str, run_date: _dt.date | None = None) -> str:
     """``<YYYY-MM-DD>-<prefix>.parquet``: the name of a snapshot written on ``run_date``."""
     day = run_date or _dt.date.today()

@@ -23,11 +23,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: Sequenc
 
 
 def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
+    """Spread a DataFrame that has fewer partitions than the session has cores.
 
     A large input arrives in many files and row groups and is already read in
-    parallel; only a thin input (one file, one row group) is redistributed, so
-    the per-line parsing that follows does not run in a single task.
+    parallel; only a thin input (one file, one row group, or a small result
+    coalesced by adaptive execution) is redistributed, so the per-row work
+    that follows (parsing, model training) does not run in a few tasks.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
