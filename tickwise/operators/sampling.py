@@ -86,15 +86,39 @@ def split_train_test(
     return keyed.select(*cols, (F.col("_key") < F.lit(share)).alias(flag))
 
 
+def _key_buckets(keyed: DataFrame) -> DataFrame:
+    return keyed.withColumn("_b", F.least(F.floor(F.col("_key") * SPLIT_BUCKETS), F.lit(SPLIT_BUCKETS - 1)))
+
+
+def _bucket_offsets(bucketed: DataFrame) -> DataFrame:
+    """Per key bucket: rows before it (``_start``), through it (``_end``) and in all (``_total``).
+
+    At most SPLIT_BUCKETS rows, a bounded table; the running sum runs in one
+    task over that small table only.
+    """
+    counts = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_bn"))
+    ordered = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.select(
+        "_b",
+        (F.sum("_bn").over(ordered) - F.col("_bn")).alias("_start"),
+        F.sum("_bn").over(ordered).alias("_end"),
+        F.sum("_bn").over(Window.partitionBy()).alias("_total"),
+    )
+
+
 def sample_n(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly min(n, N) rows drawn without replacement, all rows equally likely.
 
-    The rows with the n smallest keys: a distributed top-k in which each task
-    keeps at most n rows.
+    The rows with the n smallest keys. Keys are uniform, so one pass counts
+    rows per key bucket (a bounded table) and finds the bucket holding the
+    n-th smallest key; the final top-n then ranks only rows up to that bucket,
+    about n rows, instead of gathering n rows from every partition.
     """
     cols = df.columns
-    keyed = with_random_key(df, SALT_SAMPLE_N, seed)
-    return keyed.orderBy("_key", *cols, "_copy").limit(n).select(*cols)
+    bucketed = _key_buckets(with_random_key(df, SALT_SAMPLE_N, seed))
+    cut = _bucket_offsets(bucketed).where(F.col("_end") >= F.lit(n)).agg(F.min("_b")).first()[0]
+    candidates = bucketed if cut is None else bucketed.where(F.col("_b") <= F.lit(cut))
+    return candidates.orderBy("_key", *cols, "_copy").limit(n).select(*cols)
 
 
 def split_exact(df: DataFrame, test_size: float = 0.2, seed: int = 42, flag: str = "is_test") -> DataFrame:
@@ -106,20 +130,9 @@ def split_exact(df: DataFrame, test_size: float = 0.2, seed: int = 42, flag: str
     cut are ranked individually.
     """
     cols = df.columns
-    keyed = with_random_key(df, SALT_SPLIT_EXACT, seed).withColumn(
-        "_b", F.least(F.floor(F.col("_key") * SPLIT_BUCKETS), F.lit(SPLIT_BUCKETS - 1))
-    )
-    counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_bn"))
-    # Bucket offsets: at most SPLIT_BUCKETS rows, a bounded table; the cumulative
-    # sum runs in one task over that small table only.
-    ordered = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy()
-    offsets = counts.select(
-        "_b",
-        (F.sum("_bn").over(ordered) - F.col("_bn")).alias("_start"),
-        F.sum("_bn").over(ordered).alias("_end"),
-        F.sum("_bn").over(total).alias("_total"),
-    ).withColumn("_cut", F.ceil(F.col("_total") * F.lit(test_size)).cast("long"))
+    keyed = _key_buckets(with_random_key(df, SALT_SPLIT_EXACT, seed))
+    offsets = _bucket_offsets(keyed).withColumn("_cut", F.ceil(F.col("_total") * F.lit(test_size)).cast("long"))
+    # The offsets table has at most SPLIT_BUCKETS rows: a proven bound for the broadcast.
     placed = keyed.join(F.broadcast(offsets), "_b")
     decided = placed.where((F.col("_end") <= F.col("_cut")) | (F.col("_start") >= F.col("_cut"))).select(
         *cols, (F.col("_end") <= F.col("_cut")).alias(flag)
