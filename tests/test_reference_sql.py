@@ -16,6 +16,7 @@ CASES = {
     "rolling_price_list": (features.rolling_price_list, R.ROLLING_PRICE_LIST_SQL),
     "score_latest_features": (scoring.score_latest_features, R.SCORE_LATEST_FEATURES_SQL),
     "load_price_sql_table": (sql_tables.load_price_sql_table, R.SQL_TABLE_ROWS_SQL),
+    "symbol_history_coverage": (quality.symbol_history_coverage, R.SYMBOL_HISTORY_COVERAGE_SQL),
     "table_shape": (ingest.table_shape, R.TABLE_SHAPE_SQL),
     "preview_rows": (ingest.preview_rows, R.PREVIEW_ROWS_SQL),
     "source_file_counts": (ingest.source_file_counts, R.SOURCE_FILE_COUNTS_SQL),

@@ -7,7 +7,7 @@ name or are listed twice, and symbols with files in both folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.text import folder_from_path, symbol_from_path
@@ -113,3 +113,25 @@ def symbols_in_both_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("f") == "stocks").alias("stock_rows"),
     )
     return g.where((F.col("etf_rows") > 0) & (F.col("stock_rows") > 0))
+
+
+def history_coverage(merged: DataFrame) -> DataFrame:
+    """Per symbol: first and last day, days present and the longest gap between consecutive days.
+
+    Runs over the merged table (one row per symbol and day), so a symbol's
+    window holds at most one row per calendar day of its history.
+    """
+    w = Window.partitionBy("Symbol").orderBy("Date")
+    gaps = merged.select("Symbol", "Date", F.date_diff("Date", F.lag("Date").over(w)).alias("gap"))
+    return gaps.groupBy("Symbol").agg(
+        F.min("Date").alias("first_day"),
+        F.max("Date").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+        F.max("gap").alias("longest_gap_days"),
+    )
+
+
+def symbol_history_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete each symbol's merged price history is."""
+    merged = D.merge_deliveries(typed_lines(spark, tables_dir)).select("Symbol", "Date")
+    return history_coverage(merged)

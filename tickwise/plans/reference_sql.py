@@ -253,3 +253,9 @@ SQL_TABLE_ROWS_SQL = _with(TYPED_LINES_CTE) + """
 )
 SELECT l.table_name, l.Symbol, n.Security_Name, l.Date, l.Open, l.High, l.Low, l.Close, l.Adj_Close, l.Volume
 FROM latest l LEFT JOIN names n ON n.symbol = l.Symbol"""
+
+SYMBOL_HISTORY_COVERAGE_SQL = _with(TYPED_LINES_CTE) + """
+, days AS (SELECT DISTINCT Symbol, Date FROM typed_lines WHERE Date IS NOT NULL)
+SELECT Symbol, min(Date) AS first_day, max(Date) AS last_day, count(*) AS days, max(gap) AS longest_gap_days
+FROM (SELECT Symbol, Date, date_diff('day', lag(Date) OVER (PARTITION BY Symbol ORDER BY Date), Date) AS gap FROM days)
+GROUP BY Symbol"""
