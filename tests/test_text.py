@@ -78,3 +78,12 @@ def test_request_numbers(spark):
     want = [12345.0, -5124.312, 7.0, 123.0, 1e5, 0.5, 5.0, None, None, None, None, None,
             None, None, None, None, 3.0]
     assert _one_col(spark, values, X.parse_request_number) == want
+
+
+def test_array_median(spark):
+    from tickwise.functions.arrays import array_median
+
+    rows = [([3.0, 1.0, 2.0],), ([4.0, 1.0, 3.0, 2.0],), ([],), ([None, 5.0],), (None,), ([2.0, 2.0],)]
+    df = spark.createDataFrame(list(enumerate(r[0] for r in rows)), "i int, a array<double>")
+    got = [r[0] for r in df.orderBy("i").select(array_median("a")).collect()]
+    assert got == [2.0, 2.5, None, 5.0, None, 2.0]

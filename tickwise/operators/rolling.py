@@ -33,6 +33,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.functions.arrays import array_median
+
 FRAME_DAYS = 30
 # Calendar bucket of the window partitioning, in days.
 BUCKET_DAYS = 366
@@ -143,10 +145,7 @@ def add_rolling_price_list(
     """Add ``adj_close_list`` (the frame's non-null adjusted closes, ascending,
     repeats kept) and ``list_median`` (its median; null for an empty list)."""
     cells = df.groupBy(key, date, price).agg(F.count(F.lit(1)).alias("_n"))
-    aggs = {
-        "_hist": lambda w: _sorted_histogram(price, "_n", w),
-        "list_median": lambda w: F.percentile(F.col(price), 0.5, F.col("_n")).over(w),
-    }
+    aggs = {"_hist": lambda w: _sorted_histogram(price, "_n", w)}
     feats = _rolling_over(cells, key, date, aggs, days, bucket_days)
     expanded = F.flatten(F.transform(F.col("_hist"), lambda e: F.array_repeat(e["v"], e["n"].cast("int"))))
     feats = feats.select(
@@ -154,8 +153,7 @@ def add_rolling_price_list(
         F.col(date).alias("_d"),
         F.col(price).alias("_p"),
         expanded.alias("adj_close_list"),
-        "list_median",
-    )
+    ).withColumn("list_median", array_median("adj_close_list"))
     cond = (df[key] == feats["_k"]) & df[date].eqNullSafe(feats["_d"]) & df[price].eqNullSafe(feats["_p"])
     return df.join(feats, cond, "left").drop("_k", "_d", "_p")
 
