@@ -81,3 +81,32 @@ def test_csv_export_round_trip(spark, scratch_dir):
         assert fh.readline().strip() == ",".join(f.name for f in FEATURE_TABLE_SCHEMA.fields)
     again = sinks.export_csv(spark, df.limit(2), out, f"{scratch_dir}/staging2")
     assert again.count() == 2
+
+
+def test_symbol_directory_csv(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "symbols_valid_meta.csv")
+    with open(path, "w", newline="") as fh:
+        w = csv.writer(fh)
+        w.writerow(["Nasdaq Traded", "Symbol", "Security Name", "ETF"])
+        # made-up directory lines, one symbol listed twice with differently written names
+        w.writerows([["Y", "A", "Alpha Corp - Common Stock", "N"], ["Y", "A", "ALPHA CORP - COMMON STOCK ", "N"], ["N", "B.C", "Beta Fund", "Y"]])
+    meta = tables.read_symbol_csv(spark, path)
+    assert {"symbol", "security_name", "nasdaq_traded", "etf"} <= set(meta.columns)
+    got = sorted(tuple(r) for r in P.security_names(meta).collect())
+    assert got == [("A", "ALPHA CORP - COMMON STOCK "), ("A", "Alpha Corp - Common Stock"), ("B.C", "Beta Fund")]
+
+
+def test_dated_snapshots_and_single_file_features(spark, scratch_dir, data_root):
+    from tickwise.plans.features import run_features
+    from tickwise.plans.ingest import build_price_table, run_ingest
+
+    day = dt.date(2023, 5, 16)
+    prices = build_price_table(spark, f"{data_root}/sf0.001")
+    path = run_ingest(prices, scratch_dir, day)
+    assert path.endswith("/2023-05-16-prices.parquet")
+    assert run_ingest(prices, scratch_dir, day) == path  # a rerun the same day overwrites
+    assert spark.read.parquet(path).count() == prices.count()
+    out = run_features(spark, path, scratch_dir, day, files=1)
+    assert out.endswith("/2023-05-16-features.parquet")
+    assert len([f for f in os.listdir(out) if f.endswith(".parquet")]) == 1
+    assert spark.read.parquet(out).count() == prices.count()

@@ -17,28 +17,35 @@ from tickwise.sources.sinks import dated_name, export_csv, run_dir, write_parque
 # The rolling features as one SQL statement over a view of the price table.
 # Lines are first reduced to one row per (Symbol, Date, Adj_Close) so repeated
 # lines are counted, not carried, through the window; the exact median weighs
-# each value by its count.
+# each value by its count. The window runs per symbol and 366-day bucket, the
+# last 29 days of a bucket repeated in the next one as context, so no task
+# holds a whole symbol history.
 FEATURES_SQL = """
 WITH cells AS (
   SELECT Symbol, Date, Adj_Close,
          sum(CAST(Volume AS DOUBLE)) AS vol_sum,
          count(Volume) AS vol_n,
-         count(*) AS n
+         count(*) AS n,
+         unix_date(Date) AS dn,
+         floor(unix_date(Date) / 366) AS bucket
   FROM {prices}
   GROUP BY Symbol, Date, Adj_Close
 ),
+parts AS (
+  SELECT *, explode(CASE WHEN pmod(dn, 366) >= 337 THEN array(bucket, bucket + 1) ELSE array(bucket) END) AS part
+  FROM cells
+),
 framed AS (
-  SELECT Symbol, Date, Adj_Close,
+  SELECT Symbol, Date, Adj_Close, dn, bucket, part,
          try_divide(sum(vol_sum) OVER w, sum(vol_n) OVER w) AS vol_moving_avg,
          percentile(Adj_Close, 0.5, n) OVER w AS adj_close_rolling_med
-  FROM cells
-  WINDOW w AS (PARTITION BY Symbol ORDER BY unix_date(Date)
-               RANGE BETWEEN 29 PRECEDING AND CURRENT ROW)
+  FROM parts
+  WINDOW w AS (PARTITION BY Symbol, part ORDER BY dn RANGE BETWEEN 29 PRECEDING AND CURRENT ROW)
 )
 SELECT p.Symbol, p.Security_Name, p.Date, p.Open, p.High, p.Low, p.Close, p.Adj_Close, p.Volume,
        f.vol_moving_avg, f.adj_close_rolling_med
 FROM {prices} AS p
-LEFT JOIN framed AS f
+LEFT JOIN (SELECT * FROM framed WHERE dn IS NULL OR part = bucket) AS f
   ON p.Symbol = f.Symbol AND p.Date <=> f.Date AND p.Adj_Close <=> f.Adj_Close
 """
 
