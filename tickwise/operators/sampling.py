@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,19 +107,33 @@ def _bucket_offsets(bucketed: DataFrame) -> DataFrame:
     )
 
 
-def sample_n(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
+def sample_n(df: DataFrame, n: int = 1000, seed: int = 42, store: str | None = None) -> DataFrame:
     """Exactly min(n, N) rows drawn without replacement, all rows equally likely.
 
     The rows with the n smallest keys. Keys are uniform, so one pass counts
     rows per key bucket (a bounded table) and finds the bucket holding the
     n-th smallest key; the final top-n then ranks only rows up to that bucket,
     about n rows, instead of gathering n rows from every partition.
+
+    With ``store`` (a fresh folder) the keyed rows are persisted for the two
+    passes and the sample is written there and returned as read back, so the
+    input is computed once.
     """
     cols = df.columns
     bucketed = _key_buckets(with_random_key(df, SALT_SAMPLE_N, seed))
-    cut = _bucket_offsets(bucketed).where(F.col("_end") >= F.lit(n)).agg(F.min("_b")).first()[0]
-    candidates = bucketed if cut is None else bucketed.where(F.col("_b") <= F.lit(cut))
-    return candidates.orderBy("_key", *cols, "_copy").limit(n).select(*cols)
+    if store is not None:
+        bucketed = bucketed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cut = _bucket_offsets(bucketed).where(F.col("_end") >= F.lit(n)).agg(F.min("_b")).first()[0]
+        candidates = bucketed if cut is None else bucketed.where(F.col("_b") <= F.lit(cut))
+        sample = candidates.orderBy("_key", *cols, "_copy").limit(n).select(*cols)
+        if store is None:
+            return sample
+        sample.write.parquet(store)
+        return df.sparkSession.read.parquet(store)
+    finally:
+        if store is not None:
+            bucketed.unpersist()
 
 
 def split_exact(df: DataFrame, test_size: float = 0.2, seed: int = 42, flag: str = "is_test") -> DataFrame:

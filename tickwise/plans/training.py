@@ -78,7 +78,7 @@ def sample_fraction(spark: SparkSession, tables_dir: str, fraction: float = 0.05
 
 def sample_exact_n(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly min(n, N) complete feature rows drawn without replacement."""
-    return S.sample_n(training_rows(spark, tables_dir), n, seed)
+    return S.sample_n(training_rows(spark, tables_dir), n, seed, store=f"{run_dir(spark, 'sample')}/rows")
 
 
 def split_train_test(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
@@ -149,7 +149,7 @@ def forest_sample_evaluation(spark: SparkSession, tables_dir: str, n: int = 1000
     rows = complete_rows(features_frame(spark, tables_dir), MODEL_COLUMNS)
     # The sample holds at most n rows; storing it cuts the lineage back to the
     # raw lines before it is split, fitted and scored.
-    sample = materialize(spark, S.sample_n(rows.select(*MODEL_COLUMNS), n, seed), "forest-sample")
+    sample = S.sample_n(rows.select(*MODEL_COLUMNS), n, seed, store=f"{run_dir(spark, 'forest-sample')}/rows")
     split = materialize(spark, S.split_exact(sample, 0.2, 42), "forest-sample-split")
     train, test = split.where(~F.col("is_test")), split.where("is_test")
     model = M.fit_forest(train)
