@@ -58,7 +58,7 @@ def type_price_lines(raw: DataFrame, keep: Sequence[str] = ("source_path", "file
 
 
 def type_price_lines_narrow(raw: DataFrame) -> DataFrame:
-    """Type price lines with the narrow types of the original tables.
+    """Type price lines with narrow types: text dates, 32-bit floats and integers.
 
     ``Date`` stays text, prices are 32-bit floats (NaN and infinities kept) and
     ``Volume`` is a 32-bit integer read from plain digits only.
@@ -126,5 +126,3 @@ def bad_field_names(raw: DataFrame) -> DataFrame:
     flags = [F.when(ok[f].isNull(), F.lit(f)) for f in fields]
     return parsed.select(*raw.columns, F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("bad_fields"))
 
-
-PRICE_VALUE_COLUMNS = [*PRICE_FIELDS, "Volume"]

@@ -73,7 +73,7 @@ def ingest_price_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_reference_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The price table with the original narrow types, stored as a dated snapshot."""
+    """The price table with narrow types (text dates, 32-bit floats and integers), stored as a dated snapshot."""
     table = P.price_table_narrow(raw_lines(spark, tables_dir), symbol_directory(spark, tables_dir))
     path = run_ingest(table, run_dir(spark, "ingest-narrow"), prefix="prices-narrow")
     return spark.read.parquet(path)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +12,6 @@ from tickwise.plans.features import features_frame, stored_feature_table
 from tickwise.schemas import FEATURE_COLUMNS, FEATURE_NAMES, LABEL
 from tickwise.sources.sinks import materialize, run_dir
 
-log = logging.getLogger("tickwise.training")
-
 MODEL_COLUMNS = [*FEATURE_NAMES, LABEL]
 
 
