@@ -136,3 +136,25 @@ def test_window_plan_has_no_python_and_prunes_columns(spark, data_root, capsys):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     price_scan = [line for line in plan.splitlines() if line.strip().startswith("ReadSchema") and "source_path" in line]
     assert price_scan and all("file_mtime" not in line for line in price_scan)
+
+
+def test_features_do_not_depend_on_partitioning(spark):
+    rows = _random_panel(5)
+    results = []
+    for parts in ["3", "17"]:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            df = _frame(spark, rows).repartition(int(parts))
+            results.append(sorted((tuple(r) for r in R.add_rolling_features(df).collect()), key=_key))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
+
+
+def test_backfill_range_is_pushed_to_the_scan(spark, data_root, capsys):
+    from tickwise.plans.features import features_for_dates
+
+    features_for_dates(spark, f"{data_root}/sf0.001").explain("formatted")
+    plan = capsys.readouterr().out
+    pushed = [line for line in plan.splitlines() if line.strip().startswith("PushedFilters") and "date" in line]
+    assert pushed and any("GreaterThanOrEqual(date,2019-12-03)" in line for line in pushed)
