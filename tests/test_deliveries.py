@@ -95,3 +95,20 @@ def test_merged_job_rows_come_from_latest_delivery(spark, data_root):
     latest = lines.groupBy("Symbol", "Date").agg(F.max("file_mtime").alias("delivered_at"))
     assert merged.select("Symbol", "Date", "delivered_at").exceptAll(latest).count() == 0
     assert merged.count() == latest.count()
+
+
+def test_quarantine_of_clean_lines_is_empty(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from tickwise.plans import quality
+
+    # made-up clean price lines only
+    rows = [("etfs/A.csv", "2020-01-02", "1", "2", "0.5", "1.5", "1.5", "100", T0)]
+    schema = "source_path string, date string, open string, high string, low string, close string, adj_close string, volume string, file_mtime timestamp"
+    df = spark.createDataFrame(rows, schema)
+    df.write.parquet(f"{scratch_dir}/price_rows.parquet")
+    assert quality.validate_price_rows(spark, scratch_dir).count() == 0
+    bad = spark.createDataFrame([("etfs/A.csv", "01/02/2020", "x", "2", None, "1.5", "1e999", "1.5e3", T0)], schema)
+    bad.write.parquet(f"{scratch_dir}/b/price_rows.parquet")
+    got = quality.validate_price_rows(spark, f"{scratch_dir}/b").select(F.col("bad_fields")).first()[0]
+    assert got == ["date", "open", "low", "adj_close"]

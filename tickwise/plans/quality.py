@@ -50,9 +50,11 @@ def validate_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "validate")
     # One pass over the input writes both outputs, partitioned by their status.
     status = F.when(F.size("bad_fields") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
-    flagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out)
-    quarantine = spark.read.parquet(f"{out}/status=quarantine")
-    return quarantine.select(*RAW_WITH_MTIME, "bad_fields")
+    tagged = flagged.withColumn("status", status)
+    tagged.write.mode("overwrite").partitionBy("status").parquet(out)
+    # Read with the declared schema so an input without bad lines gives an empty quarantine.
+    stored = spark.read.schema(tagged.schema).parquet(out)
+    return stored.where(F.col("status") == "quarantine").select(*RAW_WITH_MTIME, "bad_fields")
 
 
 def duplicate_price_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
