@@ -60,3 +60,22 @@ def test_request_log_matches_python(spark, data_root, scale):
         w = want[r["request_id"]]
         assert parsed[r["request_id"]] == w[:2], (r["request_id"], parsed[r["request_id"]], w)
         assert (r["status"], r["volume"], r["error"]) == w[2:], (r["request_id"], tuple(r), w)
+
+
+def test_query_decoding_fuzz(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tickwise.functions.text import query_param
+
+    rnd = random.Random(7)
+    # made-up query fragments: names, separators, escapes (valid, invalid, multi-byte) and plain text
+    atoms = ["vol_moving_avg", "adj_close_rolling_med", "=", "&", "+", "%", "%2", "%2B", "%3D", "%26", "%C3%A9",
+             "%C3", "%E2%82", "%FF", "%G1", "１", "é", "1", "2.5", "-", " ", "x", "%41", "%7e"]
+    queries = ["".join(rnd.choice(atoms) for _ in range(rnd.randint(0, 12))) for _ in range(3000)]
+    df = spark.createDataFrame(list(enumerate(queries)), "i int, q string")
+    got = df.select("i", query_param("q", "vol_moving_avg").alias("v"), query_param("q", "adj_close_rolling_med").alias("m"))
+    for row in got.orderBy(F.col("i")).collect():
+        q = queries[row["i"]]
+        assert (row["v"], row["m"]) == (_param(q, "vol_moving_avg"), _param(q, "adj_close_rolling_med")), q
