@@ -150,7 +150,7 @@ def forest_sample_evaluation(spark: SparkSession, tables_dir: str, n: int = 1000
     train, test = split.where(~F.col("is_test")), split.where("is_test")
     model = M.fit_forest(train)
     report = _evaluate(model, test, "forest").select(
-        F.lit(train.count()).alias("train_rows"), F.col("rows").alias("test_rows"), "mae", "rmse", "r2"
+        F.lit(train.count()).cast("long").alias("train_rows"), F.col("rows").alias("test_rows"), "mae", "rmse", "r2"
     )
     M.save_model(model, run_dir(spark, "models"), M.FOREST_KIND, report)
     return report
