@@ -39,15 +39,29 @@ def shared_dir(spark: SparkSession) -> str:
     nothing. Only a local-mode session without the setting gets a scratch
     folder of its own; on a cluster the setting is required.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    context = getattr(spark, "sparkContext", None) if _has_context(spark) else None
+    if not d and context is not None:
+        d = context.getCheckpointDir()
     if not d:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.conf.get("spark.master", "").startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickwise-"))
-        d = spark.sparkContext.getCheckpointDir()
+        d = tempfile.mkdtemp(prefix="tickwise-")
+        if context is not None:
+            context.setCheckpointDir(d)
+            d = context.getCheckpointDir()
     return d.rstrip("/")
 
 
+def _has_context(spark: SparkSession) -> bool:
+    """Whether the session exposes a SparkContext (a remote client session does not)."""
+    try:
+        spark.sparkContext
+    except Exception:
+        return False
+    return True
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     stamp = _dt.datetime.now().strftime("%Y%m%d-%H%M%S")

@@ -30,8 +30,13 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
     coalesced by adaptive execution) is redistributed, so the per-row work
     that follows (parsing, model training) does not run in a few tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # A remote client session exposes no partitions; leave the plan as it is.
+        return df
+    if parts < cores:
         return df.repartition(cores)
     return df
 
