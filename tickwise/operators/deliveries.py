@@ -53,14 +53,15 @@ def corrections(typed: DataFrame) -> DataFrame:
     values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
     first = F.struct(F.col("file_mtime").alias("t"), F.col("Close").alias("c"), F.col("Volume").alias("v"))
     last = first
+    # Plain min/max aggregates only: combined map-side, no distinct aggregation.
     g = t.groupBy("Symbol", "Date").agg(
-        F.count_distinct(F.col("file_mtime")).alias("_times"),
         F.min(values).alias("_lo"),
         F.max(values).alias("_hi"),
         F.min(first).alias("_first"),
         F.max(last).alias("_last"),
     )
-    changed = (F.col("_times") >= 2) & ~F.col("_lo").eqNullSafe(F.col("_hi"))
+    redelivered = F.col("_first.t") < F.col("_last.t")
+    changed = redelivered & ~F.col("_lo").eqNullSafe(F.col("_hi"))
     return g.where(changed).select(
         "Symbol",
         "Date",
