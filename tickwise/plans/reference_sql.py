@@ -259,3 +259,11 @@ SYMBOL_HISTORY_COVERAGE_SQL = _with(TYPED_LINES_CTE) + """
 SELECT Symbol, min(Date) AS first_day, max(Date) AS last_day, count(*) AS days, max(gap) AS longest_gap_days
 FROM (SELECT Symbol, Date, date_diff('day', lag(Date) OVER (PARTITION BY Symbol ORDER BY Date), Date) AS gap FROM days)
 GROUP BY Symbol"""
+
+PRICE_CORRECTIONS_SQL = _with(TYPED_LINES_CTE) + """
+SELECT Symbol, Date, min(file_mtime) AS first_delivered, max(file_mtime) AS last_delivered,
+       arg_min(Close, file_mtime) AS old_close, arg_max(Close, file_mtime) AS new_close,
+       arg_min(Volume, file_mtime) AS old_volume, arg_max(Volume, file_mtime) AS new_volume
+FROM typed_lines WHERE Date IS NOT NULL
+GROUP BY Symbol, Date
+HAVING count(DISTINCT file_mtime) >= 2 AND count(DISTINCT (Open, High, Low, Close, Adj_Close, Volume)) >= 2"""
