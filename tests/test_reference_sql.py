@@ -18,6 +18,7 @@ CASES = {
     "load_price_sql_table": (sql_tables.load_price_sql_table, R.SQL_TABLE_ROWS_SQL),
     "symbol_history_coverage": (quality.symbol_history_coverage, R.SYMBOL_HISTORY_COVERAGE_SQL),
     "price_corrections": (quality.price_corrections, R.PRICE_CORRECTIONS_SQL),
+    "merge_price_deliveries": (quality.merge_price_deliveries, R.MERGED_PRICE_TABLE_SQL),
     "table_shape": (ingest.table_shape, R.TABLE_SHAPE_SQL),
     "preview_rows": (ingest.preview_rows, R.PREVIEW_ROWS_SQL),
     "source_file_counts": (ingest.source_file_counts, R.SOURCE_FILE_COUNTS_SQL),
@@ -43,7 +44,8 @@ CASES = {
 # Jobs over the merged price table: when a key's latest delivery holds rows
 # with different values, any one of them may win, so those are compared on
 # tables without such ties (test_deliveries checks the tie rule itself).
-TIE_DEPENDENT = {"volume_moving_avg_rows", "latest_symbol_features", "score_latest_features", "load_price_sql_table", "price_corrections"}
+TIE_DEPENDENT = {"volume_moving_avg_rows", "latest_symbol_features", "score_latest_features", "load_price_sql_table", "price_corrections",
+                 "merge_price_deliveries"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

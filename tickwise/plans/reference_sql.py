@@ -267,3 +267,10 @@ SELECT Symbol, Date, min(file_mtime) AS first_delivered, max(file_mtime) AS last
 FROM typed_lines WHERE Date IS NOT NULL
 GROUP BY Symbol, Date
 HAVING count(DISTINCT file_mtime) >= 2 AND count(DISTINCT (Open, High, Low, Close, Adj_Close, Volume)) >= 2"""
+
+MERGED_PRICE_TABLE_SQL = _with(TYPED_LINES_CTE) + """
+SELECT Symbol, Date,
+       arg_max(Open, file_mtime) AS Open, arg_max(High, file_mtime) AS High, arg_max(Low, file_mtime) AS Low,
+       arg_max(Close, file_mtime) AS Close, arg_max(Adj_Close, file_mtime) AS Adj_Close,
+       arg_max(Volume, file_mtime) AS Volume, max(file_mtime) AS delivered_at
+FROM typed_lines WHERE Date IS NOT NULL GROUP BY Symbol, Date"""
