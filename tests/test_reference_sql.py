@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows
-from tickwise.plans import features, ingest, quality, requests, scoring, sql_tables, training
+from tickwise.plans import evaluation, features, ingest, quality, requests, scoring, sql_tables, training
 from tickwise.plans import reference_sql as R
 
 CASES = {
@@ -19,6 +19,9 @@ CASES = {
     "symbol_history_coverage": (quality.symbol_history_coverage, R.SYMBOL_HISTORY_COVERAGE_SQL),
     "price_corrections": (quality.price_corrections, R.PRICE_CORRECTIONS_SQL),
     "merge_price_deliveries": (quality.merge_price_deliveries, R.MERGED_PRICE_TABLE_SQL),
+    "assemble_features": (training.assemble_features, R.ASSEMBLED_FEATURES_SQL),
+    "rolling_median_approx": (features.rolling_median_approx, R.ROLLING_MEDIAN_APPROX_SQL),
+    "registry_model_ranking": (evaluation.registry_model_ranking, R.REGISTRY_MODEL_RANKING_SQL),
     "table_shape": (ingest.table_shape, R.TABLE_SHAPE_SQL),
     "preview_rows": (ingest.preview_rows, R.PREVIEW_ROWS_SQL),
     "source_file_counts": (ingest.source_file_counts, R.SOURCE_FILE_COUNTS_SQL),

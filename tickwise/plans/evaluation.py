@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.metrics import regression_metrics
 from tickwise.plans import models as M
+from tickwise.plans.requests import LinearVolumeModel
 from tickwise.plans.training import MODEL_COLUMNS, stored_training_rows, training_rows
 from tickwise.schemas import FEATURE_NAMES, LABEL
 from tickwise.sources.tables import read_table
@@ -50,9 +51,8 @@ def registry_errors(rows: DataFrame, registry: DataFrame) -> DataFrame:
     y = F.col(LABEL).cast("double")
     errors = []
     for m in models:
-        c = [float(v) for v in m["coefficients"]]
-        pred = F.lit(float(m["intercept"])) + sum((F.lit(w) * F.col(f) for w, f in zip(c, FEATURE_NAMES)), F.lit(0.0))
-        errors.append((m, y - pred))
+        model = LinearVolumeModel(int(m["model_id"]), m["model_name"], tuple(float(v) for v in m["coefficients"]), float(m["intercept"]))
+        errors.append((m, y - model.predict(*[F.col(f) for f in FEATURE_NAMES])))
     aggs = [F.count(F.lit(1)).alias("rows"), F.var_pop(y).alias("var_y")]
     for i, (_, e) in enumerate(errors):
         aggs += [F.avg(F.abs(e)).alias(f"mae_{i}"), F.avg(e * e).alias(f"mse_{i}")]

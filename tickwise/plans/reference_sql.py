@@ -274,3 +274,28 @@ SELECT Symbol, Date,
        arg_max(Close, file_mtime) AS Close, arg_max(Adj_Close, file_mtime) AS Adj_Close,
        arg_max(Volume, file_mtime) AS Volume, max(file_mtime) AS delivered_at
 FROM typed_lines WHERE Date IS NOT NULL GROUP BY Symbol, Date"""
+
+ASSEMBLED_FEATURES_SQL = (
+    "WITH complete AS (" + COMPLETE_FEATURE_ROWS_SQL + ")\n"
+    "SELECT [vol_moving_avg, adj_close_rolling_med] AS features, Volume FROM complete"
+)
+
+ROLLING_MEDIAN_APPROX_SQL = _with(TYPED_LINES_CTE, PRICE_TABLE_CTE) + """
+SELECT Symbol, Date, Adj_Close, quantile_disc(Adj_Close, 0.5) OVER w AS adj_close_median_approx
+FROM price_table
+WINDOW w AS (PARTITION BY Symbol ORDER BY Date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)"""
+
+REGISTRY_MODEL_RANKING_SQL = (
+    "WITH complete AS (" + COMPLETE_FEATURE_ROWS_SQL + """),
+e AS (
+  SELECT r.model_id, r.model_name, c.Volume AS y,
+         c.Volume - (r.intercept + r.coefficients[1] * c.vol_moving_avg + r.coefficients[2] * c.adj_close_rolling_med) AS e
+  FROM complete c, model_registry r
+),
+m AS (
+  SELECT model_id, model_name, count(*) AS rows, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse,
+         1 - avg(e * e) / nullif(var_pop(y), 0) AS r2
+  FROM e GROUP BY model_id, model_name
+)
+SELECT *, rank() OVER (ORDER BY rmse, model_id) AS rank FROM m"""
+)
