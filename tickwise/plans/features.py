@@ -144,13 +144,17 @@ def features_for_dates(
     return feats.where(F.col("Date").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
 
 
-def latest_symbol_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each symbol's most recent day of the merged table with volume and features."""
-    feats = merged_features(spark, tables_dir)
-    latest = feats.groupBy("Symbol").agg(
-        F.max(F.struct("Date", "Volume", "vol_moving_avg", "adj_close_rolling_med")).alias("_l")
-    )
-    return latest.select("Symbol", "_l.Date", "_l.Volume", "_l.vol_moving_avg", "_l.adj_close_rolling_med")
+def latest_symbol_features(spark: SparkSession, tables_dir: str, days: int = R.FRAME_DAYS) -> DataFrame:
+    """Each symbol's most recent day of the merged table with volume and features.
+
+    Only the frame of that day is needed, so the window runs over each
+    symbol's last ``days`` calendar days instead of its whole history.
+    """
+    merged = merged_prices(spark, tables_dir).select("Symbol", "Date", "Volume", "Adj_Close")
+    last = merged.groupBy("Symbol").agg(F.max("Date").alias("_last"))
+    recent = merged.join(last, "Symbol").where(F.col("Date") >= F.date_sub("_last", days - 1))
+    feats = R.add_rolling_features(recent, unique_key=True, days=days).where(F.col("Date") == F.col("_last"))
+    return feats.select("Symbol", "Date", "Volume", "vol_moving_avg", "adj_close_rolling_med")
 
 
 def export_table_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
