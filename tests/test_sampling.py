@@ -96,3 +96,18 @@ def test_split_exact_small_inputs(spark):
         rows = [(i, 1.0, "a") for i in range(n)]
         out = S.split_exact(spark.createDataFrame(rows, SCHEMA), 0.2, seed=42).collect()
         assert len(out) == n and sum(r["is_test"] for r in out) == math.ceil(0.2 * n)
+
+
+@pytest.mark.parametrize("buckets", [4, 1 << 16])
+def test_split_exact_takes_smallest_keys(spark, monkeypatch, buckets):
+    # Few buckets make both bucket levels straddle the cut with many rows each.
+    monkeypatch.setattr(S, "SPLIT_BUCKETS", buckets)
+    rows = _rows(600)
+    df = _frame(spark, rows, 5)
+    cols = df.columns
+    keyed = S.with_random_key(df, S.SALT_SPLIT_EXACT, 42).collect()
+    ordered = sorted(keyed, key=lambda r: (r["_key"], tuple((x is not None, x) for x in r[:3]), r["_copy"]))
+    cut = math.ceil(0.3 * len(rows))
+    want = Counter((*tuple(r[c] for c in cols), i < cut) for i, r in enumerate(ordered))
+    got = Counter(tuple(r) for r in S.split_exact(df, 0.3, seed=42).collect())
+    assert got == want

@@ -91,16 +91,16 @@ def _key_buckets(keyed: DataFrame) -> DataFrame:
     return keyed.withColumn("_b", F.least(F.floor(F.col("_key") * SPLIT_BUCKETS), F.lit(SPLIT_BUCKETS - 1)))
 
 
-def _bucket_offsets(bucketed: DataFrame) -> DataFrame:
+def _bucket_offsets(bucketed: DataFrame, bucket: str = "_b") -> DataFrame:
     """Per key bucket: rows before it (``_start``), through it (``_end``) and in all (``_total``).
 
     At most SPLIT_BUCKETS rows, a bounded table; the running sum runs in one
     task over that small table only.
     """
-    counts = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_bn"))
-    ordered = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    counts = bucketed.groupBy(bucket).agg(F.count(F.lit(1)).alias("_bn"))
+    ordered = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, 0)
     return counts.select(
-        "_b",
+        bucket,
         (F.sum("_bn").over(ordered) - F.col("_bn")).alias("_start"),
         F.sum("_bn").over(ordered).alias("_end"),
         F.sum("_bn").over(Window.partitionBy()).alias("_total"),
@@ -141,8 +141,9 @@ def split_exact(df: DataFrame, test_size: float = 0.2, seed: int = 42, flag: str
 
     The test rows are those with the smallest keys. Keys are uniform, so the
     rows are bucketed by key; the small table of bucket counts gives each
-    bucket's first rank, and only rows of the one bucket that straddles the
-    cut are ranked individually.
+    bucket's first rank. The one bucket that straddles the cut is bucketed
+    again on the next 16 bits of its keys and ranked per fine bucket, so no
+    task ranks more than about N / 2**32 rows.
     """
     cols = df.columns
     keyed = _key_buckets(with_random_key(df, SALT_SPLIT_EXACT, seed))
@@ -153,10 +154,17 @@ def split_exact(df: DataFrame, test_size: float = 0.2, seed: int = 42, flag: str
         *cols, (F.col("_end") <= F.col("_cut")).alias(flag)
     )
     straddling = placed.where((F.col("_start") < F.col("_cut")) & (F.col("_end") > F.col("_cut")))
-    within = Window.partitionBy("_b").orderBy("_key", *cols, "_copy")
-    ranked = straddling.select(
-        *cols, (F.col("_start") + F.row_number().over(within) <= F.col("_cut")).alias(flag)
+    # Keys are multiples of 2**-53, so scaling by powers of two is exact and the
+    # fine bucket orders rows exactly as their keys do.
+    fine_index = F.floor((F.col("_key") * F.lit(SPLIT_BUCKETS) - F.col("_b")) * F.lit(SPLIT_BUCKETS))
+    fine = straddling.select(
+        *cols, "_key", "_copy", "_start", "_cut", F.least(fine_index, F.lit(SPLIT_BUCKETS - 1)).alias("_f")
     )
+    # At most SPLIT_BUCKETS rows again; each fine bucket is ranked in its own window partition.
+    fine_offsets = _bucket_offsets(fine, "_f").select("_f", F.col("_start").alias("_fstart"))
+    within = Window.partitionBy("_f").orderBy("_key", *cols, "_copy")
+    rank = F.col("_start") + F.col("_fstart") + F.row_number().over(within)
+    ranked = fine.join(F.broadcast(fine_offsets), "_f").select(*cols, (rank <= F.col("_cut")).alias(flag))
     return decided.unionByName(ranked)
 
 
