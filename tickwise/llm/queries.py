@@ -5,10 +5,13 @@ Each function takes a session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import adaptive_rules, decontamination, site_quality, source_mixing, toxicity
+from tickwise.llm import adaptive_rules, decontamination, ngram_jaccard, site_quality, source_mixing, token_files, toxicity
+from tickwise.sources.sinks import run_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +50,23 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return ngram_jaccard.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def token_digests(documents: DataFrame) -> DataFrame:
+    """Write all documents as token files in the shared folder and give the place and checksum of each, as read back."""
+    spark = documents.sparkSession
+    path = run_dir(spark, "token-files")
+    token_files.write_token_files(documents, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_files.read_token_files(spark, path).select(
+        F.col("doc").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token files of all documents, read back."""
+    return token_digests(_table(spark, tables_dir, "documents"))
