@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import adaptive_rules, decontamination, ngram_jaccard, site_quality, source_mixing, token_files, toxicity
+from tickwise.llm import adaptive_rules, decontamination, ngram_jaccard, pitman_yor, repeated_passages, site_quality, source_mixing, token_files, toxicity
 from tickwise.sources.sinks import run_dir
 
 
@@ -70,3 +70,16 @@ def token_digests(documents: DataFrame) -> DataFrame:
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token files of all documents, read back."""
     return token_digests(_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log probability; a seventh of the documents, picked by id, isn't learned from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scores = pitman_yor.scored(_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand earlier in the corpus, and a checksum of the words that are left."""
+    kept = repeated_passages.without_repeats(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -121,3 +121,9 @@ def scored(
         .withColumn("score", 1 / (1 + F.exp(-(odds(F.col("own")) + odds(F.col("site")) - odds(F.col("mean"))))))
         .select(doc_id, "own", "site", "score", (F.col("score") >= threshold).alias("kept"))
     )
+
+
+def good_documents(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", **settings) -> DataFrame:
+    """The documents, all columns kept, that ``scored`` doesn't reject; rows without an id stay."""
+    bad = scored(documents, labels, doc_id, **settings).where("not kept").select(F.col(doc_id).alias("_bad")).distinct()
+    return documents.join(bad, documents[doc_id] == F.col("_bad"), "left_anti")

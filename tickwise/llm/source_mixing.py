@@ -118,3 +118,10 @@ def mixed(
         .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0).cast("int"))
         .select(doc_id, "source", "size", "source_size", "target", "copies")
     )
+
+
+def mixed_documents(documents: DataFrame, doc_id: str = "doc_id", **settings) -> DataFrame:
+    """The documents of the mix, all columns kept, each as often as the mix holds it."""
+    mix = mixed(documents, doc_id=doc_id, **settings).groupBy(F.col(doc_id).alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    taken = documents.join(mix, documents[doc_id].eqNullSafe(F.col("_id")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_id", "_copies", "_copy")
