@@ -1,16 +1,17 @@
 """Group documents whose five-word shingle sets are alike, by prefix filters under several token orders.
 
 Put the tokens of all sets into one global order. Two sets with a Jaccard
-similarity of at least ``t`` then share a token among the first
-``n - ceil(t * n) + 1`` of each. That holds for every order, so a pair must pass
-the filter under all of them before its sets are compared. The orders put
-frequent tokens last and differ in how they break ties.
+similarity of at least ``t`` share all but ``n - ceil(t * n)`` tokens of each, so
+the first ``n - ceil(t * n) + k`` tokens of both hold ``k`` common ones at least.
+That is so for every order, and a pair must pass the filter under all of them
+before its sets are compared. The orders put frequent tokens last and differ in
+how they break ties.
 
 Links are searched in two passes, so that large groups of copies cost a number
 of comparisons in proportion to their size. The first compares each set with
-the first one and the preceding one under each shared prefix token, and joins
-what is linked. The second compares the remaining pairs, those whose sets
-share a prefix token but belong to different groups so far.
+the first one and the preceding one that share one of its foremost tokens, and
+joins what is linked. The second searches all remaining pairs, those whose sets
+belong to different groups so far.
 """
 
 from __future__ import annotations
@@ -20,14 +21,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.text import WordHashes, mixed, shingle_set
 
 SHINGLE = 5
-SKETCH_BITS = 20
+SKETCH_BITS = 22
 ORDERS = 3
+HEAD = 4
 
 
 def _sets(hashes: WordHashes, texts: pd.Series) -> Iterator[np.ndarray]:
@@ -44,12 +46,21 @@ def _buckets(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-def _prefix(tokens: np.ndarray, levels: np.ndarray, order: int, percent: int) -> np.ndarray:
-    """The tokens of which two similar sets share one: rare ones first, ties in an order of their own."""
-    size = len(tokens) - -(-percent * len(tokens) // 100) + 1
+def _common(size: int) -> int:
+    """How many tokens the prefixes of similar sets share at least, by the size of the smaller set."""
+    return size // 10 + 1
+
+
+def _prefix(tokens: np.ndarray, levels: np.ndarray, order: int, percent: int, common: int = 1) -> np.ndarray:
+    """The tokens of which similar sets share ``common``: rare ones first, ties in an order of their own."""
+    size = len(tokens) - -(-percent * len(tokens) // 100) + common
     return tokens[np.lexsort((mixed(tokens, order), levels[_buckets(tokens)]))[:size]]
 
 
+def _common_column(size: str) -> Column:
+    return F.floor(F.col(size) / 10) + 1
+
+
 def alike(a: np.ndarray, b: np.ndarray, levels: np.ndarray, percent: int) -> bool:
     """Whether two sets link: by size, by the prefixes under the further orders, then exactly."""
     few, many = sorted((len(a), len(b)))
@@ -98,7 +109,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
             rows = []
             for doc, tokens in zip(batch["doc"], _sets(hashes, batch["text"]), strict=True):
                 rows.append((doc, len(tokens), _set_id(tokens) if len(tokens) else None, None))
-                np.add.at(counts, _buckets(tokens), 1)
+                places, times = np.unique(_buckets(tokens), return_counts=True)
+                counts[places] += times.astype(np.int32)
             yield pd.DataFrame(rows, columns=["doc", "n_shingles", "node", "sketch"], dtype=object)
         yield pd.DataFrame([(None, None, None, zlib.compress(counts.tobytes(), 1))], columns=["doc", "n_shingles", "node", "sketch"], dtype=object)
 
@@ -107,8 +119,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
     # The counts have a fixed size, whatever the corpus.
     unpacked = summary.where("sketch is not null").select("sketch").rdd.map(lambda r: np.frombuffer(zlib.decompress(r[0]), np.int32).astype(np.int64))
     counts = unpacked.treeReduce(np.add) if not summary.isEmpty() else np.zeros(1 << SKETCH_BITS, np.int64)
-    usual = 4 * counts.mean() + 4
-    levels = np.ceil(np.log2(np.maximum(counts / usual, 1))).astype(np.int8)
+    chance = counts.mean()  # what rare tokens add up to in a bucket
+    levels = np.ceil(np.log2(np.maximum((counts - chance) / (4 * np.sqrt(chance) + 4), 1))).astype(np.int8)
     shared_levels = documents.sparkSession.sparkContext.broadcast(levels)
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,40 +131,43 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
                 node = _set_id(tokens) if len(tokens) else None
                 if node is not None and node not in seen:
                     seen.add(node)
-                    found.append(_prefix(tokens, shared_levels.value, 1, percent))
+                    found.append(_prefix(tokens, shared_levels.value, 1, percent, _common(len(tokens))))
                     nodes.append((node, len(tokens), len(found[-1])))
             node, size, times = np.array(nodes, np.int64).reshape(-1, 3).T
-            yield pd.DataFrame({"token": np.concatenate(found).astype(np.int64), "node": np.repeat(node, times), "size": np.repeat(size, times).astype(np.int32)})
+            place = np.concatenate([np.empty(0, np.int64), *map(np.arange, times)])
+            yield pd.DataFrame(
+                {"token": np.concatenate(found).astype(np.int64), "node": np.repeat(node, times), "size": np.repeat(size, times).astype(np.int32), "head": place < HEAD}
+            )
 
     by_token = Window.partitionBy("token")
     shared = (
         docs.select("text")
-        .mapInPandas(prefixes, "token long, node long, size int")
+        .mapInPandas(prefixes, "token long, node long, size int, head boolean")
         .withColumn("first", F.min("node").over(by_token))
         .withColumn("last", F.max("node").over(by_token))
         .where(F.col("first") != F.col("last"))
+        .dropDuplicates(["token", "node"])
         .withColumn("previous", F.lag("node").over(by_token.orderBy("node")))
         .checkpoint()
     )
     pair = lambda a, b: F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    near = shared.select(F.explode(F.array(pair("node", "first"), pair("node", "previous"))).alias("p")).select("p.*").where("a < b").distinct()
-
-    # The sets that any candidate pair needs, from one document each.
-    holders = members.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc"))
+    near = shared.where("head").select(F.explode(F.array(pair("node", "first"), pair("node", "previous"))).alias("p")).select("p.*").where("a < b").distinct()
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
             yield pd.DataFrame({"node": batch["node"], "tokens": [x.tobytes() for x in _sets(hashes, batch["text"])]})
 
-    sets = holders.join(docs, "doc").select("node", "text").dropDuplicates(["node"]).mapInPandas(packed, "node long, tokens binary").checkpoint()
-
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ok = [alike(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), shared_levels.value, percent) for x, y in zip(batch["x"], batch["y"], strict=True)]
             yield batch.loc[np.array(ok, bool), ["a", "b"]]
 
     def verified(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.checkpoint()
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        holders = members.join(needed, "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc"))
+        sets = holders.join(docs, "doc").select("node", "text").dropDuplicates(["node"]).mapInPandas(packed, "node long, tokens binary")
         left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
         right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
         return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInPandas(compare, "a long, b long").checkpoint()
@@ -171,8 +186,10 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
         labelled.join(other, "token")
         .where((F.col("label") != F.col("label2")) & (F.col("node") < F.col("node2")))
         .where((100 * F.col("size") >= percent * F.col("size2")) & (100 * F.col("size2") >= percent * F.col("size")))
-        .select(F.col("node").alias("a"), F.col("node2").alias("b"))
-        .distinct()
+        .groupBy(F.col("node").alias("a"), F.col("node2").alias("b"))
+        .agg(F.count("*").alias("common"), F.first(F.least("size", "size2")).alias("smaller"))
+        .where(F.col("common") >= _common_column("smaller"))
+        .select("a", "b")
         .join(near, ["a", "b"], "left_anti")
     )
     labels = components(links.union(verified(rest)))
