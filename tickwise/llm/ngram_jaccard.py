@@ -30,6 +30,7 @@ SHINGLE = 5
 SKETCH_BITS = 22
 ORDERS = 3
 HEAD = 4
+SLICES = 64
 
 
 def _sets(hashes: WordHashes, texts: pd.Series) -> Iterator[np.ndarray]:
@@ -116,11 +117,18 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
 
     summary = docs.mapInPandas(summarize, f"doc {id_type}, n_shingles long, node long, sketch binary").checkpoint()
     members = summary.where("sketch is null").drop("sketch")
-    # The counts have a fixed size, whatever the corpus.
-    unpacked = summary.where("sketch is not null").select("sketch").rdd.map(lambda r: np.frombuffer(zlib.decompress(r[0]), np.int32).astype(np.int64))
-    counts = unpacked.treeReduce(np.add) if not summary.isEmpty() else np.zeros(1 << SKETCH_BITS, np.int64)
-    chance = counts.mean()  # what rare tokens add up to in a bucket
-    levels = np.ceil(np.log2(np.maximum((counts - chance) / (4 * np.sqrt(chance) + 4), 1))).astype(np.int8)
+    # The counts have a fixed size, whatever the corpus. They are added up in slices and reach the driver as levels of a byte each.
+    chance = (members.agg(F.sum("n_shingles")).first()[0] or 0) / (1 << SKETCH_BITS)  # what rare tokens add up to in a bucket
+    levels = np.zeros(1 << SKETCH_BITS, np.int8)
+    slices = (
+        summary.where("sketch is not null")
+        .select("sketch")
+        .rdd.flatMap(lambda r: enumerate(np.split(np.frombuffer(zlib.decompress(r[0]), np.int32), SLICES)))
+        .reduceByKey(lambda a, b: a + b)
+        .mapValues(lambda x: np.ceil(np.log2(np.maximum((x - chance) / (4 * np.sqrt(chance) + 4), 1))).astype(np.int8).tobytes())
+    )
+    for place, part in slices.collect():
+        levels.reshape(SLICES, -1)[place] = np.frombuffer(part, np.int8)
     shared_levels = documents.sparkSession.sparkContext.broadcast(levels)
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
