@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.text import WordHashes, mixed, shingle_set
+from tickwise.sources.sinks import materialize
 
 SHINGLE = 5
 SKETCH_BITS = 22
@@ -148,18 +149,25 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
             )
 
     by_token = Window.partitionBy("token")
+    sized = F.struct("node", "size")
     shared = (
         docs.select("text")
         .mapInPandas(prefixes, "token long, node long, size int, head boolean")
-        .withColumn("first", F.min("node").over(by_token))
+        .withColumn("first", F.min(sized).over(by_token))
         .withColumn("last", F.max("node").over(by_token))
-        .where(F.col("first") != F.col("last"))
+        .where(F.col("first.node") != F.col("last"))
+        .drop("last")
         .dropDuplicates(["token", "node"])
-        .withColumn("previous", F.lag("node").over(by_token.orderBy("node")))
-        .checkpoint()
+        .withColumn("previous", F.lag(sized).over(by_token.orderBy("node")))
+    )
+    shared = materialize(documents.sparkSession, shared, "near-duplicate-prefixes")
+    near = (
+        shared.where("head")
+        .select("node", "size", F.explode(F.array("first", "previous")).alias("other"))
+        .where((F.col("other.node") < F.col("node")) & (100 * F.least("size", "other.size") >= percent * F.greatest("size", "other.size")))
+        .select(F.col("other.node").alias("a"), F.col("node").alias("b"))
+        .distinct()
     )
-    pair = lambda a, b: F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    near = shared.where("head").select(F.explode(F.array(pair("node", "first"), pair("node", "previous"))).alias("p")).select("p.*").where("a < b").distinct()
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
