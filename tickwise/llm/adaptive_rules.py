@@ -2,7 +2,7 @@
 
 Every document gets a few counts. Their ratios are gathered in quantile
 sketches per language and source: logarithmic bins with counts, which merge by
-addition and give each quantile within 5% of its value, in whatever order rows
+addition and give each quantile at most 10% above its value, in whatever order rows
 arrive. A ratio far above the usual spread of its group fails the document, so
 a source of tables or code isn't judged by the habits of prose.
 """
@@ -105,7 +105,7 @@ def _quantiles(sketches: DataFrame, keys: list[str]) -> DataFrame:
     merged = sketches.groupBy(*keys, "measure", "bin").agg(F.sum("n").alias("n"))
     each = Window.partitionBy(*keys, "measure")
     ranked = merged.withColumn("upto", F.sum("n").over(each.orderBy("bin"))).withColumn("rows", F.sum("n").over(each))
-    value = F.when(F.col("bin") == -1000, F.lit(0.0)).otherwise(F.pow(F.lit(BIN_BASE), F.col("bin") - 0.5))
+    value = F.when(F.col("bin") == -1000, F.lit(0.0)).otherwise(F.pow(F.lit(BIN_BASE), F.col("bin")))
     at = lambda q: F.min(F.when(F.col("upto") >= q * F.col("rows"), value))
     return ranked.groupBy(*keys, "measure").agg(F.first("rows").alias("rows"), at(0.25).alias("low"), at(0.75).alias("high"))
 
