@@ -14,22 +14,19 @@ from pyspark.sql import functions as F
 
 # A decimal number as price and volume fields write it: optional sign, digits
 # with an optional point and fraction (or a point and digits), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Calendar date as the price files write it.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Words that a 32-bit float field may hold besides decimal numbers.
-FLOAT_WORD_PATTERN = r"(?i)^([+-]?(inf|infinity)|nan)$"
+FLOAT_WORD_PATTERN = r"(?i)^([+-]?(inf|infinity)|nan)\z"
 
 # Integer part of a plain (non-exponent) number, as the narrow volume type reads it.
-PLAIN_INTEGER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+PLAIN_INTEGER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 
-# Surrounding white space (ASCII and, with (?U), Unicode spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-
-# ASCII white space trimmed from the fields of price files.
-ASCII_SPACE = " \t\n\r\f\u000b"
+# White space characters trimmed from the fields of price files: those of ASCII and of Unicode.
+WHITE_SPACE = " \t\n\r\f\u000b\u0085\u00a0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 # Exact decimal used to read volumes before truncation: 20 integer digits hold
 # every 64-bit integer, 18 fraction digits keep the truncation exact.
@@ -42,12 +39,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove white space at both ends of a text column."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
-
-
-def trim_ascii_space(c: Column | str) -> Column:
-    """Remove ASCII white space at both ends of a text column (no regular expression)."""
-    return F.btrim(_col(c), F.lit(ASCII_SPACE))
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def _finite(x: Column) -> Column:
@@ -68,12 +60,17 @@ def decimal_or_null(trimmed: Column | str) -> Column:
 def whole_shares_or_null(trimmed: Column | str) -> Column:
     """Already trimmed text to a 64-bit whole number, truncated toward zero, or null."""
     t = _col(trimmed)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(_VOLUME_DECIMAL)).try_cast("bigint")
+    whole = F.regexp_extract(t, r"^[+-]?[0-9]*", 0)
+    size = F.abs(t.try_cast("double"))
+    # A number with an exponent is read exactly only where it can be a volume, so extreme exponents cost nothing.
+    shifted = F.when(size < 1, F.lit(0).cast("bigint")).when(size < 1e19, t.try_cast(_VOLUME_DECIMAL).try_cast("bigint"))
+    plain = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("decimal(38,0)").try_cast("bigint"))
+    return F.when(t.rlike(DECIMAL_PATTERN), F.when(t.rlike("[eE]"), shifted).otherwise(plain))
 
 
 def parse_decimal(c: Column | str) -> Column:
     """Text to double: null unless the trimmed text is a finite decimal number."""
-    return _finite(decimal_or_null(trim_ascii_space(c)))
+    return _finite(decimal_or_null(strip_space(c)))
 
 
 def parse_volume(c: Column | str) -> Column:
@@ -82,7 +79,7 @@ def parse_volume(c: Column | str) -> Column:
     The number is read exactly as a decimal, so '123.9' gives 123 and
     '1.2345e+06' gives 1234500; values outside the 64-bit range give null.
     """
-    return whole_shares_or_null(trim_ascii_space(c))
+    return whole_shares_or_null(strip_space(c))
 
 
 def parse_iso_date(c: Column | str) -> Column:

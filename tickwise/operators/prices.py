@@ -15,7 +15,7 @@ from tickwise.functions.text import (
     parse_int32_volume,
     parse_iso_date,
     symbol_from_path,
-    trim_ascii_space,
+    strip_space,
     whole_shares_or_null,
 )
 from tickwise.schemas import PRICE_COLUMNS, PRICE_FIELDS
@@ -36,8 +36,8 @@ def type_price_lines(raw: DataFrame, keep: Sequence[str] = ("source_path", "file
         *kept,
         symbol_from_path("source_path").alias("Symbol"),
         parse_iso_date("date").alias("Date"),
-        *[trim_ascii_space(raw_name).alias(f"_t_{name}") for name, raw_name in _RAW_PRICE.items()],
-        trim_ascii_space("volume").alias("_t_Volume"),
+        *[strip_space(raw_name).alias(f"_t_{name}") for name, raw_name in _RAW_PRICE.items()],
+        strip_space("volume").alias("_t_Volume"),
     )
     parsed = trimmed.select(
         *keep,
@@ -113,7 +113,7 @@ def bad_field_names(raw: DataFrame) -> DataFrame:
     trimmed = raw.select(
         "*",
         parse_iso_date("date").alias("_p_date"),
-        *[trim_ascii_space(f).alias(f"_t_{f}") for f in fields[1:]],
+        *[strip_space(f).alias(f"_t_{f}") for f in fields[1:]],
     )
     parsed = trimmed.select(
         *raw.columns,

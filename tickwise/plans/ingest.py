@@ -16,7 +16,7 @@ from tickwise.functions.text import folder_from_path, parse_volume, symbol_from_
 from tickwise.operators import prices as P
 from tickwise.schemas import PRICE_COLUMNS
 from tickwise.sources.sinks import dated_name, run_dir, write_parquet
-from tickwise.sources.tables import read_table, spread_thin_scan
+from tickwise.sources.tables import read_table
 
 RAW_COLUMNS = ["source_path", "date", "open", "high", "low", "close", "adj_close", "volume"]
 
@@ -26,14 +26,13 @@ def raw_lines(
 ) -> DataFrame:
     """The raw price lines, pruned to the columns a job needs.
 
-    ``where`` is applied at the scan (pushed down to Parquet) before the lines
-    are spread over the cluster's cores for parsing.
+    ``where`` is applied at the scan (pushed down to Parquet).
     """
     cols = RAW_COLUMNS + (["file_mtime"] if with_mtime else [])
     df = read_table(spark, tables_dir, "price_rows", cols)
     if where is not None:
         df = df.where(where)
-    return spread_thin_scan(df)
+    return df
 
 
 def symbol_directory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.operators.metrics import regression_metrics
+from tickwise.operators.sampling import with_random_key
 from tickwise.schemas import FEATURE_NAMES, LABEL
-from tickwise.sources.tables import spread_thin_scan
 
 log = logging.getLogger("tickwise.models")
 
@@ -37,6 +37,7 @@ LINEAR_ELASTIC_NET = 0.8
 # Settings of the random-forest volume model.
 FOREST_TREES = 100
 FOREST_SEED = 42
+FOREST_PARTITIONS = 32
 FOREST_MAX_DEPTH = 8
 FOREST_MAX_BINS = 64
 
@@ -87,9 +88,19 @@ def forest_estimator(
     return Pipeline(stages=[assembler(), rf])
 
 
+def placed_by_content(rows: DataFrame, partitions: int) -> DataFrame:
+    """The rows in an order and in partitions that follow from their values alone; equal rows are spread.
+
+    The forest draws its samples by partition and position, so this makes it
+    independent of how its input is laid out.
+    """
+    keyed = with_random_key(rows, "forest", FOREST_SEED)
+    part = F.floor(F.col("_key") * partitions).cast("int")
+    return keyed.repartition(partitions, part).sortWithinPartitions("_key", *rows.columns).select(*rows.columns)
+
+
 def _fit(estimator: Pipeline, rows: DataFrame) -> PipelineModel:
-    cols = [*FEATURE_NAMES, LABEL]
-    train = spread_thin_scan(rows.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    train = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(train)
     finally:
@@ -98,12 +109,16 @@ def _fit(estimator: Pipeline, rows: DataFrame) -> PipelineModel:
 
 def fit_linear(rows: DataFrame, **params) -> PipelineModel:
     """Elastic-net fit of Volume on the two features (defaults: 10 iterations, 0.3, 0.8)."""
-    return _fit(linear_estimator(**params), rows)
+    return _fit(linear_estimator(**params), rows.select(*FEATURE_NAMES, LABEL))
 
 
-def fit_forest(rows: DataFrame, **params) -> PipelineModel:
-    """Random forest of Volume: 100 trees, seed 42, every feature tried at each split."""
-    return _fit(forest_estimator(**params), rows)
+def fit_forest(rows: DataFrame, partitions: int = FOREST_PARTITIONS, **params) -> PipelineModel:
+    """Random forest of Volume: 100 trees, seed 42, every feature tried at each split.
+
+    Equal rows, seed and ``partitions`` give the same forest on any cluster;
+    raise ``partitions`` for inputs whose parts don't fit a task.
+    """
+    return _fit(forest_estimator(**params), placed_by_content(rows.select(*FEATURE_NAMES, LABEL), partitions))
 
 
 def score(model: PipelineModel, rows: DataFrame, prediction: str = "prediction") -> DataFrame:
@@ -193,11 +208,16 @@ def save_model(model: PipelineModel, models_dir: str, kind: str, report: DataFra
     model.write().save(path)  # raises if the folder already exists
     if report is not None:
         report.write.mode("errorifexists").parquet(f"{path}-report")
-        for row in report.collect():
+        for row in model_report(report.sparkSession, path).collect():
             log.info("model %s report: %s", path, row.asDict())
     return path
 
 
+def model_report(spark: SparkSession, path: str) -> DataFrame:
+    """The report stored beside a saved model."""
+    return spark.read.parquet(f"{path}-report")
+
+
 def load_model(path: str, fallback: str | None = None) -> PipelineModel:
     """Load a saved model; if that fails and ``fallback`` is given, load that one instead."""
     try:

@@ -19,7 +19,7 @@ from tickwise.plans import models as M
 from tickwise.plans.training import training_rows
 from tickwise.schemas import FEATURE_NAMES
 from tickwise.sources.sinks import run_dir, write_parquet
-from tickwise.sources.tables import read_table, spread_thin_scan
+from tickwise.sources.tables import read_table
 
 # Error texts of rejected requests.
 MISSING_VALUES = "You need to supply both vol_moving_avg and adj_close_rolling_med"
@@ -125,7 +125,7 @@ def validate(parsed: DataFrame) -> DataFrame:
 
 def truncated_volume(prediction: Column) -> Column:
     """Truncate toward zero into a 64-bit volume; null if not finite or out of range."""
-    return prediction.try_cast("bigint")
+    return F.when((prediction >= -(2.0**63)) & (prediction < 2.0**63), prediction.try_cast("bigint"))
 
 
 def answer(validated: DataFrame, prediction: Column) -> DataFrame:
@@ -184,7 +184,7 @@ def score_literal(requests: DataFrame, model: LinearVolumeModel) -> DataFrame:
 
 def request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The logged requests (id and raw query string)."""
-    return spread_thin_scan(read_table(spark, tables_dir, "predict_requests", ["request_id", "query"]))
+    return read_table(spark, tables_dir, "predict_requests", ["request_id", "query"])
 
 
 def select_serving_model(spark: SparkSession, tables_dir: str, model_id: int | None = None) -> DataFrame:

@@ -30,6 +30,12 @@ def stored_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(spark, training_rows(spark, tables_dir), "training-rows")
 
 
+def stored_split(rows: DataFrame, seed: int) -> DataFrame:
+    """The model's columns of all rows with their side of the seeded 80/20 split, drawn on whole rows and stored once."""
+    split = S.split_train_test(rows, seed=seed).select(*MODEL_COLUMNS, "is_train")
+    return materialize(rows.sparkSession, split, "training-split")
+
+
 def _evaluate(model, rows: DataFrame, name: str, row_set: str | None = None) -> DataFrame:
     scored = M.score(model, rows.select(*MODEL_COLUMNS))
     m = regression_metrics(scored, metrics=("rows", "mae", "rmse", "r2"))
@@ -49,7 +55,7 @@ def _fit_kind(kind: str, rows: DataFrame):
 
 def holdout(rows: DataFrame, kind: str = "linear", seed: int = 42) -> DataFrame:
     """Train ``kind`` on the training side of a seeded 80/20 split; metrics on the test side."""
-    split = S.split_train_test(rows.select(*MODEL_COLUMNS), seed=seed)
+    split = stored_split(rows, seed)
     model = _fit_kind(kind, split.where("is_train"))
     return _evaluate(model, split.where(~F.col("is_train")), kind)
 
@@ -121,12 +127,12 @@ def fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, tables_dir: str, model: str = "linear", seed: int = 42) -> DataFrame:
     """MAE, RMSE and R-squared of one model kind on the held-out fifth of the rows."""
-    return holdout(stored_training_rows(spark, tables_dir), model, seed)
+    return holdout(training_rows(spark, tables_dir), model, seed)
 
 
 def compare_models(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Both model kinds trained on one split and judged on the very same test rows."""
-    split = S.split_train_test(stored_training_rows(spark, tables_dir).select(*MODEL_COLUMNS), seed=seed)
+    split = stored_split(training_rows(spark, tables_dir), seed)
     train, test = split.where("is_train"), split.where(~F.col("is_train"))
     return _evaluate(M.fit_linear(train), test, "linear").unionByName(_evaluate(M.fit_forest(train), test, "forest"))
 
@@ -164,7 +170,7 @@ def train_volume_model(spark: SparkSession, tables_dir: str, seed: int = 42) ->
     saved with its report, and the test rows are scored beside it.
     """
     features = spark.read.parquet(stored_feature_table(spark, tables_dir))
-    split = S.split_train_test(complete_rows(features), seed=seed)
+    split = materialize(spark, S.split_train_test(complete_rows(features), seed=seed), "training-split")
     train, test = split.where("is_train"), split.where(~F.col("is_train"))
     model = M.fit_linear(train)
     report = M.training_report(spark, model, train)
@@ -184,20 +190,23 @@ def train_volume_model(spark: SparkSession, tables_dir: str, seed: int = 42) ->
     return spark.read.parquet(f"{path}-report")
 
 
-def retrain_volume_models(spark: SparkSession, tables_dir: str, seed: int = 42, fraction: float | None = None) -> DataFrame:
+def retrain_volume_models(
+    spark: SparkSession, tables_dir: str, seed: int = 42, fraction: float | None = None, feature_table: str | None = None
+) -> DataFrame:
     """Both models retrained from the stored feature table, with training and held-out errors.
 
     Each model gets its own seeded 80/20 split; ``fraction`` optionally samples
-    the complete rows first. Both models are saved in the same format.
+    the complete rows first. ``feature_table`` is the path of a stored feature
+    table to train from; without it one is built from the raw lines. Both models are saved in the same format.
     """
-    features = spark.read.parquet(stored_feature_table(spark, tables_dir))
-    rows = complete_rows(features).select(*MODEL_COLUMNS)
+    features = spark.read.parquet(feature_table or stored_feature_table(spark, tables_dir))
+    rows = complete_rows(features)
     if fraction is not None:
         rows = S.sample_fraction(rows, fraction, seed)
     models_dir = run_dir(spark, "models")
     reports = []
     for offset, (name, kind) in enumerate((("linear", M.LINEAR_KIND), ("forest", M.FOREST_KIND))):
-        split = S.split_train_test(rows, seed=seed + offset)
+        split = stored_split(rows, seed + offset)
         train, test = split.where("is_train"), split.where(~F.col("is_train"))
         model = _fit_kind(name, train)
         report = _evaluate(model, train, name, "training").unionByName(_evaluate(model, test, name, "held_out"))

@@ -22,25 +22,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: Sequenc
     return df.select(*columns) if columns else df
 
 
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Spread a DataFrame that has fewer partitions than the session has cores.
-
-    A large input arrives in many files and row groups and is already read in
-    parallel; only a thin input (one file, one row group, or a small result
-    coalesced by adaptive execution) is redistributed, so the per-row work
-    that follows (parsing, model training) does not run in a few tasks.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # A remote client session exposes no partitions; leave the plan as it is.
-        return df
-    if parts < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read Parquet from any path, optionally only some columns."""
     df = spark.read.parquet(path)

@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwise.plans.requests import LinearVolumeModel, answer, parse_queries, validate
 from tickwise.schemas import REQUEST_SCHEMA
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def request_answer_stream(
     spark: SparkSession,
@@ -35,6 +37,8 @@ def request_answer_stream(
         .parquet(source)
         .select("request_id", "query")
     )
+    # Every answered id is remembered, so the state belongs on disk.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     fresh = requests.dropDuplicates(["request_id"])
     validated = validate(parse_queries(fresh))
     answers = answer(validated, model.predict(F.col("vol"), F.col("med")))
