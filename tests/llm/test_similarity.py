@@ -43,6 +43,14 @@ def test_words_of_earlier_passages_are_removed(spark):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in got} == removed(20)
 
 
+def test_rows_that_share_an_id_but_not_the_text(spark):
+    found = texts()
+    rows = [(1, found[7]), (1, found[40] if len(found[40].split()) > 80 else found[-2]), (1, found[7]), (2, found[7]), (None, found[7]), (1, "short")]
+    got = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    lost = sorted((str(r["doc_id"]), r["n_words"], r["n_removed"]) for r in got)
+    assert lost == sorted((str(i), len(t.split()), 80 if i == 2 else 0) for i, t in rows)
+
+
 def test_factors_are_copies_of_earlier_words(spark):
     words = [(t or "").encode().split() for t in texts()]
     found = repeated_passages.factors(documents(spark)).collect()

@@ -8,7 +8,9 @@ looked up on their own, since they may stand together somewhere else.
 
 The reference is indexed by anchors: of each window's five-word groups, the one
 with the smallest hash. Equal windows have equal anchors, so only windows whose
-anchor occurs twice in the corpus are looked up at all.
+anchor occurs twice in the corpus are looked up at all. Each lookup answers with
+the one place where a window stands first, so however many documents share a
+passage, no task gets more than a row of it from each other task.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from tickwise.llm.text import WordHashes, rolling
 
 GROUP = 5
+TASK_ROWS = 200_000  # windows that a task hands over at once
 
 
 def _anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,8 +42,20 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").split()
 
 
-def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """(doc, starts, refs, ref_starts): the windows of each document that stand earlier, and where they do so first."""
+def _marks(places: np.ndarray | None, n: int) -> np.ndarray:
+    """Which of ``n`` places are listed."""
+    out = np.zeros(n, bool)
+    if places is not None:
+        out[places[places < n]] = True
+    return out
+
+
+def _with_unique_places(documents: DataFrame, window: int, doc_id: str) -> DataFrame:
+    """(doc, version, text, unique): each document with the places of its anchors that stand nowhere else.
+
+    ``version`` tells apart texts that share an id.
+    """
+    docs = documents.select(F.col(doc_id).alias("doc"), F.pmod(F.xxhash64("text"), F.lit(32749)).cast("int").alias("version"), "text")
     id_type = docs.schema["doc"].dataType.simpleString()
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -51,36 +66,67 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 groups, at = _anchors(known.of(_words(text)), window)
                 places.append(np.unique(at))
                 found.append(groups[places[-1]])
-            doc = batch["doc"].repeat([len(x) for x in places[1:]])
-            yield pd.DataFrame({"anchor": np.concatenate(found).astype(np.int64), "doc": doc.to_numpy(), "place": np.concatenate(places).astype(np.int32)})
-
-    same = Window.partitionBy("anchor")
-    here = F.struct("doc", "place")
-    places = (
-        docs.mapInPandas(anchors, f"anchor long, doc {id_type}, place int")
-        .withColumn("twice", F.min(here).over(same) != F.max(here).over(same))
-        .where("twice")
-        .groupBy("doc")
-        .agg(F.collect_list("place").alias("places"))
+            row = np.repeat(np.arange(len(batch)), [len(x) for x in places[1:]])
+            made = batch[["doc", "version"]].iloc[row].reset_index(drop=True)
+            yield made.assign(anchor=np.concatenate(found).astype(np.int64), place=np.concatenate(places).astype(np.int32))
+
+    # Plain minima and maxima are combined before the shuffle, so a passage that all documents share is one row per task.
+    unique = (
+        docs.where("doc is not null and text is not null")
+        .mapInPandas(anchors, f"anchor long, doc {id_type}, version int, place int")
+        .groupBy("anchor")
+        .agg(*[f(c).alias(f"{name}_{c}") for c in ("doc", "version", "place") for name, f in (("min", F.min), ("max", F.max))])
+        .where("min_doc = max_doc and min_version = max_version and min_place = max_place")
+        .groupBy(F.col("min_doc").alias("doc"), F.col("min_version").alias("version"))
+        .agg(F.collect_list("min_place").alias("unique"))
     )
+    return docs.join(unique, ["doc", "version"], "left").select("doc", "version", "text", "unique")
+
+
+def _shared_starts(hashes: np.ndarray, unique: np.ndarray | None, window: int) -> np.ndarray:
+    """Where the windows start whose anchor stands elsewhere too."""
+    groups, at = _anchors(hashes, window)
+    return np.flatnonzero(~_marks(unique, len(groups))[at])
+
+
+def _windows(parted: DataFrame, window: int, repeats: bool) -> DataFrame:
+    """(window, doc, version, start, own): the windows that may stand elsewhere; ``own`` is where the document has the same words first.
+
+    Without ``repeats``, only the first place within the document is listed.
+    """
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
+        known, rows, held = WordHashes(), [], 0
+
+        def made() -> pd.DataFrame:
+            docs, versions, found, starts, own = zip(*rows, strict=True)
+            row = np.repeat(np.arange(len(rows)), [len(x) for x in found])
+            made = pd.DataFrame({"doc": docs, "version": versions}).iloc[row].reset_index(drop=True)
+            return made.assign(window=np.concatenate(found).astype(np.int64), start=np.concatenate(starts).astype(np.int32), own=np.concatenate(own).astype(np.int32))
+
         for batch in batches:
-            for doc, text, places in batch.itertuples(index=False, name=None):
+            for doc, version, text, unique in batch.itertuples(index=False, name=None):
                 hashes = known.of(_words(text))
-                starts = np.flatnonzero(np.isin(_anchors(hashes, window)[1], places))
-                yield pd.DataFrame({"window": rolling(hashes, window)[starts].astype(np.int64), "doc": doc, "start": starts.astype(np.int32)})
-
-    equal = Window.partitionBy("window")
-    return (
-        docs.join(places, "doc")
-        .select("doc", "text", "places")
-        .mapInPandas(windows, f"window long, doc {id_type}, start int")
-        .withColumn("first", F.min(F.struct("doc", "start")).over(equal))
-        .where(F.struct("doc", "start") != F.col("first"))
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("start", F.col("first.doc").alias("ref"), F.col("first.start").alias("ref_start"))).alias("copies"))
+                starts = _shared_starts(hashes, unique, window)
+                if not len(starts):
+                    continue
+                found, first, which = np.unique(rolling(hashes, window)[starts], return_index=True, return_inverse=True)
+                rows.append((doc, version, found[which], starts, starts[first][which]) if repeats else (doc, version, found, starts[first], starts[first]))
+                held += len(rows[-1][2])
+                if held >= TASK_ROWS:
+                    yield made()
+                    rows, held = [], 0
+        if rows:
+            yield made()
+
+    id_type = parted.schema["doc"].dataType.simpleString()
+    return parted.where("doc is not null and text is not null").mapInPandas(windows, f"window long, doc {id_type}, version int, start int, own int")
+
+
+def _first_places(windows: DataFrame) -> DataFrame:
+    """(window, ref, ref_version, ref_start): where each window stands first."""
+    return windows.groupBy("window").agg(
+        F.min("doc").alias("ref"), F.min_by("version", "doc").alias("ref_version"), F.min_by("own", "doc").alias("ref_start")
     )
 
 
@@ -90,9 +136,9 @@ def factors(documents: DataFrame, window: int = 20, doc_id: str = "doc_id") -> D
     Starts count words from 0. Neighbouring factors overlap where the words
     across their boundary stand together elsewhere.
     """
-    docs = documents.select(F.col(doc_id).alias("doc"), "text").where("doc is not null and text is not null")
+    windows = _windows(_with_unique_places(documents, window, doc_id), window, True).distinct()
+    rows = windows.join(_first_places(windows), "window").where("doc != ref or start != ref_start").select("doc", "start", "ref", "ref_start")
     each = Window.partitionBy("doc").orderBy("start", "ref", "ref_start")
-    rows = repeated_windows(docs, window).select("doc", F.explode(F.array_distinct("copies")).alias("c")).select("doc", "c.*")
     follows = (
         (F.col("start") == F.lag("start").over(each) + 1)
         & F.col("ref").eqNullSafe(F.lag("ref").over(each))
@@ -114,29 +160,37 @@ def without_repeats(documents: DataFrame, window: int = 20, doc_id: str = "doc_i
     earlier: in a document with a smaller id, or further up in the same one.
     Windows are judged on the input. A null text has no words. Rows without an
     id keep all words and take none from others. Rows that repeat an id and its
-    text stand in the same place, so they lose nothing to each other. Other
-    columns are ignored.
+    text stand in the same place, so they lose nothing to each other. If rows
+    share an id but not the text, any of them can be the one that keeps a passage
+    they share. Other columns are ignored.
     """
-    docs = documents.select(F.col(doc_id).alias("doc"), "text")
-    copies = repeated_windows(docs.where("doc is not null and text is not null"), window).select("doc", F.col("copies.start").alias("starts"))
-    id_type = docs.schema["doc"].dataType.simpleString()
+    parted = _with_unique_places(documents, window, doc_id)
+    id_type = parted.schema["doc"].dataType.simpleString()
+    firsts = (
+        _first_places(_windows(parted, window, False))
+        .groupBy(F.col("ref").alias("doc"), F.col("ref_version").alias("version"))
+        .agg(F.collect_list("ref_start").alias("firsts"))
+    )
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
         for batch in batches:
             rows = []
-            for doc, text, starts in batch.itertuples(index=False, name=None):
+            for doc, has_id, text, unique, firsts in batch.itertuples(index=False, name=None):
                 found = _words(text)
-                if starts is None:
-                    rows.append((doc, len(found), 0, b" ".join(found).decode()))
-                    continue
-                edges = np.zeros(len(found) + 1, np.int64)
-                starts = np.unique(np.asarray(starts, np.int64))
-                np.add.at(edges, starts, 1)
-                np.add.at(edges, starts + window, -1)
-                left = np.flatnonzero(np.cumsum(edges[:-1]) == 0)
-                rows.append((doc, len(found), len(found) - len(left), b" ".join(found[i] for i in left).decode()))
+                starts = _shared_starts(known.of(found), unique, window) if has_id else np.empty(0, np.int64)
+                edges = np.zeros(len(found) + window + 1, np.int64)
+                edges[starts] = 1
+                edges[_marks(firsts, len(edges))] = 0
+                edges[window:] -= edges[:-window].copy()
+                left = np.flatnonzero(np.cumsum(edges[: len(found)]) == 0)
+                kept = found if len(left) == len(found) else [found[i] for i in left]
+                rows.append((doc, len(found), len(found) - len(left), b" ".join(kept).decode()))
             yield pd.DataFrame(rows, columns=["doc", "n_words", "n_removed", "kept"], dtype=object)
 
     return (
-        docs.join(copies, "doc", "left").mapInPandas(remove, f"doc {id_type}, n_words long, n_removed long, kept string").withColumnRenamed("doc", doc_id)
+        parted.join(firsts, ["doc", "version"], "left")
+        .select("doc", F.col("doc").isNotNull().alias("has_id"), "text", "unique", "firsts")
+        .mapInPandas(remove, f"doc {id_type}, n_words long, n_removed long, kept string")
+        .withColumnRenamed("doc", doc_id)
     )
