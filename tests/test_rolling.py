@@ -118,6 +118,12 @@ def test_median_approx_is_a_middle_value(spark):
         assert any(abs(k - target) <= -(-n // 100) for k in ranks)
 
 
+def test_median_approx_of_many_undated_rows(spark):
+    df = spark.range(5000).selectExpr("'A' AS Symbol", "CAST(NULL AS DATE) AS Date", "CAST(id AS DOUBLE) AS Adj_Close")
+    got = R.add_rolling_median_approx(df).groupBy("adj_close_median_approx").count().collect()
+    assert [tuple(r) for r in got] == [(2499.0, 5000)]
+
+
 def test_trailing_rows_average(spark):
     day = [D(2020, 1, 1) + dt.timedelta(days=3 * i) for i in range(40)]  # gaps do not matter
     rows = [("A", day[i], float(i), None if i == 5 else i * 10) for i in range(40)]

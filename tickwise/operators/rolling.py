@@ -166,16 +166,13 @@ def lower_median_from_histogram(hist: Column) -> Column:
     """
     total = F.aggregate(hist, F.lit(0).cast("long"), lambda acc, e: acc + e["n"])
     rank = F.floor((total + 1) / 2)  # ceil(total / 2), 1-based
-    # cumulative counts: element i holds the count of values up to and including i
-    cum = F.transform(
-        hist,
-        lambda e, i: F.struct(
-            e["v"].alias("v"),
-            F.aggregate(F.slice(hist, 1, i + 1), F.lit(0).cast("long"), lambda acc, x: acc + x["n"]).alias("c"),
-        ),
-    )
-    hit = F.get(F.filter(cum, lambda e: e["c"] >= rank), 0)
-    return F.when(total > 0, hit["v"])
+    start = F.struct(F.lit(0).cast("long").alias("c"), F.lit(None).cast("double").alias("v"))
+
+    def step(acc: Column, e: Column) -> Column:
+        upto = acc["c"] + e["n"]
+        return F.struct(upto.alias("c"), F.coalesce(acc["v"], F.when(upto >= rank, e["v"].cast("double"))).alias("v"))
+
+    return F.aggregate(hist, start, step, lambda acc: acc["v"])
 
 
 def add_rolling_median_approx(
@@ -193,13 +190,15 @@ def add_rolling_median_approx(
     median.
     """
     cells = df.groupBy(key, date, price).agg(F.count(F.lit(1)).alias("_n"))
-    feats = _rolling_over(cells, key, date, {"_hist": lambda w: _sorted_histogram(price, "_n", w)}, days, bucket_days)
-    feats = feats.select(
-        F.col(key).alias("_k"),
-        F.col(date).alias("_d"),
-        F.col(price).alias("_p"),
-        lower_median_from_histogram(F.col("_hist")).alias("adj_close_median_approx"),
-    )
+    dated = _rolling_over(
+        cells.where(F.col(date).isNotNull()), key, date, {"_hist": lambda w: _sorted_histogram(price, "_n", w)}, days, bucket_days
+    ).select(key, date, price, lower_median_from_histogram(F.col("_hist")).alias("adj_close_median_approx"))
+    # Rows without a date share one frame per symbol, so its median is found once.
+    undated = cells.where(F.col(date).isNull())
+    cell = F.when(F.col(price).isNotNull(), F.struct(F.col(price).alias("v"), F.col("_n").alias("n")))
+    frames = undated.groupBy(key).agg(lower_median_from_histogram(F.array_sort(F.collect_list(cell))).alias("adj_close_median_approx"))
+    feats = dated.unionByName(undated.join(frames, key).select(key, date, price, "adj_close_median_approx"))
+    feats = feats.select(F.col(key).alias("_k"), F.col(date).alias("_d"), F.col(price).alias("_p"), "adj_close_median_approx")
     cond = (df[key] == feats["_k"]) & df[date].eqNullSafe(feats["_d"]) & df[price].eqNullSafe(feats["_p"])
     return df.join(feats, cond, "left").drop("_k", "_d", "_p")
 

@@ -20,17 +20,6 @@ from tickwise.sources.tables import read_table
 RAW_WITH_MTIME = ["source_path", "date", "open", "high", "low", "close", "adj_close", "volume", "file_mtime"]
 
 
-def split_clean_and_bad(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into (clean lines, quarantined lines with ``bad_fields``).
-
-    The check is per line, so no bad line can fail the job.
-    """
-    flagged = P.bad_field_names(raw)
-    bad = flagged.where(F.size("bad_fields") > 0)
-    clean = flagged.where(F.size("bad_fields") == 0).drop("bad_fields")
-    return clean, bad
-
-
 def typed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All raw lines typed, keeping path and delivery time."""
     return P.type_price_lines(raw_lines(spark, tables_dir, with_mtime=True))
@@ -62,21 +51,16 @@ def duplicate_price_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.duplicate_keys(typed_lines(spark, tables_dir))
 
 
-def merge_price_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_price_deliveries(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
     """The price table keyed by (Symbol, Date) with the latest delivery's values.
 
-    The deliveries are merged into a stored table, then every delivery is
-    upserted into that stored table once more: the latest delivery wins and
-    re-applying a delivery changes nothing.
+    ``stored`` names a merged table of an earlier run, to which the lines are
+    added; without it the table is built from these lines alone.
     """
     typed = typed_lines(spark, tables_dir)
-    out = run_dir(spark, "merged")
-    first = D.merge_deliveries(typed)
-    write_parquet(first, f"{out}/v1")
-    # Re-applying every delivery changes nothing: the merge is idempotent.
-    again = D.upsert(spark.read.parquet(f"{out}/v1"), typed)
-    write_parquet(again, f"{out}/v2")
-    return spark.read.parquet(f"{out}/v2")
+    merged = D.upsert(spark.read.parquet(stored), typed) if stored else D.merge_deliveries(typed)
+    path = write_parquet(merged, f"{run_dir(spark, 'merged')}/prices")
+    return spark.read.parquet(path)
 
 
 def price_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
