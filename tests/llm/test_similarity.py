@@ -26,6 +26,11 @@ def test_repeated_rows_share_a_group(spark):
     assert len(got) == 2 * len(texts()) and len({(r["doc_id"], r["component_id"]) for r in got}) == len(texts())
 
 
+def test_dealing_out_frequent_tokens_changes_no_group(spark):
+    plain, dealt = (ngram_jaccard.near_duplicates(documents(spark), part_level=level).collect() for level in (100, -2))
+    assert sorted(plain, key=str) == sorted(dealt, key=str)
+
+
 def removed(window: int) -> dict[int, tuple[int, int, str]]:
     seen, out = set(), {}
     for i, t in enumerate(texts()):

@@ -11,7 +11,12 @@ Links are searched in two passes, so that large groups of copies cost a number
 of comparisons in proportion to their size. The first compares each set with
 the first one and the preceding one that share one of its foremost tokens, and
 joins what is linked. The second searches all remaining pairs, those whose sets
-belong to different groups so far.
+belong to different groups so far; a shared token counts only if enough tokens
+follow it in both sets.
+
+The holders of a frequent token are dealt into parts, more of them the more
+frequent it is, so that none of them outgrows a task. In the first pass, each
+part's first set is also compared with the token's first one.
 """
 
 from __future__ import annotations
@@ -32,6 +37,7 @@ SKETCH_BITS = 22
 ORDERS = 3
 HEAD = 4
 SLICES = 64
+PART_LEVEL = 6  # each level doubles how often a token occurs
 
 
 def _sets(hashes: WordHashes, texts: pd.Series) -> Iterator[np.ndarray]:
@@ -59,8 +65,20 @@ def _prefix(tokens: np.ndarray, levels: np.ndarray, order: int, percent: int, co
     return tokens[np.lexsort((mixed(tokens, order), levels[_buckets(tokens)]))[:size]]
 
 
-def _common_column(size: str) -> Column:
-    return F.floor(F.col(size) / 10) + 1
+def _parts(tokens: np.ndarray, levels: np.ndarray, node: int, part_level: int) -> np.ndarray:
+    """The part of each token's holders that a set belongs to; 0 where the token is too rare to be dealt."""
+    above = levels[_buckets(tokens)].astype(np.int64) - part_level
+    return np.where(above > 0, 1 + (node & ((1 << np.maximum(above, 0)) - 1)), 0).astype(np.int32)
+
+
+def _common_column() -> Column:
+    return F.floor(F.least("size", "size2") / 10) + 1
+
+
+def _in_reach(percent: int) -> Column:
+    """Whether a shared token can be one of the first common ones of two similar sets: enough tokens must follow it in both."""
+    follow = F.least(F.col("size") - F.col("place"), F.col("size2") - F.col("place2"))
+    return (100 + percent) * (follow + _common_column() - 1) >= percent * (F.col("size") + F.col("size2"))
 
 
 def alike(a: np.ndarray, b: np.ndarray, levels: np.ndarray, percent: int) -> bool:
@@ -92,7 +110,7 @@ def components(links: DataFrame) -> DataFrame:
         total = now
 
 
-def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_id") -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_id", part_level: int = PART_LEVEL) -> DataFrame:
     """One row per document: id, ``n_shingles`` (long) and ``component_id``.
 
     ``component_id`` is the smallest id that links lead to, the document itself
@@ -100,7 +118,9 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
     of at least ``percent`` %. A-Z are case folded; a text with fewer than five
     words is one shingle; a null or blank text has none and links with nothing.
     Repeated rows are repeated in the result. A row without an id is part of the
-    groups, but gives none its id. Other columns are ignored.
+    groups, but gives none its id. Other columns are ignored. Tokens above
+    ``part_level`` are dealt into parts about as large as a token of that level;
+    this changes how the work is spread, not the result.
     """
     docs = documents.select(F.col(doc_id).alias("doc"), "text")
     id_type = docs.schema["doc"].dataType.simpleString()
@@ -135,38 +155,56 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, seen = WordHashes(), set()
         for batch in batches:
-            found, nodes = [np.empty(0, np.uint64)], []
+            found, parts, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int32)], []
             for tokens in _sets(hashes, batch["text"]):
                 node = _set_id(tokens) if len(tokens) else None
                 if node is not None and node not in seen:
                     seen.add(node)
                     found.append(_prefix(tokens, shared_levels.value, 1, percent, _common(len(tokens))))
+                    parts.append(_parts(found[-1], shared_levels.value, node, part_level))
                     nodes.append((node, len(tokens), len(found[-1])))
             node, size, times = np.array(nodes, np.int64).reshape(-1, 3).T
             place = np.concatenate([np.empty(0, np.int64), *map(np.arange, times)])
             yield pd.DataFrame(
-                {"token": np.concatenate(found).astype(np.int64), "node": np.repeat(node, times), "size": np.repeat(size, times).astype(np.int32), "head": place < HEAD}
+                {
+                    "token": np.concatenate(found).astype(np.int64),
+                    "part": np.concatenate(parts),
+                    "node": np.repeat(node, times),
+                    "size": np.repeat(size, times).astype(np.int32),
+                    "place": place.astype(np.int32),
+                }
             )
 
-    by_token = Window.partitionBy("token")
-    sized = F.struct("node", "size")
+    by_part = Window.partitionBy("token", "part")
+    # A token's first set is the one with the fewest rarer tokens: among near copies, the one closest to what they have in common.
+    placed = F.struct("place", "node", "size")
     shared = (
         docs.select("text")
-        .mapInPandas(prefixes, "token long, node long, size int, head boolean")
-        .withColumn("first", F.min(sized).over(by_token))
-        .withColumn("last", F.max("node").over(by_token))
-        .where(F.col("first.node") != F.col("last"))
-        .drop("last")
-        .dropDuplicates(["token", "node"])
-        .withColumn("previous", F.lag(sized).over(by_token.orderBy("node")))
+        .mapInPandas(prefixes, "token long, part int, node long, size int, place int")
+        .withColumn("first", F.min(placed).over(by_part))
+        .withColumn("others", F.min("node").over(by_part) != F.max("node").over(by_part))
+        .where("others or part > 0")
+        .drop("others")
+        .dropDuplicates(["token", "part", "node"])
+        .withColumn("previous", F.lag(placed).over(by_part.orderBy("node")))
     )
     shared = materialize(documents.sparkSession, shared, "near-duplicate-prefixes")
+    part_firsts = (
+        shared.where("part > 0")
+        .groupBy("token", "part")
+        .agg(F.min(placed).alias("own"))
+        .select("own.node", "own.size", F.min("own").over(Window.partitionBy("token")).alias("other"))
+    )
+    # The rarest tokens that a set shares at all; those that only it has come before them.
+    foremost = shared.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy("place"))).where(F.col("rank") <= HEAD)
     near = (
-        shared.where("head")
+        foremost
         .select("node", "size", F.explode(F.array("first", "previous")).alias("other"))
-        .where((F.col("other.node") < F.col("node")) & (100 * F.least("size", "other.size") >= percent * F.greatest("size", "other.size")))
-        .select(F.col("other.node").alias("a"), F.col("node").alias("b"))
+        .union(part_firsts)
+        .where((F.col("other.node") != F.col("node")) & (100 * F.least("size", "other.size") >= percent * F.greatest("size", "other.size")))
+        .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
         .distinct()
+        .checkpoint()
     )
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,7 +218,6 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
             yield batch.loc[np.array(ok, bool), ["a", "b"]]
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
         needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         holders = members.join(needed, "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc"))
         sets = holders.join(docs, "doc").select("node", "text").dropDuplicates(["node"]).mapInPandas(packed, "node long, tokens binary")
@@ -190,25 +227,23 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
 
     links = verified(near)
     labels = components(links)
-    labelled = (
-        shared.join(labels, "node", "left")
-        .select("token", "node", "size", F.coalesce("label", "node").alias("label"))
-        .withColumn("mixed", F.min("label").over(by_token) != F.max("label").over(by_token))
-        .where("mixed")
-        .checkpoint()
-    )
-    other = labelled.select("token", *[F.col(c).alias(f"{c}2") for c in ("node", "size", "label")])
+    labelled = shared.join(labels, "node", "left").select("token", "node", "size", "place", F.coalesce("label", "node").alias("label"))
+    labelled = materialize(documents.sparkSession, labelled, "near-duplicate-labels")
+    between_groups = labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    labelled = labelled.join(between_groups, "token", "left_semi").checkpoint()
+    other = labelled.select("token", *[F.col(c).alias(f"{c}2") for c in ("node", "size", "place", "label")])
     rest = (
         labelled.join(other, "token")
         .where((F.col("label") != F.col("label2")) & (F.col("node") < F.col("node2")))
         .where((100 * F.col("size") >= percent * F.col("size2")) & (100 * F.col("size2") >= percent * F.col("size")))
+        .where(_in_reach(percent))
         .groupBy(F.col("node").alias("a"), F.col("node2").alias("b"))
-        .agg(F.count("*").alias("common"), F.first(F.least("size", "size2")).alias("smaller"))
-        .where(F.col("common") >= _common_column("smaller"))
+        .agg(F.count("*").alias("common"), F.first(_common_column()).alias("wanted"))
+        .where(F.col("common") >= F.col("wanted"))
         .select("a", "b")
         .join(near, ["a", "b"], "left_anti")
     )
-    labels = components(links.union(verified(rest)))
+    labels = components(links.union(verified(rest.checkpoint())))
 
     grouped = members.join(labels, "node", "left").withColumn("group", F.coalesce("label", "node"))
     smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc").alias("smallest"))
