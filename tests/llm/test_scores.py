@@ -56,6 +56,15 @@ def test_language_model_beats_word_counts_on_new_text(spark):
     assert total[0] > total[1]
 
 
+def test_language_model_learns_word_order(spark):
+    rng = random.Random(6)
+    ring = [f"{sentence(rng, 1)}x{i}ed" for i in range(150)]  # every word has one successor, and all end alike
+    rows = [(i, " ".join(ring[(i * 7 + j) % 150] for j in range(60))) for i in range(200)]
+    got = pitman_yor.scored(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 0).where("not training")
+    total = got.agg(F.sum("score"), F.sum("base_score")).first()
+    assert total[0] > total[1] / 4
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(3)
     toxic = [i % 5 == 0 for i in range(600)]

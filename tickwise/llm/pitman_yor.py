@@ -1,46 +1,35 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-Words are dishes. A restaurant per class of the preceding word seats a customer
-for every token; each of its tables sends a customer to the restaurant that all
-classes share, whose tables draw from a uniform base. Who sits where is sampled
-by Gibbs sweeps: a sweep takes all customers of a word away and seats them anew,
-given how full the restaurants are with everyone else. Restaurants touch only
-through those totals, so a sweep is one pass over the table of words. The
-predictive probabilities are averaged over the last sweeps.
+Words are dishes. Each word has a restaurant, which seats a customer for every
+token that follows the word; each of its tables sends a customer to the
+restaurant that all words share, whose tables draw from a uniform base. How many
+tables the customers of a dish take is sampled by Gibbs sweeps: a sweep draws
+the number of each pair of words anew, given the tables of all others as the
+sweep before left them. A pair seen once has one table and needs no draw. The
+tables are averaged over the last sweeps.
 
 Texts are kept in chunks of a bounded number of tokens. A chunk asks for each of
-its words once, so a frequent word costs one row per chunk.
+its words and pairs once, so a frequent one costs one row per chunk.
 """
 
 from __future__ import annotations
 
+import functools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.text import WordHashes
+from tickwise.llm.text import WordHashes, mixed
 from tickwise.sources.sinks import materialize
 
-CLASSES = 8
 CHUNK_TOKENS = 1_000_000
 LEAF, ROOT = (0.8, 10.0), (0.6, 10.0)  # discount and strength of each level
 BURN_IN, SAMPLES = 3, 4
-
-
-class _Words(WordHashes):
-    """Word hashes whose last bits are the word's class as a context: it follows from the word's ending."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.most:
-            self.clear()
-        h = self[word] = xxhash.xxh3_64_intdigest(word) // CLASSES * CLASSES + zlib.crc32(word[-2:]) % CLASSES
-        return h
-
+EXACT = 200  # customers of a dish up to which the number of their tables is drawn from its exact distribution
 
 END = b"\n"
 
@@ -54,21 +43,31 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """Documents (doc, train, text) as chunks: each token as the place of its word in the chunk's own word list, with its context."""
+    """Documents (doc, train, text) as chunks: each token as the place of its pair, with the word before it, in the chunk's own list of pairs."""
     id_type = docs.schema["doc"].dataType.simpleString()
 
     def chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, rows, held = _Words(), [], 0
+        known, rows, held = WordHashes(), [], 0
 
         def made() -> pd.DataFrame:
             ids, train, parts = zip(*rows, strict=True)
-            tokens, lengths = np.concatenate(parts), np.array([len(x) for x in parts])
-            context = np.roll(tokens, 1) % np.uint64(CLASSES)
-            context[np.cumsum(lengths) - lengths] = known[END] % CLASSES
-            found, place = np.unique(tokens, return_inverse=True)
-            cells = place * CLASSES + context.astype(np.int64)
-            counts = np.bincount(cells[np.repeat(np.array(train, bool), lengths)], minlength=len(found) * CLASSES).astype(np.int32)
-            return pd.DataFrame({"docs": [list(ids)], "train": [list(train)], "lengths": [lengths], "cells": [_pack(cells.astype(np.int32))], "words": [_pack(found)], "counts": [_pack(counts)]})
+            lengths = np.array([len(x) for x in parts])
+            found, place = np.unique(np.concatenate(parts), return_inverse=True)
+            before = np.roll(place, 1)  # a text's first word follows the end of another
+            before[np.cumsum(lengths) - lengths] = np.searchsorted(found, np.uint64(known[END]))
+            pairs, cells = np.unique(before * len(found) + place, return_inverse=True)
+            learned = np.repeat(np.array(train, bool), lengths)
+            return pd.DataFrame(
+                {
+                    "docs": [list(ids)],
+                    "train": [list(train)],
+                    "lengths": [lengths],
+                    "cells": [_pack(cells.astype(np.int32))],
+                    "words": [_pack(found)],
+                    "pairs": [_pack(np.diff(pairs, prepend=0))],
+                    "counts": [_pack(np.bincount(cells[learned], minlength=len(pairs)).astype(np.int32))],
+                }
+            )
 
         for batch in batches:
             for doc, train, text in zip(batch["doc"].astype(object).where(batch["doc"].notna(), None), batch["train"], batch["text"], strict=True):
@@ -80,42 +79,69 @@ def _chunks(docs: DataFrame) -> DataFrame:
         if rows:
             yield made()
 
-    return docs.mapInPandas(chunk, f"docs array<{id_type}>, train array<boolean>, lengths array<long>, cells binary, words binary, counts binary")
+    columns = "cells binary, words binary, pairs binary, counts binary"
+    return docs.mapInPandas(chunk, f"docs array<{id_type}>, train array<boolean>, lengths array<long>, {columns}")
+
+
+def _pairs(row: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's words, the places of both words of each pair, and how often the pair is learned from."""
+    found = _unpack(row.words, np.int64)
+    before, word = np.divmod(np.cumsum(_unpack(row.pairs, np.int64)), len(found))
+    return found, before, word, _unpack(row.counts, np.int32)
 
 
-def _seated(counts: np.ndarray, chance: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables that the customers of each dish take: the first opens one, later ones do so by the seating rule.
+@functools.cache
+def _seatings(discount: float) -> np.ndarray:
+    """Log weight of all ways to seat n customers of one dish at t tables, by n and t (generalised Stirling numbers)."""
+    ways = np.full((EXACT + 1, EXACT + 2), -np.inf)
+    ways[1, 1] = 0
+    for n in range(1, EXACT):
+        t = np.arange(1, n + 1)
+        ways[n + 1, 1 : n + 2] = np.logaddexp(ways[n, : n + 1], np.append(ways[n, 1 : n + 1] + np.log(n - discount * t), -np.inf))
+    return ways
 
-    ``chance`` is the weight of a new table against one seated customer. Beyond
-    the first eight, customers sit down in groups that grow with those seated.
+
+def _expected_tables(counts: np.ndarray, weight: np.ndarray, discount: float) -> np.ndarray:
+    """Saddle point of the number of tables that many customers of a dish take when a new one has the given weight."""
+    low, high = np.full(len(counts), -700.0), np.zeros(len(counts))
+    for _ in range(60):
+        y = (low + high) / 2
+        more = np.log(weight) + np.log(-np.expm1(y)) + (discount - 1) * y > np.log(counts)
+        low, high = np.where(more, y, low), np.where(more, high, y)
+    return -weight / discount * np.expm1(discount * high)
+
+
+def _seated(counts: np.ndarray, opening: Callable[[np.ndarray, np.ndarray], np.ndarray], discount: float, keys: np.ndarray) -> np.ndarray:
+    """Draw how many tables the customers of each dish take.
+
+    ``opening(rows, own)`` is the weight of a further table of these rows' dishes
+    beside ``own`` tables. The draw depends on ``keys`` alone, not on a row's place.
     """
-    tables, seated = (counts > 0).astype(float), 1
-    rest = np.flatnonzero(counts > 1)
-    while len(rest):
-        group = np.minimum(max(1, seated // 8), counts[rest] - seated)
-        new = chance[rest] / (chance[rest] + np.maximum(seated - discount * tables[rest], 1e-9))
-        tables[rest] += rng.binomial(group, np.clip(new, 0, 1))
-        seated += max(1, seated // 8)
-        rest = rest[counts[rest] > seated]
+    tables, ways = (counts > 0).astype(np.int64), _seatings(discount)
+    draw = (keys >> np.uint64(11)) / 2.0**53
+    for n in np.unique(counts[(counts > 1) & (counts <= EXACT)]):
+        rows = np.flatnonzero(counts == n)
+        weights = ways[n, 1 : n + 1] + np.cumsum(np.log(opening(rows[:, None], np.arange(n))), axis=1)
+        below = np.cumsum(np.exp(weights - weights.max(axis=1, keepdims=True)), axis=1)
+        tables[rows] += (below[:, :-1] <= draw[rows, None] * below[:, -1:]).sum(axis=1)
+    rows = np.flatnonzero(counts > EXACT)
+    if len(rows):
+        rest = counts[rows] - 1
+        chance = np.clip(_expected_tables(rest, opening(rows, np.ones(len(rows))), discount) / rest, 0, 1)
+        tables[rows] += [np.random.default_rng(k).binomial(n, p) for k, n, p in zip(keys[rows].tolist(), rest.tolist(), chance.tolist(), strict=True)]
     return tables
 
 
-def _sweep(counts: np.ndarray, totals: dict, base: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Seat all customers of some words anew: tables by word and class, tables in the shared restaurant, the words' shared probability."""
-    (d1, a1), (d0, a0) = LEAF, ROOT
-    arrivals = (counts > 0).sum(axis=1)
-    shared = (np.maximum(arrivals - d0, 0) + (a0 + d0 * totals["root_tables"]) * base) / (a0 + totals["tables"].sum())
-    weight = (a1 + d1 * totals["tables"]) * shared[:, None]
-    tables = _seated(counts.ravel(), weight.ravel(), d1, rng).reshape(counts.shape)
-    arrivals = tables.sum(axis=1).astype(np.int64)
-    root = _seated(arrivals, np.full(len(arrivals), (a0 + d0 * totals["root_tables"]) * base), d0, rng)
-    shared = (arrivals - d0 * root + (a0 + d0 * totals["root_tables"]) * base) / (a0 + totals["tables"].sum())
-    return tables, root, shared
+def _keys(seed: int, *hashes: pd.Series) -> np.ndarray:
+    """A scrambled key per row."""
+    key = np.zeros(len(hashes[0]), np.uint64)
+    for h in hashes:
+        key = mixed(key ^ h.to_numpy(np.int64).view(np.uint64), seed)
+    return key
 
 
-def _predictive(counts: np.ndarray, tables: np.ndarray, shared: np.ndarray, totals: dict) -> np.ndarray:
-    d1, a1 = LEAF
-    return (counts - d1 * tables + (a1 + d1 * totals["tables"]) * shared[:, None]) / (a1 + totals["customers"])
+def _total(table: DataFrame, *columns: str) -> list[int]:
+    return [x or 0 for x in table.agg(*[F.sum(c) for c in columns]).first()]
 
 
 def scored(documents: DataFrame, training: Column, doc_id: str = "doc_id", seed: int = 3) -> DataFrame:
@@ -129,93 +155,136 @@ def scored(documents: DataFrame, training: Column, doc_id: str = "doc_id", seed:
     Other columns are ignored.
     """
     spark = documents.sparkSession
+    (d1, a1), (d0, a0) = LEAF, ROOT
     docs = documents.select(F.col(doc_id).alias("doc"), F.coalesce(training, F.lit(False)).alias("train"), "text")
-    chunks = materialize(spark, _chunks(docs).withColumn("chunk", F.expr("uuid()")), "language-model-chunks")
-    columns = [f"c{i}" for i in range(CLASSES)]
+    chunks = materialize(spark, _chunks(docs).withColumn("chunk", F.monotonically_increasing_id()), "language-model-chunks")
 
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def listed_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                found, counts = _unpack(row.words, np.uint64), _unpack(row.counts, np.int32).reshape(-1, CLASSES)
-                yield pd.DataFrame(counts.astype(np.int64), columns=columns).assign(word=found.astype(np.int64))
-
-    listed_words = chunks.select("words", "counts").mapInPandas(listed, ", ".join(f"{c} long" for c in columns) + ", word long")
-    known = listed_words.groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]).where(" + ".join(columns) + " > 0")
-    known = materialize(spark, known, "language-model-words")
+                found, before, word, counts = _pairs(row)
+                yield pd.DataFrame({"before": found[before], "word": found[word], "chunk": row.chunk, "place": np.arange(len(word), dtype=np.int32), "own": counts})
 
-    sums = known.agg(F.count("*").alias("words"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns]).first()
-    customers = np.array([sums[c] for c in columns], float)
-    n_words, n_train = sums["words"], int(customers.sum())
+    def listed_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                found, before, word, counts = _pairs(row)
+                count = lambda at, by=None, n=len(found): np.bincount(at, by, n).astype(np.int64)
+                once = counts == 1
+                yield pd.DataFrame({"word": found, "n": count(word, counts), "tables": count(before[once]), "sent": count(word[once])})
+
+    # Pairs that a chunk cannot answer for itself: those seen in training, but not once and there.
+    packed = chunks.select("chunk", "words", "pairs", "counts")
+    same = "over (partition by before, word)"
+    asked = packed.mapInPandas(listed_pairs, "before long, word long, chunk long, place int, own int").select(
+        "*", F.expr(f"sum(own) {same}").alias("n"), F.expr(f"chunk = min(chunk) {same}").alias("first")
+    )
+    asked = materialize(spark, asked.where("n > 1 or n = 1 and own = 0"), "language-model-pairs")
+
+    # Tables by word: those in its own restaurant, and those of others that sent it to the shared one. Here, of pairs seen once.
+    again = asked.where("n > 1 and own = 1")
+    single = (
+        packed.mapInPandas(listed_words, "word long, n long, tables long, sent long")
+        .unionByName(again.selectExpr("before as word", "0L as n", "-1L as tables", "0L as sent"))
+        .unionByName(again.selectExpr("word", "0L as n", "0L as tables", "-1L as sent"))
+        .groupBy("word")
+        .agg(*[F.sum(c).alias(c) for c in ("n", "tables", "sent")])
+        .where("n > 0")
+    )
+    single = materialize(spark, single, "language-model-words")
+    n_words, (n_train,) = single.count(), _total(single, "n")
     base = 1 / (n_words + 1)
-    # To begin with, half as many tables as customers.
-    history = [{"customers": customers, "tables": customers / 2, "root_tables": n_words}]
 
-    def rng_of(words: np.ndarray, sweep: int) -> np.random.Generator:
-        return np.random.default_rng([seed, sweep, int(words[0]) & 0xFFFFFFFF, len(words)])
+    def words_of(pairs: DataFrame, shared: int, sweep: int) -> DataFrame:
+        """The words with their tables, and with the tables that each takes in the shared restaurant, where all have ``shared``."""
 
-    for sweep in range(BURN_IN + SAMPLES - 1):
-        totals = history[-1]
-
-        def seat(batches: Iterator[pd.DataFrame], totals: dict = totals, sweep: int = sweep) -> Iterator[pd.DataFrame]:
+        def seat(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                if len(batch):
-                    tables, root, _ = _sweep(batch[columns].to_numpy(), totals, base, rng_of(batch["word"].to_numpy(), sweep))
-                    yield pd.DataFrame([[*tables.sum(axis=0), root.sum()]], columns=[*columns, "root"])
+                weight = np.float64((a0 + d0 * shared) * base)
+                root = _seated(batch["sent"].to_numpy(), lambda rows, own: np.broadcast_to(weight, np.broadcast_shapes(np.shape(rows), np.shape(own))), d0, _keys(seed + sweep, batch["word"]))
+                yield batch.assign(root=root)
+
+        counted = (
+            single.unionByName(pairs.selectExpr("before as word", "0L as n", "tables", "0L as sent"))
+            .unionByName(pairs.selectExpr("word", "0L as n", "0L as tables", "tables as sent"))
+            .groupBy("word")
+            .agg(*[F.sum(c).alias(c) for c in ("n", "tables", "sent")])
+        )
+        return materialize(spark, counted.mapInPandas(seat, "word long, n long, tables long, sent long, root long"), "language-model-words")
 
-        now = known.mapInPandas(seat, ", ".join(f"{c} double" for c in columns) + ", root double").groupBy().sum().first()
-        now = np.array([x or 0.0 for x in now])
-        history.append({"customers": customers, "tables": now[:-1], "root_tables": now[-1]})
-    last = history[-SAMPLES:]
+    # To begin with, one table for each pair.
+    pairs = asked.where("first and n > 1").selectExpr("before", "word", "n", "1L as tables", "0L as kept")
+    words, history = words_of(pairs, n_words, 0), []
+    for sweep in range(1, BURN_IN + SAMPLES + 1):
+        sent, shared = _total(words, "sent", "root")
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                counts, p = batch[columns].to_numpy(), 0.0
-                for i, totals in enumerate(last):
-                    tables, _, shared = _sweep(counts, totals, base, rng_of(batch["word"].to_numpy(), BURN_IN + i))
-                    p = p + _predictive(counts, tables, shared, totals) / len(last)
-                yield pd.DataFrame({"word": batch["word"], "n": counts.sum(axis=1), "p": [x.tobytes() for x in np.log10(p).astype(np.float32)]})
-
-    # What an unknown word gets: the base alone, through both levels.
-    none = np.zeros((1, CLASSES), np.int64)
-    unknown = np.log10(sum(_predictive(none, none, _sweep(none, t, base, np.random.default_rng(0))[2], t)[0] for t in last) / len(last))
-
-    def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def seat(batches: Iterator[pd.DataFrame], sent: int = sent, shared: int = shared, sweep: int = sweep) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                own, there, elsewhere, root = (batch[c].to_numpy(float) for c in ("tables", "there", "elsewhere", "root"))
+
+                def opening(rows: np.ndarray, more: np.ndarray) -> np.ndarray:
+                    arrived = elsewhere[rows] - own[rows] + more
+                    chance = (arrived - d0 * np.minimum(root[rows], arrived) + (a0 + d0 * shared) * base) / (a0 + sent - own[rows] + more)
+                    return (a1 + d1 * (there[rows] - own[rows] + more)) * chance
+
+                tables = _seated(batch["n"].to_numpy(), opening, d1, _keys(seed + sweep, batch["before"], batch["word"]))
+                kept = batch["kept"] + (tables if sweep > BURN_IN else 0)
+                yield pd.DataFrame({"before": batch["before"], "word": batch["word"], "n": batch["n"], "tables": tables, "kept": kept})
+
+        drawn = pairs.join(words.selectExpr("word as before", "tables as there"), "before").join(words.selectExpr("word", "sent as elsewhere", "root"), "word")
+        pairs = materialize(spark, drawn.mapInPandas(seat, "before long, word long, n long, tables long, kept long"), "language-model-pairs")
+        words = words_of(pairs, shared, sweep)
+        if sweep > BURN_IN:
+            history.append(words)
+
+    def chance(arrived: Column | float, root: Column | float, sent: int, shared: int) -> Column | float:
+        return (arrived - d0 * root + (a0 + d0 * shared) * base) / (a0 + sent)
+
+    # Averages over the last sweeps: a word's tables, its probability in the shared restaurant, and a pair's customers less the discount.
+    totals = [_total(w, "sent", "root") for w in history]
+    unknown = float(np.mean([chance(0, 0, *t) for t in totals]))
+    each = [w.select("word", "n", "tables", chance(F.col("sent"), F.col("root"), *t).alias("p")) for w, t in zip(history, totals, strict=True)]
+    averaged = functools.reduce(DataFrame.unionByName, each).groupBy("word").agg(F.max("n").alias("n"), F.avg("tables").alias("tables"), F.avg("p").alias("p"))
+    seated = pairs.selectExpr("before", "word", f"n - {d1}D * kept / {SAMPLES} as seated")
+
+    def asked_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                found = _unpack(row.words, np.uint64).astype(np.int64)
+                found = _unpack(row.words, np.int64)
                 yield pd.DataFrame({"chunk": row.chunk, "place": np.arange(len(found), dtype=np.int32), "word": found})
 
-    answers = (
-        chunks.select("chunk", "words")
-        .mapInPandas(asked, "chunk string, place int, word long")
-        .join(known.mapInPandas(predict, "word long, n long, p binary"), "word")
-        .select("chunk", "place", "n", "p")
-    )
+    of_words = chunks.select("chunk", "words").mapInPandas(asked_words, "chunk long, place int, word long").join(averaged, "word")
+    of_pairs = asked.where("n > 1").join(seated, ["before", "word"]).select("chunk", "place", "seated")
+    of_pairs = of_pairs.unionByName(asked.where("n = 1").select("chunk", "place", F.lit(1 - d1).alias("seated")))
+    answers = of_words.select("chunk", "place", "n", "tables", "p").unionByName(of_pairs, allowMissingColumns=True)
     id_type = docs.schema["doc"].dataType.simpleString()
     result = f"doc {id_type}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
     def score(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        row = chunk.iloc[0]
-        cells, lengths = _unpack(row["cells"], np.int32), np.asarray(row["lengths"])
-        size = int(cells.max()) // CLASSES + 1
-        counts, p = np.zeros(size), np.tile(unknown, (size, 1))
+        row = next(chunk.itertuples(index=False))
+        cells, lengths = _unpack(row.cells, np.int32), np.asarray(row.lengths)
+        found, before, word, own = _pairs(row)
+        n, tables, p = np.zeros(len(found)), np.zeros(len(found)), np.full(len(found), unknown)
+        customers = np.where(own == 1, 1 - d1, 0.0)
         if len(answers):
-            counts[answers["place"]] = answers["n"]
-            p[answers["place"]] = np.frombuffer(b"".join(answers["p"]), np.float32).reshape(-1, CLASSES)
-        own, starts = counts[cells // CLASSES], np.cumsum(lengths) - lengths
+            for_pair = answers["seated"].notna()
+            customers[answers["place"][for_pair]] = answers["seated"][for_pair]
+            told = answers[~for_pair]
+            n[told["place"]], tables[told["place"]], p[told["place"]] = told["n"], told["tables"], told["p"]
+        # A word is followed as often as it occurs: the end is followed by a first word.
+        scores = np.log10((customers + (a1 + d1 * tables[before]) * p[word]) / (a1 + n[before]))
+        counts, starts = n[word][cells], np.cumsum(lengths) - lengths
         total = lambda x: np.add.reduceat(x, starts)
         return pd.DataFrame(
             {
-                "doc": pd.Series(list(row["docs"]), dtype=object),
-                "training": list(row["train"]),
+                "doc": pd.Series(list(row.docs), dtype=object),
+                "training": list(row.train),
                 "n_tokens": lengths,
-                "n_known": total((own > 0).astype(np.int64)),
+                "n_known": total((counts > 0).astype(np.int64)),
                 "train_tokens": n_train,
-                "base_score": total(np.log10((own + 1) / (n_train + n_words + 1))),
-                "score": total(p.ravel()[cells]),
+                "base_score": total(np.log10((counts + 1) / (n_train + n_words + 1))),
+                "score": total(scores[cells]),
             }
         )
 
-    texts = chunks.select("chunk", "docs", "train", "lengths", "cells")
-    return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(score, result).withColumnRenamed("doc", doc_id)
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(score, result).withColumnRenamed("doc", doc_id)
