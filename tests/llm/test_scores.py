@@ -5,8 +5,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 from tickwise.llm import adaptive_rules, pitman_yor, site_quality, toxicity
+from tickwise.llm.text import mixed
 
 from tests.llm.corpus import documents, no_documents, sentence, texts
 
@@ -65,6 +67,14 @@ def test_language_model_learns_word_order(spark):
     assert total[0] > total[1] / 4
 
 
+def test_number_of_tables_follows_its_distribution():
+    # Two customers: the second opens a table with weight 0.6 against 1 - 0.8. Many customers: 1 + 0.6 / 0.8 tables on average.
+    keys = mixed(np.arange(40000, dtype=np.uint64))
+    weight = lambda rows, own: np.full(np.broadcast_shapes(np.shape(rows), np.shape(own)), 0.6)
+    for n, mean in ((1, 1), (2, 1.75), (200, 1.76), (5000, 1.75)):
+        assert abs(pitman_yor._seated(np.full(len(keys), n), weight, 0.8, keys).mean() - mean) < 0.03
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(3)
     toxic = [i % 5 == 0 for i in range(600)]
