@@ -86,6 +86,18 @@ def test_toxicity_on_held_out_rows(spark):
     assert 0 <= got[600] == got[601] < 0.5
 
 
+def test_toxicity_tells_density_from_passing_use(spark):
+    rng = random.Random(7)
+    toxic = [i % 5 == 0 for i in range(600)]
+    # Made up for the test: all texts have the word, toxic ones have it often.
+    rows = [(i, sentence(rng, 60) + " krumpel" * (5 if t else 1)) for i, t in enumerate(toxic)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic[:300])], "doc_id long, toxic int")
+    got = {r["doc_id"]: r["score"] for r in toxicity.scored(docs, labels).collect()}
+    above = [got[i] > got[j] for i in range(300, 600) for j in range(300, 600) if toxic[i] and not toxic[j]]
+    assert sum(above) > 0.99 * len(above)
+
+
 def test_site_quality_on_held_out_rows(spark):
     rng = random.Random(5)
     good = [i % 4 != 0 for i in range(400)]

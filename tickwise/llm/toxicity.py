@@ -4,14 +4,17 @@ Nobody confirms that a text is harmless, so the classifier learns from positive
 and unlabelled examples: the risk on negatives is what remains of the risk on
 unlabelled texts after the positives' share, given by the class prior, is
 taken off. Where that estimate falls below zero, the model overfits, and the
-step goes the other way (non-negative risk). The model is linear on the
-presence of words and word beginnings.
+step goes the other way (non-negative risk). The model is linear on words and
+word beginnings: whether a text has them, has them repeatedly, and whether they
+make up a notable part of it. A beginning that clean texts use in passing can
+mark toxic ones by its density.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BITS = 20
+LEVELS = 3  # present, repeated, dense
+DENSE = 0.01  # the part of a text's words from which on a repeated one is dense
 _WORD = re.compile(r"[^\W_]+")
 STEMS = (3, 5)
 
@@ -40,13 +45,19 @@ class WordIds(dict):
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= self.most:
             self.clear()
-        ids = self[word] = tuple(i for i in _ids(word) if self.used is None or self.used[i])
+        ids = self[word] = tuple(i for i in set(_ids(word)) if self.used is None or self.used[i])
         return ids
 
     def of(self, text: str | None) -> np.ndarray:
-        """The distinct ids of a text, case folded; without those that the model has no weight for."""
-        found = set().union(*map(self.__getitem__, set(_WORD.findall((text or "").lower()))))
-        return np.fromiter(found, np.int64, len(found))
+        """The distinct ids of a text, case folded, once for each level they reach; without those that the model has no weight for."""
+        found = _WORD.findall((text or "").lower())
+        times: dict[int, int] = {}
+        for word, n in Counter(found).items():
+            for i in self[word]:
+                times[i] = times.get(i, 0) + n
+        ids, n = np.fromiter(times, np.int64, len(times)), np.fromiter(times.values(), np.int64, len(times))
+        repeated = n > 1
+        return np.concatenate([ids, ids[repeated] + (1 << BITS), ids[repeated & (n >= DENSE * len(found))] + (2 << BITS)])
 
 
 def _flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +72,7 @@ def fit(
     epochs: int = 40,
     batch: int = 1000,
     rate: float = 0.02,
-    decay: float = 5e-3,
+    decay: float = 3e-3,
     seed: int = 5,
 ) -> tuple[np.ndarray, float]:
     """Weights by word id and the intercept of a logistic model with the least non-negative risk.
@@ -70,12 +81,12 @@ def fit(
     no weight. Steps shrink to nothing towards the end. Without positives or unlabelled rows the model is the prior.
     """
     prior = min(max(prior, 1e-4), 0.5)
-    weights, start = np.zeros(1 << BITS, np.float32), float(np.log(prior / (1 - prior)))
+    weights, start = np.zeros(LEVELS << BITS, np.float32), float(np.log(prior / (1 - prior)))
     if not positive or not unlabelled:
         return weights, start
-    seen = np.bincount(_flat(positive)[0], minlength=1 << BITS)
+    seen = np.bincount(_flat(positive)[0], minlength=LEVELS << BITS)
     used = np.flatnonzero(seen >= max(min(5, len(positive)), 0.01 * len(positive)))
-    place = np.full(1 << BITS, -1, np.int64)
+    place = np.full(LEVELS << BITS, -1, np.int64)
     place[used] = np.arange(len(used))
     narrow = lambda rows: [x[x >= 0] for x in (place[r] for r in rows)]
     positive, unlabelled = narrow(positive), narrow(unlabelled)
@@ -146,7 +157,7 @@ def scored(
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         w, b = model.value
-        ids = WordIds(w != 0)
+        ids = WordIds((w.reshape(LEVELS, -1) != 0).any(axis=0))
         for batch in batches:
             logits = np.array([w[np.sort(ids.of(x))].sum(dtype=float) + b for x in batch["text"]])
             yield pd.DataFrame({doc_id: batch[doc_id], "score": 1 / (1 + np.exp(-np.clip(logits, -30, 30)))})
