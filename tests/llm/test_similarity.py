@@ -1,8 +1,10 @@
 """Near duplicates, repeated passages and benchmark leaks against brute force."""
 
+import random
+
 from tickwise.llm import decontamination, ngram_jaccard, repeated_passages
 
-from tests.llm.corpus import documents, no_documents, shingles, texts
+from tests.llm.corpus import documents, no_documents, sentence, shingles, texts
 
 
 def test_near_duplicate_groups_equal_those_of_all_pairs(spark):
@@ -31,6 +33,20 @@ def test_dealing_out_frequent_tokens_changes_no_group(spark):
     assert sorted(plain, key=str) == sorted(dealt, key=str)
 
 
+def test_links_of_rows_without_an_id_or_with_a_shared_one(spark):
+    rng = random.Random(8)
+    pairs = []
+    for i in range(8):  # eight unlike texts under one id, each with a near copy that has its own
+        found = sentence(rng, 60).split()
+        pairs += [(100, " ".join(found)), (i, " ".join([*found[:-2], "new", "end"]))]
+    found = sentence(rng, 100).split()
+    last = [*found[:-10], *sentence(rng, 10).split()]
+    chain = [(50, " ".join(found)), (None, " ".join(last)), (60, " ".join(sentence(rng, 10).split() + last[10:]))]
+    got = ngram_jaccard.near_duplicates(spark.createDataFrame(pairs + chain, "doc_id long, text string")).collect()
+    groups = sorted((str(r["doc_id"]), r["component_id"]) for r in got)
+    assert groups == sorted([("100", i) for i in range(8)] + [(str(i), i) for i in range(8)] + [("50", 50), ("None", 50), ("60", 50)])
+
+
 def removed(window: int) -> dict[int, tuple[int, int, str]]:
     seen, out = set(), {}
     for i, t in enumerate(texts()):

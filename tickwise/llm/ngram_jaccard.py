@@ -210,7 +210,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "tokens": [x.tobytes() for x in _sets(hashes, batch["text"])]})
+            rows = [(_set_id(x), x.tobytes()) for x in _sets(hashes, batch["text"]) if len(x)]
+            yield pd.DataFrame(rows, columns=["node", "tokens"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -219,8 +220,10 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
 
     def verified(pairs: DataFrame) -> DataFrame:
         needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        holders = members.join(needed, "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc"))
-        sets = holders.join(docs, "doc").select("node", "text").dropDuplicates(["node"]).mapInPandas(packed, "node long, tokens binary")
+        # Ids only narrow down which texts to read: several texts may share one, and others have none.
+        holders = members.join(needed, "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc")).select("doc").distinct()
+        held = docs.join(holders, "doc", "left_semi").union(docs.where("doc is null")).select("text")
+        sets = held.mapInPandas(packed, "node long, tokens binary").join(needed, "node", "left_semi").dropDuplicates(["node"])
         left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
         right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
         return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInPandas(compare, "a long, b long").checkpoint()
