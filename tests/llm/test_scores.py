@@ -37,6 +37,19 @@ def test_rules_follow_their_group(spark):
     assert [r["doc_id"] for r in got.where("not kept").collect()] == [600]
 
 
+def test_groups_with_other_habits_have_other_limits(spark):
+    rng = random.Random(9)
+    text = lambda least, most: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randint(least, most))) for _ in range(40))
+    rows = [(i, *((text(3, 6), "en", "short") if i % 2 else (text(7, 12), "en", "long"))) for i in range(600)]
+    rows += [(600, text(7, 12), "en", "short"), (601, text(7, 12), "en", "long")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    limits = adaptive_rules.group_limits(adaptive_rules.group_sketches(adaptive_rules.document_counts(docs)))
+    found = {r["source"]: r["limits"]["chars_per_word"] for r in limits.collect()}
+    assert 4.5 < found["short"] < 9 < found["long"] < 15
+    kept = {r["doc_id"]: r["kept"] for r in adaptive_rules.judged(docs).collect()}
+    assert not kept[600] and kept[601]
+
+
 def test_language_model(spark):
     learned = F.col("doc_id") % 3 != 0
     got = {r["doc_id"]: r for r in pitman_yor.scored(documents(spark), learned).collect()}

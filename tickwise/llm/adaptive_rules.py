@@ -2,7 +2,7 @@
 
 Every document gets a few counts. Their ratios are gathered in quantile
 sketches per language and source: logarithmic bins with counts, which merge by
-addition and give each quantile at most 10% above its value, in whatever order rows
+addition and give each quantile at most 2% above its value, in whatever order rows
 arrive. A ratio far above the usual spread of its group fails the document, so
 a source of tables or code isn't judged by the habits of prose.
 """
@@ -17,8 +17,8 @@ from tickwise.llm.text import SPACE, let, window_hashes, words
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-BIN_BASE = 1.1
-# What the limits lie above at least, so that a group without spread isn't judged by its noise.
+BIN_BASE = 1.02
+# The least limits of a group without spread, which would otherwise fail whatever differs at all.
 LEAST_LIMITS = {"symbols_per_word": 0.3, "dup_line_share": 0.3, "chars_per_word": 15.0}
 
 
@@ -101,35 +101,38 @@ def group_sketches(counts: DataFrame) -> DataFrame:
 
 
 def _quantiles(sketches: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows, lower and upper quartile of each merged sketch."""
+    """The rows, median and 90% quantile of each merged sketch."""
     merged = sketches.groupBy(*keys, "measure", "bin").agg(F.sum("n").alias("n"))
     each = Window.partitionBy(*keys, "measure")
     ranked = merged.withColumn("upto", F.sum("n").over(each.orderBy("bin"))).withColumn("rows", F.sum("n").over(each))
     value = F.when(F.col("bin") == -1000, F.lit(0.0)).otherwise(F.pow(F.lit(BIN_BASE), F.col("bin")))
     at = lambda q: F.min(F.when(F.col("upto") >= q * F.col("rows"), value))
-    return ranked.groupBy(*keys, "measure").agg(F.first("rows").alias("rows"), at(0.25).alias("low"), at(0.75).alias("high"))
+    return ranked.groupBy(*keys, "measure").agg(F.first("rows").alias("rows"), at(0.5).alias("middle"), at(0.9).alias("high"))
 
 
 def group_limits(sketches: DataFrame, min_rows: int = 200, spread: float = 3.0) -> DataFrame:
     """(lang, source, limits): the most that each ratio may be in each group.
 
-    A limit lies ``spread`` interquartile ranges above the upper quartile. A
-    group with fewer than ``min_rows`` documents uses the merged sketch of its
+    A limit lies above the 90% quantile by ``spread`` times that quantile's
+    distance from the median. Where the two are equal, the limit is the quantile
+    or the measure's least limit, whichever is higher. A group with fewer than ``min_rows`` documents uses the merged sketch of its
     language, and a language with fewer that of the corpus.
     """
     own = _quantiles(sketches, ["lang", "source"])
-    by_lang = _quantiles(sketches, ["lang"]).select(F.col("lang").alias("l"), F.col("measure").alias("m"), F.struct("rows", "low", "high").alias("wide"))
-    overall = _quantiles(sketches, []).select(F.col("measure").alias("o"), F.struct("rows", "low", "high").alias("all"))
+    by_lang = _quantiles(sketches, ["lang"]).select(F.col("lang").alias("l"), F.col("measure").alias("m"), F.struct("rows", "middle", "high").alias("wide"))
+    overall = _quantiles(sketches, []).select(F.col("measure").alias("o"), F.struct("rows", "middle", "high").alias("all"))
     least = F.create_map(*[F.lit(x) for kv in LEAST_LIMITS.items() for x in kv])
+    above = F.col("q.high") - F.col("q.middle")
+    limit = F.when(above > 0, F.col("q.high") + spread * above).otherwise(F.greatest(F.col("q.high"), least[F.col("measure")]))
     joined = own.join(by_lang, F.col("lang").eqNullSafe(F.col("l")) & (F.col("measure") == F.col("m"))).join(overall, F.col("measure") == F.col("o"))
     chosen = (
-        F.when(F.col("rows") >= min_rows, F.struct("rows", "low", "high"))
+        F.when(F.col("rows") >= min_rows, F.struct("rows", "middle", "high"))
         .when(F.col("wide.rows") >= min_rows, F.col("wide"))
         .otherwise(F.col("all"))
     )
     return (
         joined.withColumn("q", chosen)
-        .withColumn("limit", F.greatest(F.col("q.high") + spread * (F.col("q.high") - F.col("q.low")), least[F.col("measure")]))
+        .withColumn("limit", limit)
         .groupBy("lang", "source")
         .agg(F.map_from_entries(F.collect_list(F.struct("measure", "limit"))).alias("limits"))
     )
