@@ -44,6 +44,16 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert sorted(mix.select("doc_id", "copies").collect()) == sorted(again.select("doc_id", "copies").collect())
 
 
+def test_a_source_without_extra_copies_spreads_over_the_rank_buckets(spark):
+    # One source reaches its limit of three copies, one has no words; neither takes an extra copy.
+    rows = [(i, "word", "a") for i in range(300)] + [(300 + i, "word " * 10, "b") for i in range(300)] + [(600 + i, "", "c") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "0.5D as liking")
+    seen = source_mixing.with_ranks(docs).groupBy("source").agg(F.countDistinct("bucket").alias("n")).collect()
+    assert len(seen) == 3 and all(r["n"] > 200 for r in seen)
+    most = {r["source"]: r["n"] for r in source_mixing.mixed(docs.drop("liking")).groupBy("source").agg(F.max("copies").alias("n")).collect()}
+    assert most["a"] == 3 and most["c"] == 0
+
+
 def test_mix_of_odd_rows(spark):
     got = source_mixing.mixed_documents(documents(spark))
     assert got.columns == documents(spark).columns and got.where("text is null or trim(text) = ''").count() == 0

@@ -48,6 +48,17 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mos
     return ranked.select("source", "source_size", target.cast("double").alias("target"))
 
 
+def with_ranks(sized: DataFrame, seed: int = 17, doc_id: str = "doc_id") -> DataFrame:
+    """The rows with their ``rank`` within their source, and its ``bucket``.
+
+    The odds that a source's share gives to all its documents alike don't change
+    their order, so they are left out: any source spreads over all buckets.
+    """
+    draw = (F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
+    rank = draw / (1 - draw) * (1 - F.col("liking")) / F.col("liking")
+    return sized.withColumn("rank", rank).withColumn("bucket", F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_BUCKETS).cast("int"))
+
+
 def mixed(
     documents: DataFrame,
     weights: tuple[float, ...] = (5, 2, 1),
@@ -77,14 +88,7 @@ def mixed(
         .checkpoint()
     )
 
-    chance = F.least(F.greatest(F.col("ratio") - F.col("whole"), F.lit(1e-9)), F.lit(1 - 1e-9))
-    odds = chance / (1 - chance) * F.col("liking") / (1 - F.col("liking"))
-    draw = (F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    ranked = (
-        sized.join(targets, F.col("source").eqNullSafe(F.col("s")))
-        .withColumn("rank", draw / (1 - draw) / odds)
-        .withColumn("bucket", F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_BUCKETS).cast("int"))
-    )
+    ranked = with_ranks(sized.join(targets, F.col("source").eqNullSafe(F.col("s"))), seed, doc_id)
     # Words by rank up to each document: first over the buckets of a source, then within each bucket.
     per_bucket = ranked.groupBy("s", "bucket").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("s").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
