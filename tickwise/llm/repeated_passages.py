@@ -1,12 +1,11 @@
-"""Remove passages that stand earlier in the corpus, by parsing documents against all earlier text.
+"""Remove passages that stand earlier in the corpus.
 
-The parse is a relative Lempel-Ziv one: a document is cut into factors, each a
-copy of consecutive words from one place of the reference, which is everything
-that comes before. Factors shorter than a window (20 words) are left alone.
-Where one factor ends and the next begins, the windows across the boundary are
-looked up on their own, since they may stand together somewhere else.
+Every window of 20 words is looked up by its hash, and the words of those that
+stand earlier go. Shorter repeats are left alone. ``factors`` tells where
+the repeated passages come from: it joins neighbouring windows whose first
+places follow each other as well.
 
-The reference is indexed by anchors: of each window's five-word groups, the one
+Windows are narrowed down by anchors: of each window's five-word groups, the one
 with the smallest hash. Equal windows have equal anchors, so only windows whose
 anchor occurs twice in the corpus are looked up at all. Each lookup answers with
 the one place where a window stands first, so however many documents share a
@@ -133,7 +132,8 @@ def _first_places(windows: DataFrame) -> DataFrame:
 def factors(documents: DataFrame, window: int = 20, doc_id: str = "doc_id") -> DataFrame:
     """The long factors of each document: id, ``start``, ``n_words``, and ``ref``, ``ref_start``, where the same words stand first.
 
-    Starts count words from 0. Neighbouring factors overlap where the words
+    A factor ends where the first place of the next window lies elsewhere, so a
+    longer copy from a later place can be cut into several factors. Starts count words from 0. Neighbouring factors overlap where the words
     across their boundary stand together elsewhere.
     """
     windows = _windows(_with_unique_places(documents, window, doc_id), window, True).distinct()
