@@ -10,7 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import adaptive_rules, decontamination, ngram_jaccard, pitman_yor, repeated_passages, site_quality, source_mixing, token_files, toxicity
+from tickwise.llm import (
+    adaptive_rules,
+    decontamination,
+    fill_in_middle,
+    ngram_jaccard,
+    piecewise_hash,
+    pitman_yor,
+    repeated_passages,
+    site_quality,
+    source_mixing,
+    token_files,
+    toxicity,
+    whitening,
+)
 from tickwise.sources.sinks import run_dir
 
 
@@ -83,3 +96,44 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document stand earlier in the corpus, and a checksum of the words that are left."""
     kept = repeated_passages.without_repeats(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document and of its edited text, and how like they are to each other and to the next document's."""
+    made = piecewise_hash.edited_by_next(_table(spark, tables_dir, "documents"))
+    near = lambda other: piecewise_hash.likeness(F.col("fingerprint"), F.col(other))
+    return made.select(
+        F.col("doc").alias("doc_id"),
+        "n_chars",
+        "edited_sha256",
+        "fingerprint",
+        "edited_fingerprint",
+        near("edited_fingerprint").alias("near_edited"),
+        near("next_fingerprint").alias("near_next"),
+    )
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is cut and reordered for fill-in-middle training, with checksums of the new text and of the old one rebuilt."""
+    made = fill_in_middle.arranged(fill_in_middle.framed(_table(spark, tables_dir, "documents")))
+    return fill_in_middle.with_digests(made).withColumnRenamed("doc", "doc_id")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding along the 16 main directions of the table, one row for each."""
+    vectors = whitening.grid_vectors(_table(spark, tables_dir, "embeddings"))
+    model = whitening.fit(vectors)
+    columns = "vec_id {}, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], columns.format(vectors.schema["vec_id"].dataType.simpleString()))
+    shares = F.array(*[F.lit(float(e / model.trace)) for e in model.values])
+    rows = whitening.whitened(vectors, model).select("row", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        F.col("row").alias("vec_id"),
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(shares, "at").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
