@@ -93,6 +93,7 @@ def add_rolling_features(
     days: int = FRAME_DAYS,
     unique_key: bool = False,
     bucket_days: int = BUCKET_DAYS,
+    reached_by: str | None = None,
 ) -> DataFrame:
     """Add ``vol_moving_avg`` and ``adj_close_rolling_med`` to every row.
 
@@ -100,13 +101,18 @@ def add_rolling_features(
     ``adj_close_rolling_med`` the exact median of its non-null adjusted closes
     (mean of the two middle values for an even count); each is null when the
     frame has no value. With ``unique_key=True`` the caller promises one row
-    per (key, date), and the window runs on the rows directly.
+    per (key, date), and the window runs on the rows directly. There,
+    ``reached_by`` names a column; ``reached`` then tells whether the frame has a
+    value in it.
     """
     if unique_key:
         staged = df.withColumn("_vs", F.col(volume).cast("double")).withColumn(
             "_vn", F.col(volume).isNotNull().cast("long")
         )
-        out = _rolling_over(staged, key, date, _feature_aggs("_vs", "_vn", price, None), days, bucket_days)
+        aggs = _feature_aggs("_vs", "_vn", price, None)
+        if reached_by:
+            aggs["reached"] = lambda w: F.count(reached_by).over(w) > 0
+        out = _rolling_over(staged, key, date, aggs, days, bucket_days)
         return out.drop("_vs", "_vn")
 
     cells = df.groupBy(key, date, price).agg(

@@ -1,34 +1,23 @@
 """Streaming jobs over price deliveries.
 
 ``ingest_stream`` appends every delivered line, typed and named, to the price
-table. ``feature_update_stream`` keeps the merged price table and its rolling
-features current: each symbol's merged days live in Structured Streaming
-state, and a delivery recomputes only the days whose 30-day frame it touches
-(the corrected day and the 29 days after it).
+table. ``feature_update_stream`` merges each micro-batch into the stored price and
+feature tables, where a delivery computes only the days anew that it can reach.
 
-Both are exactly-once: progress is checkpointed, the file sink commits
-through its own log, and the keyed sink writes each micro-batch to a folder
-named after the batch id, so a replayed batch overwrites itself.
+Both are exactly-once: progress is checkpointed, the file sink commits through its
+own log, and merging a micro-batch again, after a stop between the switch to the
+new tables and the end of the batch, changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickwise.operators import prices as P
-from tickwise.operators.rolling import FRAME_DAYS
-from tickwise.schemas import PRICE_FIELDS, RAW_PRICE_SCHEMA
-from tickwise.sources.sinks import write_parquet
-
-VALUE_COLUMNS = [*PRICE_FIELDS, "Volume"]
+from tickwise.plans.price_tables import FEATURE_COLUMNS, PriceTables
+from tickwise.schemas import RAW_PRICE_SCHEMA
 
 
 def read_price_stream(spark: SparkSession, source: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
@@ -63,146 +52,11 @@ def ingest_stream(
     return writer.start(output)
 
 
-# --- per-symbol state of the feature stream ----------------------------------
-
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("day", T.ArrayType(T.IntegerType())),
-        T.StructField("mtime", T.ArrayType(T.LongType())),
-        *[T.StructField(c, T.ArrayType(T.DoubleType())) for c in PRICE_FIELDS],
-        T.StructField("Volume", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-UPDATE_SCHEMA = T.StructType(
-    [
-        T.StructField("Symbol", T.StringType()),
-        T.StructField("day", T.IntegerType()),
-        T.StructField("Volume", T.LongType()),
-        T.StructField("Adj_Close", T.DoubleType()),
-        T.StructField("vol_moving_avg", T.DoubleType()),
-        T.StructField("adj_close_rolling_med", T.DoubleType()),
-    ]
-)
-
-_STATE_COLS = ["day", "mtime", *VALUE_COLUMNS]
-
-
-def _typed_frame(columns: dict) -> pd.DataFrame:
-    """State columns with fixed dtypes: integer day and time, float values (NaN for null)."""
-    out = pd.DataFrame({c: pd.Series(columns[c], dtype="float64") for c in VALUE_COLUMNS})
-    out.insert(0, "mtime", pd.Series(columns["mtime"], dtype="int64"))
-    out.insert(0, "day", pd.Series(columns["day"], dtype="int64"))
-    return out
-
-
-def _state_frame(state: GroupState) -> pd.DataFrame:
-    if not state.exists:
-        return _typed_frame({c: [] for c in _STATE_COLS})
-    values = state.get
-    return _typed_frame({c: list(values[i]) for i, c in enumerate(_STATE_COLS)})
-
-
-def _latest_per_day(rows: pd.DataFrame) -> pd.DataFrame:
-    """Latest delivery per day; ties broken by the greatest value tuple (nulls lowest)."""
-    keys = ["mtime", *VALUE_COLUMNS]
-    ordered = rows.sort_values(["day", *keys], na_position="first", kind="mergesort")
-    return ordered.drop_duplicates("day", keep="last").reset_index(drop=True)
-
-
-def _frame_features(merged: pd.DataFrame, days: np.ndarray, frame: int) -> pd.DataFrame:
-    """Mean volume and median adjusted close over [d - frame + 1, d] for each day d."""
-    all_days = merged["day"].to_numpy()
-    vol = merged["Volume"].to_numpy(dtype="float64")
-    adj = merged["Adj_Close"].to_numpy(dtype="float64")
-    lo = np.searchsorted(all_days, days - (frame - 1), side="left")
-    hi = np.searchsorted(all_days, days, side="right")
-    avg, med = [], []
-    for a, b in zip(lo, hi, strict=True):
-        v = vol[a:b]
-        v = v[~np.isnan(v)]
-        p = adj[a:b]
-        p = p[~np.isnan(p)]
-        avg.append(float(v.mean()) if v.size else np.nan)
-        med.append(float(np.median(p)) if p.size else np.nan)
-    return pd.DataFrame({"vol_moving_avg": avg, "adj_close_rolling_med": med})
-
-
-def _update_symbol(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    symbol = key[0]
-    old = _state_frame(state)
-    incoming = pd.concat(list(batches), ignore_index=True)
-    incoming = _typed_frame({c: incoming[c].tolist() for c in _STATE_COLS})
-    merged = _latest_per_day(pd.concat([old, incoming], ignore_index=True)).sort_values("day")
-    merged = merged.reset_index(drop=True)
-    # Days whose merged values changed: new days or days with different values.
-    before = old.set_index("day")[VALUE_COLUMNS] if len(old) else None
-    after = merged.set_index("day")[VALUE_COLUMNS]
-    if before is None:
-        changed = after.index.to_numpy()
-    else:
-        joined = after.join(before, rsuffix="_old", how="left")
-        differs = np.zeros(len(joined), dtype=bool)
-        for c in VALUE_COLUMNS:
-            a, b = joined[c], joined[f"{c}_old"]
-            differs |= ~((a == b) | (a.isna() & b.isna()))
-        differs |= ~joined.index.isin(before.index)
-        changed = joined.index.to_numpy()[differs]
-    state.update(
-        (
-            [int(x) for x in merged["day"]],
-            [int(x) for x in merged["mtime"]],
-            *[[None if np.isnan(x) else float(x) for x in merged[c]] for c in VALUE_COLUMNS],
-        )
-    )
-    if len(changed) == 0:
-        return
-    days = merged["day"].to_numpy()
-    # A change on day d moves the frames of days d .. d + FRAME_DAYS - 1.
-    starts = np.sort(changed)
-    pos = np.searchsorted(starts, days, side="right") - 1
-    touched = (pos >= 0) & (days - starts[np.clip(pos, 0, None)] <= FRAME_DAYS - 1)
-    target = merged[touched].reset_index(drop=True)
-    feats = _frame_features(merged, target["day"].to_numpy(), FRAME_DAYS)
-    out = pd.DataFrame(
-        {
-            "Symbol": symbol,
-            "day": target["day"].astype("int32"),
-            "Volume": target["Volume"].astype("Int64"),
-            "Adj_Close": target["Adj_Close"],
-            "vol_moving_avg": feats["vol_moving_avg"],
-            "adj_close_rolling_med": feats["adj_close_rolling_med"],
-        }
-    )
-    yield out
-
-
-def feature_updates(raw: DataFrame) -> DataFrame:
-    """Streaming feature updates: rows (Symbol, day, Volume, Adj_Close, features) whose values changed."""
-    typed = P.type_price_lines(raw, keep=("file_mtime",)).where(F.col("Date").isNotNull())
-    keyed = typed.select(
-        "Symbol",
-        F.unix_date("Date").alias("day"),
-        F.unix_micros("file_mtime").alias("mtime"),
-        *[F.col(c) for c in PRICE_FIELDS],
-        F.col("Volume").cast("double").alias("Volume"),
-    )
-    return keyed.groupBy("Symbol").applyInPandasWithState(
-        _update_symbol, UPDATE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-def _batch_writer(output: str, model=None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("Date", F.date_from_unix_date("day")).drop("day")
-        # One folder per micro-batch: a replayed batch overwrites its own folder.
-        write_parquet(rows, f"{output}/features/batch={batch_id}")
-        if model is not None:
-            # A null prediction (a feature became null) removes the day's prediction.
-            preds = rows.select("Symbol", "Date", model.predict(F.col("vol_moving_avg"), F.col("adj_close_rolling_med")).alias("prediction"))
-            write_parquet(preds, f"{output}/predictions/batch={batch_id}")
+def _with_prediction(model):
+    def add(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("prediction", model.predict(F.col("vol_moving_avg"), F.col("adj_close_rolling_med")))
 
-    return write
+    return add
 
 
 def feature_update_stream(
@@ -215,43 +69,29 @@ def feature_update_stream(
     available_now: bool = True,
     model=None,
 ) -> StreamingQuery:
-    """Keep the rolling features of the merged price table current at ``output``.
+    """Keep the price and feature tables at ``output`` current with every delivery.
 
-    ``output/features`` holds one folder of changed rows per micro-batch;
-    :func:`current_features` reads the current table from it. With a linear
-    registry ``model``, ``output/predictions`` is kept current the same way
-    (:func:`current_predictions`); the model is loaded once, before the start.
+    With a linear registry ``model``, which is loaded once before the start, each
+    feature row also holds its prediction. :func:`current_features` and
+    :func:`current_predictions` read the result at any time.
     """
-    updates = feature_updates(read_price_stream(spark, source, glob, files_per_batch))
-    writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(output, model))
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        extra = {"extra": _with_prediction(model), "extra_schema": "prediction double"} if model else {}
+        PriceTables(batch.sparkSession, output, **extra).merge(P.type_price_lines(batch))
+
+    raw = read_price_stream(spark, source, glob, files_per_batch)
+    writer = raw.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_features(spark: SparkSession, output: str) -> DataFrame:
-    """The current feature table: each (Symbol, Date) from the latest micro-batch that changed it."""
-    changes = spark.read.parquet(f"{output}/features")
-    latest = changes.groupBy("Symbol", "Date").agg(
-        F.max(F.struct("batch", "Volume", "Adj_Close", "vol_moving_avg", "adj_close_rolling_med")).alias("_l")
-    )
-    return latest.select(
-        "Symbol",
-        "Date",
-        "_l.Volume",
-        "_l.Adj_Close",
-        F.nanvl("_l.vol_moving_avg", F.lit(None)).alias("vol_moving_avg"),
-        F.nanvl("_l.adj_close_rolling_med", F.lit(None)).alias("adj_close_rolling_med"),
-    )
+    """The current feature table of a stream: one row per symbol and day."""
+    return PriceTables(spark, output).features().select(*FEATURE_COLUMNS)
 
 
 def current_predictions(spark: SparkSession, output: str) -> DataFrame:
-    """The current predictions: each (Symbol, Date) from its latest micro-batch, if not null."""
-    changes = spark.read.parquet(f"{output}/predictions")
-    latest = changes.groupBy("Symbol", "Date").agg(F.max(F.struct("batch", "prediction")).alias("_l"))
-    return latest.select("Symbol", "Date", F.nanvl("_l.prediction", F.lit(None)).alias("prediction")).where(
-        F.col("prediction").isNotNull()
-    )
+    """The current predictions of a stream that has a model: one row per symbol and day with both features."""
+    stored = PriceTables(spark, output, extra_schema="prediction double").features()
+    return stored.select("Symbol", "Date", "prediction").where(F.col("prediction").isNotNull())
