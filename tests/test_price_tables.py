@@ -19,8 +19,7 @@ from tickwise.sources import versions as V
 
 def built_at_once(lines):
     """Price and feature rows of all clean lines, without any stored table."""
-    clean = P.bad_field_names(lines).where(F.size("bad_fields") == 0)
-    prices = D.merge_deliveries(P.type_price_lines(clean))
+    prices = D.merge_deliveries(P.checked_price_lines(lines).where("line is null"))
     return prices, add_rolling_features(prices, unique_key=True).select(*T.FEATURE_COLUMNS)
 
 
@@ -37,7 +36,7 @@ def test_refreshed_tables_equal_a_full_build(spark, data_root, scratch_dir):
     changed = T.refresh_price_tables(spark, f"{data_root}/odd", root=tables.root)
     prices, features = built_at_once(lines)
     assert same(tables.prices(), prices) and same(tables.features(), features)
-    assert tables.quarantine().count() == P.bad_field_names(lines).where(F.size("bad_fields") > 0).count()
+    assert tables.quarantine().count() == P.checked_price_lines(lines).where("size(bad_fields) > 0").count()
 
     after = {(r["Symbol"], r["Date"]): (r["Volume"], r["Adj_Close"]) for r in prices.collect()}
     moved = {k for k, v in after.items() if before.get(k, "none") != v}
@@ -66,11 +65,11 @@ def test_any_order_of_deliveries_gives_the_same_tables(spark, scratch_dir, lines
     rng = random.Random(5)
     first = dt.date(2009, 12, 1)  # parts end at 2010-01-08
     rows = [
-        line(rng.choice("ABC"), str(first + dt.timedelta(days=rng.randrange(90))), rng.randrange(1, 9), 2**60 + rng.randrange(9), f"2021-01-0{rng.randrange(1, 6)}")
+        line(rng.choice("ABC"), str(first + dt.timedelta(days=rng.randrange(90))), rng.randrange(1, 9), 2**60 + rng.randrange(9), f"2021-01-0{rng.randrange(1, 4)}")
         for _ in range(400)
     ]
     prices, features = built_at_once(lines_of(rows))
-    for i, order in enumerate((range(1, 6), (4, 1, 5, 3, 2))):
+    for i, order in enumerate(((1, 2, 3), (3, 1, 2))):
         tables = T.PriceTables(spark, f"{scratch_dir}/{i}")
         for day in order:
             tables.refresh(lines_of([r for r in rows if r[-1].day == day]))

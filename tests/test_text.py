@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
+import random
 
 from pyspark.sql import functions as F
 
@@ -22,6 +24,15 @@ def test_volume_text(spark):
     assert _one_col(spark, values, X.parse_volume) == want
 
 
+def test_volumes_with_exponents_are_cut_not_rounded(spark):
+    rng = random.Random(2)
+    values = ["1.239999999999999999999999e2", "0.99999999999999999999e0", "1239999999999999999999999e-22", "-1.9e0", "0e99999999999", "1e-99999999999", "1e99999999999"]
+    values += [f"{rng.choice(['', '-', '+'])}{rng.randrange(10**rng.randrange(1, 9))}.{rng.randrange(10**9)}{rng.choice('eE')}{rng.randrange(-12, 14)}" for _ in range(300)]
+    whole = lambda v: 0 if v[:2] == "0e" or v[1:3] == "e-" else int(decimal.Decimal(v))
+    want = [None if v == "1e99999999999" else x if abs(x := whole(v)) < 2**63 else None for v in values]
+    assert _one_col(spark, values, X.parse_volume) == want and want[:3] == [123, 0, 123]
+
+
 def test_price_text(spark):
     values = ["43.499420166015625", "12", "-1.5", "+2.", ".5", "1e3", "NaN", "inf", "null", "n/a", "0..1",
               " 7.25\t", "1e400", None, ""]
@@ -47,9 +58,9 @@ def test_narrow_types(spark):
 
 def test_paths(spark):
     paths = ["stocks/AB CD.csv", "etfs/XYZ$A.csv", "etfs/BRK.B.csv", "stocks/C+D.csv", "stocks/X#.csv",
-             "stocks/A.csv.csv", "stocks/readme.txt"]
-    assert _one_col(spark, paths, X.symbol_from_path) == ["AB CD", "XYZ$A", "BRK.B", "C+D", "X#", "A.csv", ""]
-    assert _one_col(spark, paths, X.folder_from_path) == ["stocks", "etfs", "etfs", "stocks", "stocks", "stocks", "stocks"]
+             "stocks/A.csv.csv", "stocks/readme.txt", "stocks/A.csv\n"]
+    assert _one_col(spark, paths, X.symbol_from_path) == ["AB CD", "XYZ$A", "BRK.B", "C+D", "X#", "A.csv", "", ""]
+    assert _one_col(spark, paths, X.folder_from_path) == ["stocks", "etfs", "etfs", "stocks", "stocks", "stocks", "stocks", "stocks"]
 
 
 def test_query_parameters(spark):

@@ -28,11 +28,6 @@ PLAIN_INTEGER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # White space characters trimmed from the fields of price files: those of ASCII and of Unicode.
 WHITE_SPACE = " \t\n\r\f\u000b\u0085\u00a0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
-# Exact decimal used to read volumes before truncation: 20 integer digits hold
-# every 64-bit integer, 18 fraction digits keep the truncation exact.
-_VOLUME_DECIMAL = "decimal(38,18)"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -61,9 +56,13 @@ def whole_shares_or_null(trimmed: Column | str) -> Column:
     """Already trimmed text to a 64-bit whole number, truncated toward zero, or null."""
     t = _col(trimmed)
     whole = F.regexp_extract(t, r"^[+-]?[0-9]*", 0)
-    size = F.abs(t.try_cast("double"))
-    # A number with an exponent is read exactly only where it can be a volume, so extreme exponents cost nothing.
-    shifted = F.when(size < 1, F.lit(0).cast("bigint")).when(size < 1e19, t.try_cast(_VOLUME_DECIMAL).try_cast("bigint"))
+    # With an exponent, the point is moved within the digits; what then stands before it is the whole part.
+    before, after = F.regexp_extract(t, "^[+-]?([0-9]*)", 1), F.regexp_extract(t, r"\.([0-9]*)", 1)
+    digits = F.ltrim(F.concat(before, after), F.lit("0"))
+    moved = F.regexp_extract(t, "[eE](.*)", 1).try_cast("double") + F.length(before) - (F.length(before) + F.length(after) - F.length(digits))
+    kept = F.rpad(digits, F.least(moved, F.lit(20)).cast("int"), F.lit("0"))
+    sign = F.when(t.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    shifted = F.when((moved <= 0) | (digits == ""), F.lit(0).cast("bigint")).otherwise(F.concat(sign, kept).try_cast("decimal(38,0)").try_cast("bigint"))
     plain = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("decimal(38,0)").try_cast("bigint"))
     return F.when(t.rlike(DECIMAL_PATTERN), F.when(t.rlike("[eE]"), shifted).otherwise(plain))
 
@@ -104,7 +103,7 @@ def parse_int32_volume(c: Column | str) -> Column:
 
 def symbol_from_path(c: Column | str) -> Column:
     """File name after the last '/' without its final '.csv'; '' if not a .csv path."""
-    return F.regexp_extract(_col(c), r"([^/]*)\.csv$", 1)
+    return F.regexp_extract(_col(c), r"([^/]*)\.csv\z", 1)
 
 
 def folder_from_path(c: Column | str) -> Column:

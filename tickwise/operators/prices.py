@@ -104,25 +104,14 @@ def with_folder(raw: DataFrame) -> DataFrame:
     return raw.withColumn("folder", folder_from_path("source_path"))
 
 
-def bad_field_names(raw: DataFrame) -> DataFrame:
-    """Add ``bad_fields``: the raw fields that are null or unreadable, in field order.
+def checked_price_lines(raw: DataFrame) -> DataFrame:
+    """Typed price lines with ``bad_fields``, the names of the fields that are null or unreadable, in field order.
 
-    A field is bad exactly when :func:`type_price_lines` reads it as null.
+    ``line`` holds the raw line where there is such a field, else null.
     """
-    fields = ["date", *_RAW_PRICE.values(), "volume"]
-    trimmed = raw.select(
-        "*",
-        parse_iso_date("date").alias("_p_date"),
-        *[strip_space(f).alias(f"_t_{f}") for f in fields[1:]],
-    )
-    parsed = trimmed.select(
-        *raw.columns,
-        "_p_date",
-        *[decimal_or_null(f"_t_{f}").alias(f"_d_{f}") for f in fields[1:-1]],
-        whole_shares_or_null("_t_volume").alias("_p_volume"),
-    )
-    ok = {"date": F.col("_p_date"), "volume": F.col("_p_volume")}
-    ok.update({f: finite(f"_d_{f}") for f in fields[1:-1]})
-    flags = [F.when(ok[f].isNull(), F.lit(f)) for f in fields]
-    return parsed.select(*raw.columns, F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("bad_fields"))
-
+    fields = {"Date": "date", **_RAW_PRICE, "Volume": "volume"}
+    line = F.struct("source_path", *fields.values(), "file_mtime")
+    typed = type_price_lines(raw.withColumn("line", line), keep=("source_path", "file_mtime", "line"))
+    flags = F.array(*[F.when(F.col(name).isNull(), F.lit(field)) for name, field in fields.items()])
+    checked = typed.withColumn("bad_fields", F.array_compact(flags))
+    return checked.withColumn("line", F.when(F.size("bad_fields") > 0, F.col("line")))

@@ -61,10 +61,13 @@ def monthly_drift(rows: DataFrame, trained_from, trained_through) -> DataFrame:
     )
 
 
+def training_days(spark: SparkSession, tables_dir: str, model_id: int) -> tuple:
+    """The first and the last day of a registry model's training data; both None if they aren't known."""
+    days = read_table(spark, tables_dir, "training_runs").where(F.col("model_id") == model_id)
+    return tuple(days.agg(F.min("trained_from"), F.max("trained_through")).first())
+
+
 def feature_drift_by_month(spark: SparkSession, tables_dir: str, model_id: int | None = None) -> DataFrame:
     """Each month's features and volumes against the serving model's training days, to see when retraining is due."""
     model = registry_model(spark, tables_dir, model_id)
-    days = read_table(spark, tables_dir, "training_runs").where(F.col("model_id") == model.model_id)
-    # One row per saved model.
-    start, end = days.agg(F.min("trained_from"), F.max("trained_through")).first()
-    return monthly_drift(training_rows(spark, tables_dir), start, end)
+    return monthly_drift(training_rows(spark, tables_dir), *training_days(spark, tables_dir, model.model_id))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tickwise.functions.text import folder_from_path, parse_volume, symbol_from_path
 from tickwise.operators import prices as P
 from tickwise.schemas import PRICE_COLUMNS
-from tickwise.sources.sinks import dated_name, run_dir, write_parquet
+from tickwise.sources.sinks import dated_name, run_dir, source_dir, write_parquet
 from tickwise.sources.tables import read_table
+from tickwise.sources.versions import replace
 
 RAW_COLUMNS = ["source_path", "date", "open", "high", "low", "close", "adj_close", "volume"]
 
@@ -65,10 +66,10 @@ def run_ingest(
 def ingest_price_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All price lines of both folders as one typed table with security names.
 
-    The table is written as a dated Parquet snapshot and returned as read back.
+    The table is stored as the snapshot of the day and returned as read back. A
+    rerun on the same day takes its place.
     """
-    path = run_ingest(build_price_table(spark, tables_dir), run_dir(spark, "ingest"))
-    return spark.read.parquet(path)
+    return replace(build_price_table(spark, tables_dir), source_dir(spark, "prices", tables_dir), dated_name("prices"))
 
 
 def ingest_reference_types(spark: SparkSession, tables_dir: str) -> DataFrame:

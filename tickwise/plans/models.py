@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -37,7 +38,8 @@ LINEAR_ELASTIC_NET = 0.8
 # Settings of the random-forest volume model.
 FOREST_TREES = 100
 FOREST_SEED = 42
-FOREST_PARTITIONS = 32
+PARTITION_ROWS = 1_000_000
+SMALL_PARTITION_ROWS, SMALL_PARTITIONS = 10_000, 8
 FOREST_MAX_DEPTH = 8
 FOREST_MAX_BINS = 64
 
@@ -88,15 +90,21 @@ def forest_estimator(
     return Pipeline(stages=[assembler(), rf])
 
 
-def placed_by_content(rows: DataFrame, partitions: int) -> DataFrame:
-    """The rows in an order and in partitions that follow from their values alone; equal rows are spread.
+def forest_partitions(rows: int) -> int:
+    """Into how many parts a forest's rows are dealt: about a million each, fewer where that leaves cores idle."""
+    return max(1, -(-rows // PARTITION_ROWS), min(SMALL_PARTITIONS, -(-rows // SMALL_PARTITION_ROWS)))
+
+
+def placed_by_content(rows: DataFrame) -> DataFrame:
+    """The rows in an order and in partitions that follow from their values and number alone; equal rows are spread.
 
     The forest draws its samples by partition and position, so this makes it
     independent of how its input is laid out.
     """
+    partitions = forest_partitions(rows.count())
     keyed = with_random_key(rows, "forest", FOREST_SEED)
     part = F.floor(F.col("_key") * partitions).cast("int")
-    return keyed.repartition(partitions, part).sortWithinPartitions("_key", *rows.columns).select(*rows.columns)
+    return keyed.repartitionById(partitions, part).sortWithinPartitions("_key", *rows.columns).select(*rows.columns)
 
 
 def _fit(estimator: Pipeline, rows: DataFrame) -> PipelineModel:
@@ -112,13 +120,21 @@ def fit_linear(rows: DataFrame, **params) -> PipelineModel:
     return _fit(linear_estimator(**params), rows.select(*FEATURE_NAMES, LABEL))
 
 
-def fit_forest(rows: DataFrame, partitions: int = FOREST_PARTITIONS, **params) -> PipelineModel:
+def fit_forest(rows: DataFrame, **params) -> PipelineModel:
     """Random forest of Volume: 100 trees, seed 42, every feature tried at each split.
 
-    Equal rows, seed and ``partitions`` give the same forest on any cluster;
-    raise ``partitions`` for inputs whose parts don't fit a task.
+    Equal rows and seed give the same forest on any cluster.
     """
-    return _fit(forest_estimator(**params), placed_by_content(rows.select(*FEATURE_NAMES, LABEL), partitions))
+    return _fit(forest_estimator(**params), placed_by_content(rows.select(*FEATURE_NAMES, LABEL)))
+
+
+def fit_forests(rows: DataFrame, depths: Sequence[int]) -> dict[int, PipelineModel]:
+    """A forest for each depth of trees over the same rows, which are placed once."""
+    placed = placed_by_content(rows.select(*FEATURE_NAMES, LABEL)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {depth: forest_estimator(max_depth=depth).fit(placed) for depth in depths}
+    finally:
+        placed.unpersist()
 
 
 def score(model: PipelineModel, rows: DataFrame, prediction: str = "prediction") -> DataFrame:

@@ -80,12 +80,12 @@ class PriceTables:
         period = F.floor(F.unix_date(day) / self.part_days) + 1000
         return (period * self.symbol_parts + F.pmod(F.xxhash64("Symbol"), F.lit(self.symbol_parts))).cast("int")
 
-    def merge(self, typed: DataFrame, logs: dict[tuple[str, int], str] | None = None) -> DataFrame:
+    def merge(self, typed: DataFrame, logs: dict[str, str] | None = None) -> DataFrame:
         """Bring both tables up to date with typed lines and return the feature rows that this has made or changed.
 
         ``typed`` has the columns of ``type_price_lines``; lines without a date
-        are left out. ``logs`` names further data folders that the same switch
-        is to add.
+        are left out. ``logs`` names further data folders, whose part is the
+        number of the next version; the same switch adds them.
         """
         spark = self.spark
         before = V.newest(spark, self.root)
@@ -101,7 +101,7 @@ class PriceTables:
 
         parts = accepted.groupBy("part", "moves", self.part(F.date_sub("Date", FRAME_DAYS - 1)).alias("back"), self.part(F.date_add("Date", FRAME_DAYS - 1)).alias("on"))
         parts = parts.count().collect()  # a few rows per part
-        folders = dict(logs or {})
+        folders = {(name, before.number + 1): folder for name, folder in (logs or {}).items()}
         if parts:
             touched = {r["part"] for r in parts}
             kept = before.read(spark, "prices", PRICES_SCHEMA, touched).join(accepted.select(*_KEY), _KEY, "left_anti")
@@ -143,18 +143,17 @@ class PriceTables:
         others to the price table. Returns the feature rows made or changed.
         """
         fresh = lines.join(self.deliveries(), ["source_path", "file_mtime"], "left_anti")
-        flagged = P.bad_field_names(fresh.select("source_path", "date", "open", "high", "low", "close", "adj_close", "volume", "file_mtime"))
-        number = V.newest(self.spark, self.root).number + 1
-        seen = fresh.select("source_path", "file_mtime").distinct().withColumn("part", F.lit(number))
-        seen_folder = V.write(seen, self.root, "deliveries")
-        if self.spark.read.schema(DELIVERIES_SCHEMA).parquet(f"{self.root}/{seen_folder}").isEmpty():
+        folder = V.new_folder("lines")
+        P.checked_price_lines(fresh).write.parquet(f"{self.root}/{folder}")
+        checked = self.spark.read.parquet(f"{self.root}/{folder}")
+        if checked.isEmpty():
             return self.spark.createDataFrame([], self.features_schema)
-        logs = {("deliveries", number): seen_folder}
-        bad = flagged.where(F.size("bad_fields") > 0).withColumn("part", F.lit(number))
-        bad_folder = V.write(bad, self.root, "quarantine")
-        if not self.spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{self.root}/{bad_folder}").isEmpty():
-            logs["quarantine", number] = bad_folder
-        return self.merge(P.type_price_lines(flagged.where(F.size("bad_fields") == 0)), logs)
+        number = F.lit(V.newest(self.spark, self.root).number + 1).alias("part")
+        bad = checked.where("line is not null")
+        logs = {"deliveries": checked.select("source_path", "file_mtime", number).distinct()}
+        if not bad.isEmpty():
+            logs["quarantine"] = bad.select("line.*", "bad_fields", number)
+        return self.merge(checked.where("line is null"), {name: V.write(rows, self.root, name) for name, rows in logs.items()})
 
 
 def _numbers(rows: DataFrame) -> set[int]:

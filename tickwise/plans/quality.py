@@ -32,18 +32,15 @@ def validate_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine table of raw lines with a missing or unreadable field.
 
     Bad lines are written with their reasons to a quarantine table, clean
-    lines to the clean-line table; the quarantine is returned as read back.
+    lines, typed, to a price table; the quarantine is returned as read back.
     """
-    raw = read_table(spark, tables_dir, "price_rows", RAW_WITH_MTIME)
-    flagged = P.bad_field_names(raw)
+    checked = P.checked_price_lines(read_table(spark, tables_dir, "price_rows", RAW_WITH_MTIME))
     out = run_dir(spark, "validate")
-    # One pass over the input writes both outputs, partitioned by their status.
-    status = F.when(F.size("bad_fields") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
-    tagged = flagged.withColumn("status", status)
-    tagged.write.mode("overwrite").partitionBy("status").parquet(out)
-    # Read with the declared schema so an input without bad lines gives an empty quarantine.
-    stored = spark.read.schema(tagged.schema).parquet(out)
-    return stored.where(F.col("status") == "quarantine").select(*RAW_WITH_MTIME, "bad_fields")
+    # One pass over the input writes both tables, parted by their status.
+    checked.withColumn("clean", F.col("line").isNull()).write.partitionBy("clean").parquet(f"{out}/lines")
+    # Read with the declared schema, so an input without lines gives an empty quarantine.
+    stored = spark.read.schema(checked.schema.add("clean", "boolean")).parquet(f"{out}/lines")
+    return stored.where("not clean").select("line.*", "bad_fields")
 
 
 def duplicate_price_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

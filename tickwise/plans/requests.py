@@ -8,6 +8,7 @@ so one bad request never fails a job and every rule runs JVM-side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -91,10 +92,11 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "query").distinct()
 
 
-def parse_queries(requests: DataFrame) -> DataFrame:
-    """``vol_text`` and ``med_text``: the decoded values of the two parameters."""
+def parse_queries(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``vol_text`` and ``med_text``: the decoded values of the two parameters; the columns ``keep`` are copied."""
     return requests.select(
         "request_id",
+        *keep,
         query_param("query", "vol_moving_avg").alias("vol_text"),
         query_param("query", "adj_close_rolling_med").alias("med_text"),
     )
@@ -128,8 +130,8 @@ def truncated_volume(prediction: Column) -> Column:
     return F.when((prediction >= -(2.0**63)) & (prediction < 2.0**63), prediction.try_cast("bigint"))
 
 
-def answer(validated: DataFrame, prediction: Column) -> DataFrame:
-    """``status``, ``volume`` and ``error`` from validated requests and a prediction column."""
+def answer(validated: DataFrame, prediction: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """``status``, ``volume`` and ``error`` from validated requests and a prediction column; the columns ``keep`` are copied."""
     volume = F.when(F.col("status") == 200, truncated_volume(prediction))
     out_of_range = (F.col("status") == 200) & volume.isNull()
     return validated.select(
@@ -137,6 +139,7 @@ def answer(validated: DataFrame, prediction: Column) -> DataFrame:
         F.when(out_of_range, F.lit(400)).otherwise(F.col("status")).cast("int").alias("status"),
         volume.alias("volume"),
         F.when(out_of_range, F.lit(OUT_OF_RANGE)).otherwise(F.col("error")).alias("error"),
+        *keep,
     )
 
 

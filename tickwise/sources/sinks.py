@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 import uuid
 
@@ -68,6 +69,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tickwise/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def source_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder below the shared one where every run of ``job`` on ``source`` keeps its tables."""
+    return f"{shared_dir(spark)}/tickwise/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to a fresh folder below the shared folder and read it back.
 
