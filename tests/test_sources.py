@@ -36,9 +36,10 @@ def _stage(root, files, header=HEADER):
             w.writerows(lines)
 
 
-def test_csv_folders_read_as_raw_lines(spark, scratch_dir):
+def test_csv_folders_read_as_raw_lines(spark, scratch_dir, caplog):
     _stage(scratch_dir, FILES)
     raw = tables.read_price_csv_folders(spark, scratch_dir)
+    assert tables.hidden_price_files(spark, scratch_dir) == ["stocks/_U.csv"] and "stocks/_U.csv" in caplog.text
     got = sorted((r["source_path"], r["date"], r["volume"]) for r in raw.collect())
     want = sorted((p, line[0], line[6]) for p, lines in FILES.items() if "_U" not in p for line in lines)
     assert got == want

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.metrics import regression_metrics
 from tickwise.plans import models as M
-from tickwise.plans.requests import LinearVolumeModel
 from tickwise.plans.training import MODEL_COLUMNS, stored_training_rows, training_rows
 from tickwise.schemas import FEATURE_NAMES, LABEL
 from tickwise.sources.tables import read_table
@@ -28,6 +27,8 @@ def time_split(rows: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
 def time_split_metrics(rows: DataFrame, cutoff) -> DataFrame:
     """Both models trained on the days before ``cutoff``; errors on those days and on the later ones."""
     before, after = time_split(rows, cutoff)
+    if before.isEmpty():
+        raise ValueError(f"no rows before {cutoff} to train on")
     out = None
     for name, fit in (("linear", M.fit_linear), ("forest", M.fit_forest)):
         model = fit(before.select(*MODEL_COLUMNS))
@@ -43,33 +44,14 @@ def time_split_metrics(rows: DataFrame, cutoff) -> DataFrame:
 def registry_errors(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Errors of every registry model over the same rows, ranked by RMSE (1 = best).
 
-    The registry is a small table of saved models; each model adds one error
-    column to a single pass over the rows, so the rows are read once however
-    many models there are.
+    The models are rows of a join, so the plan doesn't grow with their number, and
+    tasks add up the errors of each model before anything is shuffled.
     """
-    models = registry.select("model_id", "model_name", "coefficients", "intercept").collect()
-    y = F.col(LABEL).cast("double")
-    errors = []
-    for m in models:
-        model = LinearVolumeModel(int(m["model_id"]), m["model_name"], tuple(float(v) for v in m["coefficients"]), float(m["intercept"]))
-        errors.append((m, y - model.predict(*[F.col(f) for f in FEATURE_NAMES])))
-    aggs = [F.count(F.lit(1)).alias("rows"), F.var_pop(y).alias("var_y")]
-    for i, (_, e) in enumerate(errors):
-        aggs += [F.avg(F.abs(e)).alias(f"mae_{i}"), F.avg(e * e).alias(f"mse_{i}")]
-    totals = rows.agg(*aggs)
-    per_model = [
-        F.struct(
-            F.lit(int(m["model_id"])).alias("model_id"),
-            F.lit(m["model_name"]).alias("model_name"),
-            F.col("rows"),
-            F.col(f"mae_{i}").alias("mae"),
-            F.sqrt(F.col(f"mse_{i}")).alias("rmse"),
-            (F.lit(1.0) - F.try_divide(F.col(f"mse_{i}"), F.col("var_y"))).alias("r2"),
-        )
-        for i, (m, _) in enumerate(errors)
-    ]
-    long = totals.select(F.explode(F.array(*per_model)).alias("m")).select("m.*")
-    return long.withColumn("rank", F.rank().over(_by_rmse()))
+    weights = [F.col("coefficients")[i] * F.col(name) for i, name in enumerate(FEATURE_NAMES)]
+    models = registry.select("model_id", "model_name", "coefficients", "intercept")
+    scored = rows.select(*MODEL_COLUMNS).crossJoin(models).withColumn("prediction", sum(weights, F.col("intercept")))
+    errors = regression_metrics(scored, metrics=("rows", "mae", "rmse", "r2"), group_by=("model_id", "model_name"))
+    return errors.withColumn("rank", F.rank().over(_by_rmse()))
 
 
 def _by_rmse() -> Window:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from tickwise.functions.text import url_component_decode
 from tickwise.schemas import PRICE_CSV_SCHEMA
 
+log = logging.getLogger("tickwise.sources")
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` inside ``tables_dir``."""
@@ -28,6 +31,16 @@ def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None =
     return df.select(*columns) if columns else df
 
 
+def hidden_price_files(spark: SparkSession, root: str, folders: Iterable[str] = ("etfs", "stocks")) -> list[str]:
+    """The ``*.csv`` files that Spark's readers pass over, since their names begin with ``_`` or a point."""
+    found = []
+    for folder in folders:
+        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{folder}/[_.]*.csv")
+        files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        found += [f"{folder}/{f.getPath().getName()}" for f in files or []]
+    return sorted(found)
+
+
 def read_price_csv_folders(spark: SparkSession, root: str, folders: Iterable[str] = ("etfs", "stocks")) -> DataFrame:
     """Read every ``<root>/<folder>/<SYMBOL>.csv`` file as raw price lines.
 
@@ -35,8 +48,12 @@ def read_price_csv_folders(spark: SparkSession, root: str, folders: Iterable[str
     checked against it (a file with reordered columns fails the read instead of
     being misread). The result has the shape of the raw price line table:
     ``source_path`` is ``<folder>/<file name>`` with the name decoded exactly as
-    written, and ``file_mtime`` is the file's modification time.
+    written, and ``file_mtime`` is the file's modification time. Files that Spark
+    passes over are named in a warning.
     """
+    folders = list(folders)
+    if hidden := hidden_price_files(spark, root, folders):
+        log.warning("not read, as their names begin with '_' or '.': %s", ", ".join(hidden))
     parts = []
     for folder in folders:
         df = (

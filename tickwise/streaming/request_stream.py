@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwise.plans.requests import LinearVolumeModel, answer, parse_queries, validate
 from tickwise.schemas import REQUEST_SCHEMA
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -37,11 +38,15 @@ def request_answer_stream(
         .parquet(source)
         .select("request_id", "query")
     )
-    # Every answered id is remembered, so the state belongs on disk.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     fresh = requests.dropDuplicates(["request_id"])
     validated = validate(parse_queries(fresh))
     answers = answer(validated, model.predict(F.col("vol"), F.col("med")))
     writer = answers.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(output)
+    # Every answered id is remembered, so the state belongs on disk. A query keeps the setting it starts with.
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start(output)
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
