@@ -102,3 +102,10 @@ def test_empty_tables(spark):
     assert ngram_jaccard.near_duplicates(none).count() == 0
     assert repeated_passages.without_repeats(none).count() == 0
     assert decontamination.contained_items(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_texts_that_share_an_id_stay_or_go_by_themselves(spark):
+    base, other = sentence(random.Random(11), 60), sentence(random.Random(12), 60)
+    rows = [(1, base, "a"), (2, base + " more", "b"), (2, other, "c"), (None, base, "d"), (None, sentence(random.Random(13), 9), "e")]
+    kept = ngram_jaccard.one_of_each(spark.createDataFrame(rows, "doc_id long, text string, node string"))
+    assert sorted(r["node"] for r in kept.collect()) == ["a", "c", "e"]

@@ -10,7 +10,7 @@ how they break ties.
 Links are searched in two passes, so that large groups of copies cost a number
 of comparisons in proportion to their size. The first compares each set with
 the first one and the preceding one that share one of its foremost tokens, and
-joins what is linked. The second searches all remaining pairs, those whose sets
+joins what is linked, then with the sets that have most links by then. The second searches all remaining pairs, those whose sets
 belong to different groups so far; a shared token counts only if enough tokens
 follow it in both sets.
 
@@ -29,20 +29,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.text import WordHashes, mixed, shingle_set
+from tickwise.llm.text import mixed, shingle_set, word_hashes
 from tickwise.sources.sinks import materialize
 
 SHINGLE = 5
 SKETCH_BITS = 22
 ORDERS = 3
 HEAD = 4
+HUBS = 2
 SLICES = 64
 PART_LEVEL = 6  # each level doubles how often a token occurs
 
 
-def _sets(hashes: WordHashes, texts: pd.Series) -> Iterator[np.ndarray]:
+def _sets(texts: pd.Series) -> Iterator[np.ndarray]:
     for text in texts:
-        yield shingle_set(hashes.of((text or "").encode("utf-8", "replace").lower().split()), SHINGLE)
+        yield shingle_set(word_hashes((text or "").encode("utf-8", "replace").lower()), SHINGLE)
 
 
 def _set_id(tokens: np.ndarray) -> int:
@@ -56,7 +57,7 @@ def _buckets(tokens: np.ndarray) -> np.ndarray:
 
 def _common(size: int) -> int:
     """How many tokens the prefixes of similar sets share at least, by the size of the smaller set."""
-    return size // 10 + 1
+    return size // 20 + 1
 
 
 def _prefix(tokens: np.ndarray, levels: np.ndarray, order: int, percent: int, common: int = 1) -> np.ndarray:
@@ -72,7 +73,7 @@ def _parts(tokens: np.ndarray, levels: np.ndarray, node: int, part_level: int) -
 
 
 def _common_column() -> Column:
-    return F.floor(F.least("size", "size2") / 10) + 1
+    return F.floor(F.least("size", "size2") / 20) + 1
 
 
 def _in_reach(percent: int) -> Column:
@@ -122,21 +123,29 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
     ``part_level`` are dealt into parts about as large as a token of that level;
     this changes how the work is spread, not the result.
     """
-    docs = documents.select(F.col(doc_id).alias("doc"), "text")
+    groups = _groups(documents, percent, doc_id, part_level)
+    return groups.select(F.col("doc").alias(doc_id), "n_shingles", "component_id")
+
+
+def _groups(documents: DataFrame, percent: int, doc_id: str, part_level: int) -> DataFrame:
+    """The rows of :func:`near_duplicates` with ``version``, a hash of the text."""
+    docs = documents.select(F.col(doc_id).alias("doc"), "text", F.xxhash64("text").alias("version"))
     id_type = docs.schema["doc"].dataType.simpleString()
 
+    columns = ["doc", "version", "n_shingles", "node", "sketch"]
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, counts = WordHashes(), np.zeros(1 << SKETCH_BITS, np.int32)
+        counts = np.zeros(1 << SKETCH_BITS, np.int32)
         for batch in batches:
             rows = []
-            for doc, tokens in zip(batch["doc"], _sets(hashes, batch["text"]), strict=True):
-                rows.append((doc, len(tokens), _set_id(tokens) if len(tokens) else None, None))
+            for doc, version, tokens in zip(batch["doc"], batch["version"], _sets(batch["text"]), strict=True):
+                rows.append((doc, version, len(tokens), _set_id(tokens) if len(tokens) else None, None))
                 places, times = np.unique(_buckets(tokens), return_counts=True)
                 counts[places] += times.astype(np.int32)
-            yield pd.DataFrame(rows, columns=["doc", "n_shingles", "node", "sketch"], dtype=object)
-        yield pd.DataFrame([(None, None, None, zlib.compress(counts.tobytes(), 1))], columns=["doc", "n_shingles", "node", "sketch"], dtype=object)
+            yield pd.DataFrame(rows, columns=columns, dtype=object)
+        yield pd.DataFrame([(None, None, None, None, zlib.compress(counts.tobytes(), 1))], columns=columns, dtype=object)
 
-    summary = docs.mapInPandas(summarize, f"doc {id_type}, n_shingles long, node long, sketch binary").checkpoint()
+    summary = docs.mapInPandas(summarize, f"doc {id_type}, version long, n_shingles long, node long, sketch binary").checkpoint()
     members = summary.where("sketch is null").drop("sketch")
     # The counts have a fixed size, whatever the corpus. They are added up in slices and reach the driver as levels of a byte each.
     chance = (members.agg(F.sum("n_shingles")).first()[0] or 0) / (1 << SKETCH_BITS)  # what rare tokens add up to in a bucket
@@ -153,10 +162,10 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
     shared_levels = documents.sparkSession.sparkContext.broadcast(levels)
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, seen = WordHashes(), set()
+        seen = set()
         for batch in batches:
             found, parts, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int32)], []
-            for tokens in _sets(hashes, batch["text"]):
+            for tokens in _sets(batch["text"]):
                 node = _set_id(tokens) if len(tokens) else None
                 if node is not None and node not in seen:
                     seen.add(node)
@@ -208,9 +217,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
     )
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
-            rows = [(_set_id(x), x.tobytes()) for x in _sets(hashes, batch["text"]) if len(x)]
+            rows = [(_set_id(x), x.tobytes()) for x in _sets(batch["text"]) if len(x)]
             yield pd.DataFrame(rows, columns=["node", "tokens"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -229,11 +237,34 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
         return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInPandas(compare, "a long, b long").checkpoint()
 
     links = verified(near)
-    labels = components(links)
-    labelled = shared.join(labels, "node", "left").select("token", "node", "size", "place", F.coalesce("label", "node").alias("label"))
-    labelled = materialize(documents.sparkSession, labelled, "near-duplicate-labels")
-    between_groups = labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    labelled = labelled.join(between_groups, "token", "left_semi").checkpoint()
+
+    def between_groups(labels: DataFrame, shared: DataFrame) -> DataFrame:
+        """The shared tokens, with the group of their sets, that sets of several groups have."""
+        labelled = shared.join(labels, "node", "left").select("token", "node", "size", "place", F.coalesce("label", "node").alias("label"))
+        labelled = labelled.checkpoint()
+        several = labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+        return labelled.join(several, "token", "left_semi")
+
+    # Copies of one text are often further from each other than from it. It has most links by now, so the sets that
+    # share tokens with it and aren't in its group yet are compared with it before all pairs are searched.
+    labelled = between_groups(components(links), shared)
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    hubs = labelled.join(degrees, "node").groupBy("token").agg(F.max(F.struct("count", "node", "size", "label")).alias("hub"))
+    to_hubs = (
+        labelled.join(hubs, "token")
+        .where((F.col("label") != F.col("hub.label")) & (100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size")))
+        .groupBy("node", F.col("hub.node").alias("other"))
+        .agg(F.count("*").alias("common"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("common"), "other")))
+        .where(F.col("rank") <= HUBS)
+        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+        .distinct()
+        .join(near, ["a", "b"], "left_anti")
+        .checkpoint()
+    )
+    near = near.union(to_hubs)
+    links = links.union(verified(to_hubs)).checkpoint()
+    labelled = between_groups(components(links), labelled.drop("label")).checkpoint()
     other = labelled.select("token", *[F.col(c).alias(f"{c}2") for c in ("node", "size", "place", "label")])
     rest = (
         labelled.join(other, "token")
@@ -250,13 +281,16 @@ def near_duplicates(documents: DataFrame, percent: int = 75, doc_id: str = "doc_
 
     grouped = members.join(labels, "node", "left").withColumn("group", F.coalesce("label", "node"))
     smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc").alias("smallest"))
-    return grouped.join(smallest, "group", "left").select(
-        F.col("doc").alias(doc_id), "n_shingles", F.coalesce("smallest", "doc").alias("component_id")
-    )
+    return grouped.join(smallest, "group", "left").select("doc", "version", "n_shingles", F.coalesce("smallest", "doc").alias("component_id"))
 
 
 def one_of_each(documents: DataFrame, percent: int = 75, doc_id: str = "doc_id") -> DataFrame:
-    """The documents, all columns kept, without those that have a near duplicate with a smaller id in their group."""
-    groups = near_duplicates(documents, percent, doc_id)
-    extra = groups.where(F.col("component_id") != F.col(doc_id)).select(F.col(doc_id).alias("_extra")).distinct()
-    return documents.join(extra, documents[doc_id] == F.col("_extra"), "left_anti")
+    """The documents, all columns kept, without those that have a near duplicate with a smaller id in their group.
+
+    Of several texts under one id, each stays or goes by itself. Copies with the
+    same id all stay, as do copies without an id if no row of their group has one.
+    """
+    groups = _groups(documents, percent, doc_id, PART_LEVEL)
+    extra = groups.where(~F.col("component_id").eqNullSafe(F.col("doc"))).select(F.col("doc").alias("_extra"), F.col("version").alias("_version")).distinct()
+    same = documents[doc_id].eqNullSafe(F.col("_extra")) & (F.xxhash64(documents["text"]) == F.col("_version"))
+    return documents.join(extra, same, "left_anti")

@@ -38,6 +38,29 @@ def window_hashes(found: Column, length: int) -> Column:
     return let(F.transform(found, lambda w: F.xxhash64(w)), runs)
 
 
+_rng = np.random.default_rng(5)
+_IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+_BYTE = _rng.integers(0, 1 << 64, 256, dtype=np.uint64)
+_PLACE = _rng.integers(0, 1 << 64, 4096, dtype=np.uint64) | np.uint64(1)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of a text, in order: a sum of its bytes, each weighted by its place in the word."""
+    data = np.frombuffer(text, np.uint8)
+    space = _IS_SPACE[data]
+    edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
+    if not len(edges):
+        return np.empty(0, np.uint64)
+    lengths = edges[1::2] - edges[::2]
+    first = np.cumsum(lengths) - lengths
+    data = data[~space]
+    place = np.arange(len(data)) - np.repeat(first, lengths)
+    weight = _PLACE[place & 4095]
+    if lengths.max() > 4096:
+        weight = weight * (2 * (place >> 12) + 1).astype(np.uint64)
+    return np.add.reduceat(_BYTE[data] * weight, first)
+
+
 class WordHashes(dict):
     """64-bit hashes of words (as bytes), kept for words seen before; bounded in size."""
 
