@@ -7,7 +7,8 @@ places follow each other as well.
 
 Windows are narrowed down by anchors: of each window's five-word groups, the one
 with the smallest hash. Equal windows have equal anchors, so only windows whose
-anchor occurs twice in the corpus are looked up at all. Each lookup answers with
+anchor occurs twice in the corpus are looked up at all. Whole copies of an earlier
+text go without any lookup. Each lookup answers with
 the one place where a window stands first, so however many documents share a
 passage, no task gets more than a row of it from each other task.
 """
@@ -22,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.text import WordHashes, rolling
+from tickwise.llm.text import rolling, word_hashes
 
 GROUP = 5
 TASK_ROWS = 200_000  # windows that a task hands over at once
@@ -37,8 +38,8 @@ def _anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return groups, runs.argmin(axis=1) + np.arange(len(runs))
 
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").split()
+def _bytes(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "replace")
 
 
 def _marks(places: np.ndarray | None, n: int) -> np.ndarray:
@@ -49,20 +50,21 @@ def _marks(places: np.ndarray | None, n: int) -> np.ndarray:
     return out
 
 
-def _with_unique_places(documents: DataFrame, window: int, doc_id: str) -> DataFrame:
-    """(doc, version, text, unique): each document with the places of its anchors that stand nowhere else.
+def _with_unique_places(documents: DataFrame, window: int, doc_id: str, copies: bool) -> DataFrame:
+    """(doc, version, text, first, unique): each document with the places of its anchors that stand nowhere else.
 
-    ``version`` tells apart texts that share an id.
+    ``version`` is a hash of the text and ``first`` tells whether no smaller id has
+    the same text. Without ``copies``, only such documents get places, and whole
+    copies don't count as elsewhere.
     """
-    docs = documents.select(F.col(doc_id).alias("doc"), F.pmod(F.xxhash64("text"), F.lit(32749)).cast("int").alias("version"), "text")
+    docs = documents.select(F.col(doc_id).alias("doc"), F.xxhash64("text").alias("version"), "text")
     id_type = docs.schema["doc"].dataType.simpleString()
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
         for batch in batches:
             found, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             for text in batch["text"]:
-                groups, at = _anchors(known.of(_words(text)), window)
+                groups, at = _anchors(word_hashes(_bytes(text)), window)
                 places.append(np.unique(at))
                 found.append(groups[places[-1]])
             row = np.repeat(np.arange(len(batch)), [len(x) for x in places[1:]])
@@ -72,14 +74,16 @@ def _with_unique_places(documents: DataFrame, window: int, doc_id: str) -> DataF
     # Plain minima and maxima are combined before the shuffle, so a passage that all documents share is one row per task.
     unique = (
         docs.where("doc is not null and text is not null")
-        .mapInPandas(anchors, f"anchor long, doc {id_type}, version int, place int")
+        .mapInPandas(anchors, f"anchor long, doc {id_type}, version long, place int")
         .groupBy("anchor")
         .agg(*[f(c).alias(f"{name}_{c}") for c in ("doc", "version", "place") for name, f in (("min", F.min), ("max", F.max))])
-        .where("min_doc = max_doc and min_version = max_version and min_place = max_place")
+        .where("min_version = max_version and min_place = max_place" + " and min_doc = max_doc" * copies)
         .groupBy(F.col("min_doc").alias("doc"), F.col("min_version").alias("version"))
         .agg(F.collect_list("min_place").alias("unique"))
     )
-    return docs.join(unique, ["doc", "version"], "left").select("doc", "version", "text", "unique")
+    firsts = docs.where("doc is not null and text is not null").groupBy("version").agg(F.min("doc").alias("doc")).withColumn("first", F.lit(True))
+    places = firsts.join(unique, ["doc", "version"], "full" if copies else "left")
+    return docs.join(places, ["doc", "version"], "left").select("doc", "version", "text", F.coalesce("first", F.lit(False)).alias("first"), "unique")
 
 
 def _shared_starts(hashes: np.ndarray, unique: np.ndarray | None, window: int) -> np.ndarray:
@@ -95,7 +99,7 @@ def _windows(parted: DataFrame, window: int, repeats: bool) -> DataFrame:
     """
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, rows, held = WordHashes(), [], 0
+        rows, held = [], 0
 
         def made() -> pd.DataFrame:
             docs, versions, found, starts, own = zip(*rows, strict=True)
@@ -105,7 +109,7 @@ def _windows(parted: DataFrame, window: int, repeats: bool) -> DataFrame:
 
         for batch in batches:
             for doc, version, text, unique in batch.itertuples(index=False, name=None):
-                hashes = known.of(_words(text))
+                hashes = word_hashes(_bytes(text))
                 starts = _shared_starts(hashes, unique, window)
                 if not len(starts):
                     continue
@@ -119,7 +123,8 @@ def _windows(parted: DataFrame, window: int, repeats: bool) -> DataFrame:
             yield made()
 
     id_type = parted.schema["doc"].dataType.simpleString()
-    return parted.where("doc is not null and text is not null").mapInPandas(windows, f"window long, doc {id_type}, version int, start int, own int")
+    usable = parted.where("doc is not null and text is not null").select("doc", "version", "text", "unique")
+    return usable.mapInPandas(windows, f"window long, doc {id_type}, version long, start int, own int")
 
 
 def _first_places(windows: DataFrame) -> DataFrame:
@@ -136,7 +141,7 @@ def factors(documents: DataFrame, window: int = 20, doc_id: str = "doc_id") -> D
     longer copy from a later place can be cut into several factors. Starts count words from 0. Neighbouring factors overlap where the words
     across their boundary stand together elsewhere.
     """
-    windows = _windows(_with_unique_places(documents, window, doc_id), window, True).distinct()
+    windows = _windows(_with_unique_places(documents, window, doc_id, True), window, True).distinct()
     rows = windows.join(_first_places(windows), "window").where("doc != ref or start != ref_start").select("doc", "start", "ref", "ref_start")
     each = Window.partitionBy("doc").orderBy("start", "ref", "ref_start")
     follows = (
@@ -164,21 +169,24 @@ def without_repeats(documents: DataFrame, window: int = 20, doc_id: str = "doc_i
     share an id but not the text, any of them can be the one that keeps a passage
     they share. Other columns are ignored.
     """
-    parted = _with_unique_places(documents, window, doc_id)
+    parted = _with_unique_places(documents, window, doc_id, False)
     id_type = parted.schema["doc"].dataType.simpleString()
     firsts = (
-        _first_places(_windows(parted, window, False))
+        _first_places(_windows(parted.where("first"), window, False))
         .groupBy(F.col("ref").alias("doc"), F.col("ref_version").alias("version"))
         .agg(F.collect_list("ref_start").alias("firsts"))
     )
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
         for batch in batches:
             rows = []
-            for doc, has_id, text, unique, firsts in batch.itertuples(index=False, name=None):
-                found = _words(text)
-                starts = _shared_starts(known.of(found), unique, window) if has_id else np.empty(0, np.int64)
+            for doc, has_id, first, text, unique, firsts in batch.itertuples(index=False, name=None):
+                data = _bytes(text)
+                found = data.split()
+                if has_id and first:
+                    starts = _shared_starts(word_hashes(data), unique, window)
+                else:  # every window of a whole copy stands earlier
+                    starts = np.arange(max(0, len(found) - window + 1) if has_id else 0)
                 edges = np.zeros(len(found) + window + 1, np.int64)
                 edges[starts] = 1
                 edges[_marks(firsts, len(edges))] = 0
@@ -190,7 +198,7 @@ def without_repeats(documents: DataFrame, window: int = 20, doc_id: str = "doc_i
 
     return (
         parted.join(firsts, ["doc", "version"], "left")
-        .select("doc", F.col("doc").isNotNull().alias("has_id"), "text", "unique", "firsts")
+        .select("doc", F.col("doc").isNotNull().alias("has_id"), "first", "text", "unique", "firsts")
         .mapInPandas(remove, f"doc {id_type}, n_words long, n_removed long, kept string")
         .withColumnRenamed("doc", doc_id)
     )

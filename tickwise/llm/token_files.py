@@ -10,6 +10,7 @@ rows of Parquet files; ``file`` and ``block`` give their order.
 from __future__ import annotations
 
 import functools
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -76,6 +77,9 @@ class WordEncoder(dict):
 
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_file(path), most
+        one, both = (self.tokenizer.encode_batch([x], add_special_tokens=False)[0].ids for x in ("a", "\ta \n a "))
+        if both != one + one:
+            raise ValueError("this tokenizer gives white space ids of its own, so words can't be encoded one by one")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [x.encode("utf-8", "replace").split() for x in texts]
@@ -90,6 +94,7 @@ class WordEncoder(dict):
 
 @functools.cache
 def _encoder(path: str) -> WordEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has a core
     return WordEncoder(path)
 
 
@@ -112,8 +117,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end: int
     """Encode all texts and write their ids in ascending id order into the new folder ``path``.
 
     ``path/blocks`` gets the blocks, ``path/table`` the frequencies. A null text
-    counts as empty: it has the end id only. Rows without an id come first,
-    repeated rows follow each other. Other columns are ignored.
+    counts as empty: it has the end id only. Rows without an id come first, and
+    rows that share an id are ordered by a hash of their ids. Other columns are ignored.
     """
     spark = documents.sparkSession
     encoded(documents, tokenizer, end, doc_id).write.option("compression", "zstd").parquet(f"{path}/ids")
@@ -162,7 +167,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end: int
             yield made()
 
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = ids.repartitionByRange(n, "doc").sortWithinPartitions("doc")
+    ordered = ids.withColumn("hash", F.xxhash64("ids")).repartitionByRange(n, "doc", "hash").sortWithinPartitions("doc", "hash").drop("hash")
     ordered.mapInPandas(pack, f"file int, block int, docs array<{id_type}>, lengths array<long>, n_ids long, crc32 long, code binary").write.parquet(f"{path}/blocks")
 
 
