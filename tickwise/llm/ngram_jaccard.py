@@ -213,9 +213,15 @@ def _groups(documents: DataFrame, percent: int, doc_id: str, part_level: int) ->
         .where((F.col("other.node") != F.col("node")) & (100 * F.least("size", "other.size") >= percent * F.greatest("size", "other.size")))
         .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
         .distinct()
-        .checkpoint()
     )
 
+    def passing(pairs: DataFrame) -> DataFrame:
+        """The pairs whose prefixes have enough tokens in common; this needs no texts."""
+        one = pairs.join(shared.select(F.col("node").alias("a"), "token", "size"), "a")
+        both = one.join(shared.select(F.col("node").alias("b"), "token", F.col("size").alias("size2")), ["b", "token"])
+        counts = both.groupBy("a", "b").agg(F.count("*").alias("common"), F.first(_common_column()).alias("wanted"))
+        return counts.where(F.col("common") >= F.col("wanted")).select("a", "b").checkpoint()
+
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(_set_id(x), x.tobytes()) for x in _sets(batch["text"]) if len(x)]
@@ -236,18 +242,18 @@ def _groups(documents: DataFrame, percent: int, doc_id: str, part_level: int) ->
         right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
         return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInPandas(compare, "a long, b long").checkpoint()
 
+    near = passing(near)
     links = verified(near)
 
-    def between_groups(labels: DataFrame, shared: DataFrame) -> DataFrame:
+    def between_groups(labels: DataFrame) -> DataFrame:
         """The shared tokens, with the group of their sets, that sets of several groups have."""
         labelled = shared.join(labels, "node", "left").select("token", "node", "size", "place", F.coalesce("label", "node").alias("label"))
-        labelled = labelled.checkpoint()
         several = labelled.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
         return labelled.join(several, "token", "left_semi")
 
     # Copies of one text are often further from each other than from it. It has most links by now, so the sets that
     # share tokens with it and aren't in its group yet are compared with it before all pairs are searched.
-    labelled = between_groups(components(links), shared)
+    labelled = between_groups(components(links))
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
     hubs = labelled.join(degrees, "node").groupBy("token").agg(F.max(F.struct("count", "node", "size", "label")).alias("hub"))
     to_hubs = (
@@ -260,11 +266,11 @@ def _groups(documents: DataFrame, percent: int, doc_id: str, part_level: int) ->
         .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
         .distinct()
         .join(near, ["a", "b"], "left_anti")
-        .checkpoint()
     )
+    to_hubs = passing(to_hubs)
     near = near.union(to_hubs)
     links = links.union(verified(to_hubs)).checkpoint()
-    labelled = between_groups(components(links), labelled.drop("label")).checkpoint()
+    labelled = materialize(documents.sparkSession, between_groups(components(links)), "near-duplicate-labels")
     other = labelled.select("token", *[F.col(c).alias(f"{c}2") for c in ("node", "size", "place", "label")])
     rest = (
         labelled.join(other, "token")

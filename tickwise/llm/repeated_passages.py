@@ -95,7 +95,7 @@ def _shared_starts(hashes: np.ndarray, unique: np.ndarray | None, window: int) -
 def _windows(parted: DataFrame, window: int, repeats: bool) -> DataFrame:
     """(window, doc, version, start, own): the windows that may stand elsewhere; ``own`` is where the document has the same words first.
 
-    Without ``repeats``, only the first place within the document is listed.
+    Without ``repeats``, only the first place within the document is listed, and whole copies of earlier texts are left out.
     """
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,7 +108,9 @@ def _windows(parted: DataFrame, window: int, repeats: bool) -> DataFrame:
             return made.assign(window=np.concatenate(found).astype(np.int64), start=np.concatenate(starts).astype(np.int32), own=np.concatenate(own).astype(np.int32))
 
         for batch in batches:
-            for doc, version, text, unique in batch.itertuples(index=False, name=None):
+            for doc, version, text, unique, usable in batch.itertuples(index=False, name=None):
+                if not usable:
+                    continue
                 hashes = word_hashes(_bytes(text))
                 starts = _shared_starts(hashes, unique, window)
                 if not len(starts):
@@ -123,8 +125,9 @@ def _windows(parted: DataFrame, window: int, repeats: bool) -> DataFrame:
             yield made()
 
     id_type = parted.schema["doc"].dataType.simpleString()
-    usable = parted.where("doc is not null and text is not null").select("doc", "version", "text", "unique")
-    return usable.mapInPandas(windows, f"window long, doc {id_type}, version long, start int, own int")
+    # Rows are left out by the function: a filter would keep Spark from shuffling the texts once for both of their readers.
+    usable = F.col("doc").isNotNull() & F.col("text").isNotNull() & (F.col("first") | F.lit(repeats))
+    return parted.select("doc", "version", "text", "unique", usable.alias("usable")).mapInPandas(windows, f"window long, doc {id_type}, version long, start int, own int")
 
 
 def _first_places(windows: DataFrame) -> DataFrame:
@@ -172,7 +175,7 @@ def without_repeats(documents: DataFrame, window: int = 20, doc_id: str = "doc_i
     parted = _with_unique_places(documents, window, doc_id, False)
     id_type = parted.schema["doc"].dataType.simpleString()
     firsts = (
-        _first_places(_windows(parted.where("first"), window, False))
+        _first_places(_windows(parted, window, False))
         .groupBy(F.col("ref").alias("doc"), F.col("ref_version").alias("version"))
         .agg(F.collect_list("ref_start").alias("firsts"))
     )
