@@ -30,10 +30,10 @@ def test_predictions_outside_64_bits_have_no_volume(spark):
 
 
 def test_forest_is_independent_of_partitioning(spark):
-    rows = spark.range(3000).select(
+    rows = spark.range(25_000).select(
         (F.col("id") % 500).cast("double").alias(models.FEATURE_NAMES[0]), (F.col("id") % 37).cast("double").alias(models.FEATURE_NAMES[1]), (F.col("id") % 700).alias(models.LABEL)
     )
     scores = [
-        models.score(models.fit_forest(rows.repartition(n), trees=5, partitions=4), rows).orderBy(*rows.columns).select("prediction").collect() for n in (5, 9)
+        models.score(models.fit_forest(rows.repartition(n), trees=5), rows).orderBy(*rows.columns).select("prediction").collect() for n in (5, 9)
     ]
     assert max(abs(a[0] - b[0]) for a, b in zip(*scores, strict=True)) < 1e-6
