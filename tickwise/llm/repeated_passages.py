@@ -15,7 +15,6 @@ passage, no task gets more than a row of it from each other task.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
