@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import time
 from pathlib import Path
 
 import numpy as np
@@ -54,6 +55,32 @@ def test_a_source_without_extra_copies_spreads_over_the_rank_buckets(spark):
     assert most["a"] == 3 and most["c"] == 0
 
 
+def test_extra_copies_follow_the_inclusion_odds(spark):
+    # Source "a" is thinned to a part of its words; its documents are short, middling and long.
+    rows = [(i, "word " * (20, 200, 1000)[i % 3], "a") for i in range(6000)] + [(6000 + i, "word " * 1000, "b") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    share = lambda mix: {r["size"]: r["share"] for r in mix.where("source = 'a'").groupBy("size").agg(F.avg("copies").alias("share")).collect()}
+    found = share(source_mixing.mixed(docs, weights=(1, 2)))
+    odds = {n: p / (1 - p) for n, p in found.items()}
+    assert 0 < found[20] < found[200] < found[1000] < 1
+    assert abs(odds[200] / odds[20] / 10 - 1) < 0.35 and abs(odds[1000] / odds[200] / 5 - 1) < 0.35
+    even = share(source_mixing.mixed(docs, weights=(1, 2), preference=F.lit(0.5)))
+    assert max(even.values()) - min(even.values()) < 0.05
+
+
+def test_the_last_place_goes_to_one_of_several_equal_rows(spark):
+    rows = [(1, "word " * 10, "a")] * 300 + [(2 + i, "word " * 10, "b") for i in range(300)]
+    mix = source_mixing.mixed(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for r in mix.groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect():
+        assert abs(r["taken"] - r["target"]) <= 5
+
+
+def test_mixed_documents_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, "some words here", "a", i, i, i, i) for i in range(9)], "doc_id long, text string, source string, _id long, _copies long, id long, row long")
+    got = source_mixing.mixed_documents(docs)
+    assert got.columns == docs.columns and got.count() == 9 and got.where("_id = doc_id and row = doc_id").count() == 9
+
+
 def test_mix_of_odd_rows(spark):
     got = source_mixing.mixed_documents(documents(spark))
     assert got.columns == documents(spark).columns and got.where("text is null or trim(text) = ''").count() == 0
@@ -84,6 +111,13 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch_dir):
     assert token_files.read_token_files(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_unclosed_tags_end_the_text_in_linear_time():
+    for opening in ("<p ", "<b ", "</x", "<!--", "<script "):
+        start = time.process_time()
+        assert warc_derivatives.page_text("<p>seen" + opening * 200_000) == "seen"
+        assert time.process_time() - start < 5
+
+
 def test_warc_records(spark, scratch_dir):
     # Responses made up for the test; the third is compressed, the fourth damaged.
     page = "<html><head><title>T &amp; U</title><script>var x='<p>';</script></head><body><p>One<b>two</b></p><!-- no --><p>Three</body>"
@@ -107,6 +141,7 @@ def test_warc_records(spark, scratch_dir):
     for r in got:
         head, _, data = data.partition(b"\r\n\r\n")
         size = int(head.rpartition(b"Content-Length: ")[2])
+        assert f"Source-Payload-Digest: {r['source_payload_digest']}\r\n".encode() in head
         assert head.startswith(b"WARC/1.1\r\n") and data[:size].decode() == r["block"] and data[size : size + 4] == b"\r\n\r\n"
         data = data[size + 4 :]
     assert data == b""

@@ -121,6 +121,27 @@ def test_site_quality_on_held_out_rows(spark):
     assert got == dict(enumerate(good))
 
 
+def test_alike_paths_lean_on_their_own_host(spark):
+    # Two hosts that differ greatly, each with ten paths that don't: what tells paths apart is chance.
+    groups = lambda apart: [(40.0, 40 * (m + apart * (-1) ** i), 400.0, 400 * m) for m in (0.2, 0.8) for i in range(10)]
+    strength = lambda apart: spark.createDataFrame(groups(apart), "n double, good double, parent_n double, parent_good double").agg(site_quality._strength()).first()[0]
+    assert strength(0.0) > 900 and strength(0.05) > 900
+    # Paths that are 0.19 off their host's mean: variance 0.0361 * 10 / 9 less a fortieth of 0.16, against 0.16 in all.
+    assert math.isclose(strength(0.19), 0.16 / (0.0361 / 0.9 - 0.16 / 40) - 1, rel_tol=1e-9)
+    one_path_each = [(40.0, 8.0, 40.0, 8.0), (40.0, 32.0, 40.0, 32.0)]
+    assert spark.createDataFrame(one_path_each, "n double, good double, parent_n double, parent_good double").agg(site_quality._strength()).first()[0] > 900
+
+
+def test_rejected_documents_go_and_rows_without_an_id_stay(spark):
+    rng = random.Random(8)
+    rows = [(i, sentence(rng, 40) if i % 2 else "!! ".join(sentence(rng, 40).upper().split()), "en", "s") for i in range(200)]
+    docs = spark.createDataFrame([*rows, (None, "X!! Y!!", "en", "s"), (1, rows[1][1], "en", "s")], "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
+    kept = site_quality.good_documents(docs, labels)
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] or -1 for r in kept.collect()) == sorted([-1, 1, *range(1, 200, 2)])
+
+
 def test_odd_rows_and_empty_tables(spark):
     labels = spark.createDataFrame([(1, 1, None), (2, None, 1), (None, 1, 1), (2, 0, 0)], "doc_id long, quality int, toxic int")
     for docs, n in ((documents(spark), len(texts())), (no_documents(spark), 0)):

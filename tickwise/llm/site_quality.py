@@ -70,13 +70,20 @@ def evidence(shapes: DataFrame, labels: DataFrame, doc_id: str) -> DataFrame:
     return shapes.withColumn("own", F.least(F.greatest(1 / (1 + F.exp(-logit)), F.lit(_SURE)), F.lit(1 - _SURE)))
 
 
-def _strength(groups: DataFrame) -> Column:
-    """How many documents the shared mean counts as, by the moments of the groups' means (``n``, ``good``)."""
-    n, mean = F.sum("n"), F.sum("good") / F.sum("n")
-    between = F.sum(F.col("good") * F.col("good") / F.col("n")) / n - mean * mean
-    noise = mean * (1 - mean) * F.count("*") / n
-    spread = F.greatest(between - noise, mean * (1 - mean) * 1e-3)
-    return F.least(F.greatest(mean * (1 - mean) / spread - 1, F.lit(1.0)), F.lit(1000.0))
+def _strength() -> Column:
+    """How many documents a parent's mean counts as for its groups, over a table of these.
+
+    It has each group's documents and their summed evidence (``n``,
+    ``good``) and its parent's (``parent_n``, ``parent_good``). By moments: what
+    the groups' means differ from their own parent's mean, less what chance
+    alone gives, is the variance of the prior.
+    """
+    mean = F.col("parent_good") / F.col("parent_n")
+    noise, share = mean * (1 - mean), 1 - F.col("n") / F.col("parent_n")
+    apart = F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - mean, F.lit(2)) - noise * share)
+    typical = F.sum(F.col("n") * noise) / F.sum("n")
+    spread = F.greatest(F.coalesce(F.try_divide(apart, F.sum(F.col("n") * share)), F.lit(0.0)), typical * 1e-3)
+    return F.least(F.greatest(typical / spread - 1, F.lit(1.0)), F.lit(1000.0))
 
 
 def scored(
@@ -101,16 +108,13 @@ def scored(
     rated = evidence(shapes, labels.select(F.col(doc_id).alias("label_id"), F.col("quality").alias("good")), doc_id).drop("shape")
 
     paths = rated.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("own").alias("good")).checkpoint()
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    overall = hosts.agg((F.sum("good") / F.sum("n")).alias("mean"), _strength(hosts).alias("host_strength"))
-    within = paths.agg(_strength(paths).alias("path_strength"))
-    sites = (
-        paths.select(F.col("host").alias("h"), F.col("path").alias("p"), F.col("n").alias("path_n"), F.col("good").alias("path_good"))
-        .join(hosts.select("host", F.col("n").alias("host_n"), F.col("good").alias("host_good")), F.col("h").eqNullSafe(F.col("host")))
-        .drop("host")
-        .join(F.broadcast(overall))  # one row each
-        .join(F.broadcast(within))
-    )
+    hosts = paths.groupBy(F.col("host").alias("h")).agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good")).checkpoint()
+    total = hosts.agg(F.sum("host_n").alias("parent_n"), F.sum("host_good").alias("parent_good"))
+    overall = hosts.withColumnsRenamed({"host_n": "n", "host_good": "good"}).join(F.broadcast(total))  # one row, as are the strengths
+    overall = overall.agg((F.sum("good") / F.sum("n")).alias("mean"), _strength().alias("host_strength"))
+    known = paths.join(hosts, F.col("host").eqNullSafe(F.col("h"))).drop("host")
+    within = known.withColumnsRenamed({"host_n": "parent_n", "host_good": "parent_good"}).agg(_strength().alias("path_strength"))
+    sites = known.withColumnsRenamed({"path": "p", "n": "path_n", "good": "path_good"}).join(F.broadcast(overall)).join(F.broadcast(within))
     odds = lambda p: F.log(p / (1 - p))
     host_mean = (F.col("host_good") - F.col("own") + F.col("host_strength") * F.col("mean")) / (F.col("host_n") - 1 + F.col("host_strength"))
     path_mean = (F.col("path_good") - F.col("own") + F.col("path_strength") * F.col("host_mean")) / (F.col("path_n") - 1 + F.col("path_strength"))
@@ -124,6 +128,9 @@ def scored(
 
 
 def good_documents(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", **settings) -> DataFrame:
-    """The documents, all columns kept, that ``scored`` doesn't reject; rows without an id stay."""
+    """The documents, all columns kept, that ``scored`` doesn't reject.
+
+    Rows without an id stay. Rows that share an id go if any of them is rejected.
+    """
     bad = scored(documents, labels, doc_id, **settings).where("not kept").select(F.col(doc_id).alias("_bad")).distinct()
     return documents.join(bad, documents[doc_id] == F.col("_bad"), "left_anti")

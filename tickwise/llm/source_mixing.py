@@ -4,8 +4,9 @@ Each source gets a share of the mix in words. Its documents are first taken
 whole as often as the share allows; the rest of the share is filled by an order
 sample: every document draws a uniform number u, is ranked by the odds of u
 divided by the odds of its inclusion probability, and the first documents by
-rank that fit the words still wanted are taken once more. Draws come from the
-document's id, so a rerun gives the same mix.
+rank that fit the words still wanted are taken once more. Inclusion odds grow
+with a document's length unless the caller prefers otherwise. Draws come from
+the document's id, so a rerun gives the same mix.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.text import let, words
+from tickwise.llm.text import words
 
 RANK_BUCKETS = 4096
+EVEN_WORDS = 200  # a document of this length has inclusion odds of one before its source's share counts
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0) -> DataFrame:
@@ -69,16 +71,19 @@ def mixed(
 ) -> DataFrame:
     """One row per document: id, source, size, source_size, target and ``copies``, how often the mix holds it.
 
-    A source's expected copies are its target over its size; ``preference``, a
-    column of numbers between 0 and 1 (null: 0.5), moves the chance of the
-    extra copy from one document to another within the source. A null or blank
-    text has size 0 and is never taken. Repeated rows are documents of their
-    own with the same draw. Other columns are ignored.
+    A source's expected copies are its target over its size. Within a source,
+    the odds of the extra copy are in proportion to a document's number of
+    words (2 to 19,800 count), or to ``p / (1 - p)`` for the numbers p that the column
+    ``preference`` gives (0.01 to 0.99; null: 0.5). A null or blank text has
+    size 0 and is never taken. Repeated rows are documents of their own with
+    the same draw. Other columns are ignored.
     """
-    liking = F.lit(0.5) if preference is None else F.least(F.greatest(F.coalesce(preference.cast("double"), F.lit(0.5)), F.lit(0.01)), F.lit(0.99))
+    asked = F.lit(None).cast("double") if preference is None else F.coalesce(preference.cast("double"), F.lit(0.5))
     sized = documents.select(
-        F.col(doc_id), F.col("source"), F.size(words(F.col("text"))).cast("long").alias("size"), liking.alias("liking")
+        F.col(doc_id), F.col("source"), F.size(words(F.col("text"))).cast("long").alias("size"), asked.alias("asked"), F.monotonically_increasing_id().alias("row")
     ).checkpoint()
+    by_length = F.when(F.col("size") > 0, F.col("size") / (F.col("size") + EVEN_WORDS)).otherwise(0.5)
+    sized = sized.withColumn("liking", F.least(F.greatest(F.coalesce("asked", by_length), F.lit(0.01)), F.lit(0.99))).drop("asked")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     targets = targets.withColumn("ratio", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0)))
     targets = (
@@ -101,7 +106,7 @@ def mixed(
         .join(offsets, F.col("s").eqNullSafe(F.col("s2")) & (F.col("bucket") == F.col("b2")))
         .withColumn("upto", F.col("upto") + F.col("offset"))
         .withColumn("extra", (F.col("size") > 0) & (F.col("upto") <= F.col("left")))
-        .select(doc_id, "source", "size", "source_size", "target", "whole", "left", "extra")
+        .select(doc_id, "row", "source", "size", "source_size", "target", "whole", "left", "extra")
         .checkpoint()
     )
     # The last place of a source goes to the document whose size comes nearest to the words still wanted.
@@ -112,10 +117,10 @@ def mixed(
         .join(wanted, F.col("source").eqNullSafe(F.col("s")))
         .where(F.abs(F.col("open") - F.col("size")) < F.col("open"))
         .groupBy("s")
-        .agg(F.min(F.struct(F.abs(F.col("open") - F.col("size")).alias("miss"), F.col(doc_id).alias("id"))).alias("best"))
-        .select("s", F.col("best.id").alias("last_id"), F.lit(True).alias("found"))
+        .agg(F.min(F.struct(F.abs(F.col("open") - F.col("size")).alias("miss"), F.col(doc_id).alias("id"), "row")).alias("best"))
+        .select("s", F.col("best.row").alias("last"))
     )
-    is_last = F.col("found").isNotNull() & F.col(doc_id).eqNullSafe(F.col("last_id"))
+    is_last = F.coalesce(F.col("row") == F.col("last"), F.lit(False))
     copies = F.col("whole") + F.when(F.col("extra") | is_last, 1).otherwise(0)
     return (
         placed.join(last, F.col("source").eqNullSafe(F.col("s")), "left")
@@ -125,7 +130,11 @@ def mixed(
 
 
 def mixed_documents(documents: DataFrame, doc_id: str = "doc_id", **settings) -> DataFrame:
-    """The documents of the mix, all columns kept, each as often as the mix holds it."""
-    mix = mixed(documents, doc_id=doc_id, **settings).groupBy(F.col(doc_id).alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = documents.join(mix, documents[doc_id].eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_id", "_copies", "_copy")
+    """The documents of the mix, all columns kept, each as often as the mix holds it.
+
+    Rows that share an id, or have none, are all taken as often as the most taken of them.
+    """
+    mix = mixed(documents, doc_id=doc_id, **settings).groupBy(F.col(doc_id).alias("id")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    d, m = documents.alias("d"), mix.alias("m")
+    taken = d.join(m, F.col(f"d.{doc_id}").eqNullSafe(F.col("m.id"))).select(F.struct("d.*").alias("row"), F.explode(F.sequence(F.lit(1), F.col("m.copies"))))
+    return taken.select("row.*")

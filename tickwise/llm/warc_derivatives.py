@@ -29,17 +29,17 @@ RECORD_COLUMNS = (
 
 _UNSEEN = re.compile(r"<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)", re.S | re.I)
 _BREAKS = re.compile(
-    r"</?(?:p|div|br|li|ul|ol|dl|dt|dd|tr|table|h[1-6]|title|head|body|nav|article|section|header|footer|aside|main|pre|blockquote|form|hr)\b[^>]*>",
+    r"</?(?:p|div|br|li|ul|ol|dl|dt|dd|tr|table|h[1-6]|title|head|body|nav|article|section|header|footer|aside|main|pre|blockquote|form|hr)\b[^>]*(?:>|\Z)",
     re.I,
 )
-_TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
+_TAG = re.compile(r"</?[a-zA-Z!?][^>]*(?:>|\Z)")
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINE_ENDS = re.compile(r" ?\n[ \n]*")
 _CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 
 
 def page_text(page: str) -> str:
-    """The visible text of an HTML page, one line per block element."""
+    """The visible text of an HTML page, one line per block element; a tag that is never closed ends the text."""
     page = _UNSEEN.sub(" ", page)
     page = _TAG.sub("", _BREAKS.sub("\n", page.replace("\r", " ").replace("\n", " ")))
     return _LINE_ENDS.sub("\n", _BLANKS.sub(" ", html.unescape(page))).strip()
@@ -126,6 +126,7 @@ def write_warc(records: DataFrame, path: str) -> None:
                 "WARC-Target-URI": "target_uri",
                 "WARC-Date": "date",
                 "WARC-Block-Digest": "block_digest",
+                "Source-Payload-Digest": "source_payload_digest",
                 "Content-Type": "content_type",
             }.items()
         ],
