@@ -84,6 +84,17 @@ def _feature_aggs(vol_sum: str, vol_n: str, price: str, weight: str | None) -> d
     }
 
 
+def add_earlier_median(
+    df: DataFrame, value: str, name: str, key: str = "Symbol", date: str = "Date", days: int = FRAME_DAYS, bucket_days: int = BUCKET_DAYS
+) -> DataFrame:
+    """Add as ``name`` the exact median of ``value`` over the ``days - 1`` calendar days before a row's own; null if they have none.
+
+    ``df`` has one row per (key, date).
+    """
+    earlier = Window.partitionBy(key, "_part").orderBy("_dn").rangeBetween(-(days - 1), -1)
+    return _rolling_over(df, key, date, {name: lambda _: F.percentile(value, 0.5).over(earlier)}, days, bucket_days)
+
+
 def add_rolling_features(
     df: DataFrame,
     key: str = "Symbol",

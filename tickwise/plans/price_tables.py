@@ -42,6 +42,12 @@ QUARANTINE_SCHEMA = (
 )
 
 
+def part_number(day: Column | str = "Date", symbol_parts: int = SYMBOL_PARTS, part_days: int = PART_DAYS) -> Column:
+    """The part of a stored table that holds a symbol's rows around a day."""
+    period = F.floor(F.unix_date(day) / part_days) + 1000
+    return (period * symbol_parts + F.pmod(F.xxhash64("Symbol"), F.lit(symbol_parts))).cast("int")
+
+
 @dataclasses.dataclass
 class PriceTables:
     """The tables below ``root``. The layout is fixed when the tables are first written.
@@ -77,8 +83,7 @@ class PriceTables:
 
     def part(self, day: Column | str = "Date") -> Column:
         """The number of the part that holds a symbol's rows around a day."""
-        period = F.floor(F.unix_date(day) / self.part_days) + 1000
-        return (period * self.symbol_parts + F.pmod(F.xxhash64("Symbol"), F.lit(self.symbol_parts))).cast("int")
+        return part_number(day, self.symbol_parts, self.part_days)
 
     def merge(self, typed: DataFrame, logs: dict[str, str] | None = None) -> DataFrame:
         """Bring both tables up to date with typed lines and return the feature rows that this has made or changed.
