@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.text import parse_request_number, query_param
 from tickwise.plans import models as M
-from tickwise.plans.training import training_rows
+from tickwise.plans.training import stored_training_rows
 from tickwise.schemas import FEATURE_NAMES
 from tickwise.sources.sinks import run_dir, write_parquet
 from tickwise.sources.tables import read_table
@@ -237,5 +237,5 @@ def score_literal_requests(
 
 def score_requests_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every logged request with the forest trained on all complete feature rows."""
-    forest = M.fit_forest(training_rows(spark, tables_dir))  # trained once per run
+    forest = M.fit_forest(stored_training_rows(spark, tables_dir))  # trained once per run
     return score_with_pipeline(request_log(spark, tables_dir), forest)
