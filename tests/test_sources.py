@@ -84,6 +84,21 @@ def test_csv_export_round_trip(spark, scratch_dir):
     assert again.count() == 2
 
 
+def test_an_exported_file_is_read_back_in_parallel(spark, scratch_dir):
+    rows = spark.range(20_000).selectExpr("concat('Name, ', id) as name", "if(id % 3 = 0, null, id / 7) as value")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        back = sinks.export_csv(spark, rows, f"{scratch_dir}/export.csv", f"{scratch_dir}/staging")
+        assert back.rdd.getNumPartitions() > 4
+        assert back.exceptAll(rows).isEmpty() and back.count() == 20_000
+        broken = rows.unionByName(spark.createDataFrame([("two\nlines", 1.0), (None, None)], "name string, value double"))
+        back = sinks.export_csv(spark, broken, f"{scratch_dir}/export.csv", f"{scratch_dir}/staging2")
+        assert back.exceptAll(broken).isEmpty() and back.count() == 20_002
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_symbol_directory_csv(spark, scratch_dir):
     path = os.path.join(scratch_dir, "symbols_valid_meta.csv")
     with open(path, "w", newline="") as fh:
