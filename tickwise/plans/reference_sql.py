@@ -299,3 +299,48 @@ m AS (
 )
 SELECT *, rank() OVER (ORDER BY rmse, model_id) AS rank FROM m"""
 )
+
+_VALUES = "Open, High, Low, Close, Adj_Close, Volume"
+
+# Lines without an unreadable field.
+CLEAN_LINES_CTE = f"""
+clean_lines AS (
+  SELECT Symbol, Date, {_VALUES}, file_mtime FROM typed_lines
+  WHERE {" AND ".join(f"{c} IS NOT NULL" for c in ["Date", *_VALUES.split(", ")])}
+)"""
+
+_GREATEST_FIRST = ", ".join(f"{c} DESC" for c in _VALUES.split(", "))
+
+UNUSUAL_VOLUME_DAYS_SQL = _with(TYPED_LINES_CTE, CLEAN_LINES_CTE) + f"""
+, prices AS (
+  SELECT Symbol, Date, Volume FROM clean_lines
+  QUALIFY row_number() OVER (PARTITION BY Symbol, Date ORDER BY file_mtime DESC, {_GREATEST_FIRST}) = 1
+),
+usual AS (
+  SELECT *, median(Volume) OVER (
+    PARTITION BY Symbol ORDER BY Date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
+  ) AS usual_volume
+  FROM prices
+),
+rated AS (SELECT *, Volume / usual_volume AS ratio FROM usual WHERE usual_volume > 0),
+market AS (SELECT Date, median(ratio) AS market_ratio FROM rated GROUP BY Date)
+SELECT r.Symbol, r.Date, r.Volume, r.usual_volume, m.market_ratio, r.ratio / m.market_ratio AS excess
+FROM rated r JOIN market m ON m.Date = r.Date
+WHERE m.market_ratio > 0 AND r.ratio / m.market_ratio >= 5"""
+
+PRICE_TABLE_VERSIONS_SQL = _with(TYPED_LINES_CTE, CLEAN_LINES_CTE) + f"""
+, observed AS (
+  SELECT * FROM clean_lines
+  QUALIFY row_number() OVER (PARTITION BY Symbol, Date, file_mtime ORDER BY {_GREATEST_FIRST}) = 1
+),
+compared AS (
+  SELECT *, {", ".join(f"lag({c}) OVER w AS before_{c}" for c in _VALUES.split(", "))}
+  FROM observed WINDOW w AS (PARTITION BY Symbol, Date ORDER BY file_mtime)
+),
+news AS (
+  SELECT * FROM compared
+  WHERE {" OR ".join(f"{c} IS DISTINCT FROM before_{c}" for c in _VALUES.split(", "))}
+)
+SELECT Symbol, Date, {_VALUES}, file_mtime AS valid_from,
+       lead(file_mtime) OVER (PARTITION BY Symbol, Date ORDER BY file_mtime) AS valid_to
+FROM news"""
