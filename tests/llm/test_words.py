@@ -1,7 +1,9 @@
 """Hashes of words, and tokenizers that words can't be encoded for."""
 
+import os
 import random
 
+import numpy as np
 import pytest
 from tickwise.llm import token_files
 from tickwise.llm.text import word_hashes
@@ -22,3 +24,15 @@ def test_a_tokenizer_that_keeps_white_space_is_refused(tmp_path):
     Tokenizer(models.BPE(vocab={"a": 0, " ": 1, "\t": 2, "\n": 3}, merges=[])).save(str(tmp_path / "plain.json"))
     with pytest.raises(ValueError):
         token_files.WordEncoder(str(tmp_path / "plain.json"))
+
+
+def test_words_of_letters_go_straight_to_the_model():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = token_files.WordEncoder(path)
+    whole = encoder.tokenizer
+    # Made up: marks that join letters, letters that case folding changes, and text like the tokenizer's own tokens.
+    odd = "Éa éa, don't I'LL İs ß ẞ a.b a.. x'S! µm ªº 12a3 éa. á ´a <|endoftext|> a<|endoftext|> ... a\u0085b \x1ca"
+    for text in (odd, odd.upper(), "", " \n"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    encoder._ids = None
+    assert encoder.encode("Plötzlich unheardofword") == encoder.encode("PLÖTZLICH unheardofword")

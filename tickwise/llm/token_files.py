@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -69,27 +71,71 @@ class Decoder:
         return out
 
 
+# A word of Latin letters, which may end in ASCII punctuation. No two of its characters are ever normalized into one.
+_PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]*)([!-&(-/:-@\\[-`{-~]*)")
+
+
 class WordEncoder(dict):
-    """Ids (little-endian 32-bit) of words; the tokenizer never joins what white space parts, so words are encoded once each."""
+    """Ids (little-endian 32-bit) of words; the tokenizer never joins what white space parts, so words are encoded once each.
+
+    Most of the tokenizer's time goes into normalizing a word and cutting it into
+    pieces. If it folds case, changes letters one by one and parts them from
+    punctuation, words of letters are brought into that form here and go
+    straight to its model.
+    """
 
     def __init__(self, path: str, most: int = 600_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_file(path), most
-        one, both = (self.tokenizer.encode_batch([x], add_special_tokens=False)[0].ids for x in ("a", "\ta \n a "))
+        one, both = (self._ids(x) for x in ("a", "\ta \n a "))
         if both != one + one:
             raise ValueError("this tokenizer gives white space ids of its own, so words can't be encoded one by one")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [x.encode("utf-8", "replace").split() for x in texts]
-        new = list({w for found in split for w in found if w not in self})
-        if len(self) + len(new) > self.most:
+        self.added = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model, self.letters = self.tokenizer.model, self._letters()
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in cutter.pre_tokenize_str(text)] if cutter else [text]
+
+    def _letters(self) -> dict[int, str] | None:
+        """What the model gets for each letter; None if words of letters can't be given to it directly."""
+        if any(_PLAIN.fullmatch(token.decode()) for token in self.added):
+            return None
+        every = [c for c in map(chr, range(256)) if c.isalpha() and _PLAIN.fullmatch(c)]
+        pieces = {c: self._pieces(c) for c in every}
+        one_by_one = self._pieces("".join(every)) == ["".join(x for c in every for x in pieces[c])]
+        folded = all(pieces[c] == pieces[c.lower()] for c in every if c.isascii())
+        apart = all(self._pieces(c + mark) == pieces[c] + self._pieces(mark) for c in every for mark in ".,")
+        return {ord(c): "".join(pieces[c]) for c in every} if one_by_one and folded and apart else None
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self.most:
             self.clear()
-            new = list({w for found in split for w in found})
-        for word, made in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self[word] = np.array(made.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, found)) for found in split]
+        text = word.decode()
+        plain = _PLAIN.fullmatch(text) if self.letters else None
+        if plain is None or not plain[1]:
+            ids = self._ids(text)
+        elif plain[2]:
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        else:
+            tokens = self.model.tokenize(text.translate(self.letters))
+            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        data = text.encode("utf-8", "replace")
+        if self.letters:
+            folded = data.lower()  # of bytes, only A-Z change
+            # The tokenizer finds its own tokens before it folds case, so folding must not make one.
+            data = data if any(token in folded for token in self.added) else folded
+        return b"".join(map(self.__getitem__, data.split()))
 
 
 @functools.cache
@@ -108,7 +154,7 @@ def encoded(documents: DataFrame, tokenizer: str, end: int, doc_id: str = "doc_i
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
-                yield pd.DataFrame({"doc": part["doc"], "ids": [x + closing for x in encoder.encode([t or "" for t in part["text"]])]})
+                yield pd.DataFrame({"doc": part["doc"], "ids": [encoder.encode(text or "") + closing for text in part["text"]]})
 
     return docs.mapInPandas(run, f"doc {docs.schema['doc'].dataType.simpleString()}, ids binary")
 
@@ -127,8 +173,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end: int
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(end + 1, np.int64)
         for batch in batches:
-            for x in batch["ids"]:
-                more = np.bincount(np.frombuffer(x, "<u4"), minlength=len(counts))
+            for at in range(0, len(batch), 500):
+                more = np.bincount(np.frombuffer(b"".join(batch["ids"].iloc[at : at + 500]), "<u4"), minlength=len(counts))
                 more[: len(counts)] += counts
                 counts = more
         found = np.flatnonzero(counts)
