@@ -111,3 +111,17 @@ def test_a_table_is_replaced_as_a_whole(spark, scratch_dir):
     for n in (5, 3):
         assert V.replace(spark.range(n), scratch_dir, "2021-01-01-prices").count() == n
     assert V.newest(spark, scratch_dir).number == 2
+
+
+def test_a_merge_types_each_line_once(spark, lines_of, scratch_dir):
+    typed_lines = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(symbol):
+        typed_lines.add(1)
+        return symbol
+
+    lines = lines_of([line("A", f"2021-06-{day:02}", day, 100, "2021-07-01") for day in range(1, 11)])
+    tables = T.PriceTables(spark, f"{scratch_dir}/tables")
+    assert tables.merge(P.type_price_lines(lines).withColumn("Symbol", counted("Symbol"))).count() == 10
+    assert typed_lines.value == 10

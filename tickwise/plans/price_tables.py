@@ -16,6 +16,7 @@ import dataclasses
 import datetime as _dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,14 +95,17 @@ class PriceTables:
         """
         spark = self.spark
         before = V.newest(spark, self.root)
-        dated = typed.where(F.col("Date").isNotNull())
-        reached = _numbers(dated.select(self.part()))
-        stored = before.read(spark, "prices", PRICES_SCHEMA, reached)
-        values = F.struct("delivered_at", *D.VALUE_COLUMNS)
-        old = stored.select(*_KEY, values.alias("old"))
-        found = D.latest_by_key(dated).withColumn("new", values).join(old, _KEY, "left").where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-        moves = F.col("old").isNull() | ~(F.struct("Volume", "Adj_Close").eqNullSafe(F.struct("old.Volume", "old.Adj_Close")))
-        accepted_folder = V.write(found.select(*D.MERGED_COLUMNS, moves.alias("moves"), self.part().alias("part")), self.root, "accepted")
+        # Kept, since typing the lines is what takes longest.
+        latest = D.merge_deliveries(typed).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            stored = before.read(spark, "prices", PRICES_SCHEMA, _numbers(latest.select(self.part())))
+            values = F.struct("delivered_at", *D.VALUE_COLUMNS)
+            old = stored.select(*_KEY, values.alias("old"))
+            found = latest.withColumn("new", values).join(old, _KEY, "left").where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+            moves = F.col("old").isNull() | ~(F.struct("Volume", "Adj_Close").eqNullSafe(F.struct("old.Volume", "old.Adj_Close")))
+            accepted_folder = V.write(found.select(*D.MERGED_COLUMNS, moves.alias("moves"), self.part().alias("part")), self.root, "accepted")
+        finally:
+            latest.unpersist()
         accepted = spark.read.schema(f"{PRICES_SCHEMA}, moves boolean, part int").parquet(f"{self.root}/{accepted_folder}")
 
         parts = accepted.groupBy("part", "moves", self.part(F.date_sub("Date", FRAME_DAYS - 1)).alias("back"), self.part(F.date_add("Date", FRAME_DAYS - 1)).alias("on"))
