@@ -108,3 +108,16 @@ def test_request_stream_equals_batch_after_restart(spark, data_root, scratch_dir
     got = normalized(spark.read.parquet(out).select("request_id", "status", "volume", "error").collect())
     want = normalized(Q.score_with_linear(Q.request_log(spark, tables_dir), model).collect())
     assert got == want
+
+
+def test_a_delivery_in_one_file_is_typed_by_several_tasks(spark, data_root, scratch_dir):
+    path = f"{scratch_dir}/delivery"
+    spark.read.parquet(f"{data_root}/sf0.001/price_rows.parquet").coalesce(1).write.parquet(path)
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(smallest, "1b")  # else a delivery as small as this one stays together
+    try:
+        typed = PS.typed_lines(spark.read.parquet(path)).withColumn("task", F.spark_partition_id())
+        assert typed.select("task").distinct().count() > 1
+        assert typed.count() == spark.read.parquet(path).count()
+    finally:
+        spark.conf.unset(smallest)

@@ -59,6 +59,11 @@ def _with_prediction(model):
     return add
 
 
+def typed_lines(batch: DataFrame) -> DataFrame:
+    """The lines of a delivery, typed by all cores: a file is read by one task for each of its row groups, often a single one."""
+    return P.type_price_lines(batch.hint("rebalance", "source_path", "date"))
+
+
 def feature_update_stream(
     spark: SparkSession,
     source: str,
@@ -78,7 +83,7 @@ def feature_update_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         extra = {"extra": _with_prediction(model), "extra_schema": "prediction double"} if model else {}
-        PriceTables(batch.sparkSession, output, **extra).merge(P.type_price_lines(batch))
+        PriceTables(batch.sparkSession, output, **extra).merge(typed_lines(batch))
 
     raw = read_price_stream(spark, source, glob, files_per_batch)
     writer = raw.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
