@@ -109,3 +109,15 @@ def test_texts_that_share_an_id_stay_or_go_by_themselves(spark):
     rows = [(1, base, "a"), (2, base + " more", "b"), (2, other, "c"), (None, base, "d"), (None, sentence(random.Random(13), 9), "e")]
     kept = ngram_jaccard.one_of_each(spark.createDataFrame(rows, "doc_id long, text string, node string"))
     assert sorted(r["node"] for r in kept.collect()) == ["a", "c", "e"]
+
+
+def test_documents_are_marked_without_moving_their_texts(spark):
+    docs = spark.createDataFrame([(i if i else None, "text", i) for i in range(3000)], "doc_id long, text string, _row long")
+    chosen = docs.where("doc_id % 7 = 0 or doc_id is null").selectExpr("doc_id as doc")
+    marked = ngram_jaccard._marked(docs, "doc_id", chosen)
+    got = {r["_row"] for r in marked.where("_marked").collect()}
+    assert got >= set(range(0, 3000, 7)) and len(got) < 440 and marked.count() == 3000
+    plan = marked._jdf.queryExecution().optimizedPlan().toString()
+    moved = marked.select("text", "_marked")._jdf.queryExecution().sparkPlan().toString()
+    assert "strategy=broadcast" in plan and "BroadcastHashJoin" in moved
+    assert not any(r["_marked"] for r in ngram_jaccard._marked(docs, "doc_id", chosen.limit(0)).collect())

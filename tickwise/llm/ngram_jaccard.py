@@ -39,6 +39,7 @@ HEAD = 4
 HUBS = 2
 SLICES = 64
 PART_LEVEL = 6  # each level doubles how often a token occurs
+MARKS, MARKS_EACH = 1 << 25, 1 << 15  # bits that mark documents, and how many of them one row of a bitmap holds
 
 
 def _sets(texts: pd.Series) -> Iterator[np.ndarray]:
@@ -55,6 +56,33 @@ def _buckets(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    """32-bit counts, compressed; bytes of the same rank stand together, since most counts are small."""
+    return zlib.compress(counts.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view(np.int32)[:, 0]
+
+
+def _marked(documents: DataFrame, doc_id: str, chosen: DataFrame) -> DataFrame:
+    """``documents`` with ``_marked``: true where the id is one of ``chosen`` (doc), and for a few others.
+
+    A bitmap of bounded size tells. Unlike a join, this moves no texts between tasks.
+    """
+
+    def bit(doc: Column) -> Column:
+        return F.pmod(F.xxhash64(doc), F.lit(MARKS))
+
+    own = bit(documents[doc_id])
+    rows = chosen.groupBy(F.floor(bit(F.col("doc")) / MARKS_EACH).alias("_row"))
+    bitmap = rows.agg(F.bitmap_construct_agg(bit(F.col("doc")) % MARKS_EACH).alias("_bits"))
+    byte = F.conv(F.hex(F.substring(bitmap["_bits"], (F.floor(own % MARKS_EACH / 8) + 1).cast("int"), F.lit(1))), 16, 10)
+    found = documents.join(F.broadcast(bitmap), F.floor(own / MARKS_EACH) == bitmap["_row"], "left")
+    marked = F.coalesce(F.getbit(byte.cast("int"), (own % 8).cast("int")) == 1, F.lit(False))
+    return found.select(*[documents[f"`{c}`"] for c in documents.columns], marked.alias("_marked"))
+
+
 def _common(size: int) -> int:
     """How many tokens the prefixes of similar sets share at least, by the size of the smaller set."""
     return size // 20 + 1
@@ -143,7 +171,7 @@ def _groups(documents: DataFrame, percent: int, doc_id: str, part_level: int) ->
                 places, times = np.unique(_buckets(tokens), return_counts=True)
                 counts[places] += times.astype(np.int32)
             yield pd.DataFrame(rows, columns=columns, dtype=object)
-        yield pd.DataFrame([(None, None, None, None, zlib.compress(counts.tobytes(), 1))], columns=columns, dtype=object)
+        yield pd.DataFrame([(None, None, None, None, _pack(counts))], columns=columns, dtype=object)
 
     summary = docs.mapInPandas(summarize, f"doc {id_type}, version long, n_shingles long, node long, sketch binary").checkpoint()
     members = summary.where("sketch is null").drop("sketch")
@@ -153,9 +181,9 @@ def _groups(documents: DataFrame, percent: int, doc_id: str, part_level: int) ->
     slices = (
         summary.where("sketch is not null")
         .select("sketch")
-        .rdd.flatMap(lambda r: enumerate(np.split(np.frombuffer(zlib.decompress(r[0]), np.int32), SLICES)))
-        .reduceByKey(lambda a, b: a + b)
-        .mapValues(lambda x: np.ceil(np.log2(np.maximum((x - chance) / (4 * np.sqrt(chance) + 4), 1))).astype(np.int8).tobytes())
+        .rdd.flatMap(lambda r: enumerate(map(_pack, np.split(_unpack(r[0]), SLICES))))
+        .reduceByKey(lambda a, b: _pack(_unpack(a) + _unpack(b)))
+        .mapValues(lambda x: np.ceil(np.log2(np.maximum((_unpack(x) - chance) / (4 * np.sqrt(chance) + 4), 1))).astype(np.int8).tobytes())
     )
     for place, part in slices.collect():
         levels.reshape(SLICES, -1)[place] = np.frombuffer(part, np.int8)
@@ -235,8 +263,8 @@ def _groups(documents: DataFrame, percent: int, doc_id: str, part_level: int) ->
     def verified(pairs: DataFrame) -> DataFrame:
         needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         # Ids only narrow down which texts to read: several texts may share one, and others have none.
-        holders = members.join(needed, "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc")).select("doc").distinct()
-        held = docs.join(holders, "doc", "left_semi").union(docs.where("doc is null")).select("text")
+        holders = members.join(needed, "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc"))
+        held = _marked(docs, "doc", holders).where("_marked").select("text")
         sets = held.mapInPandas(packed, "node long, tokens binary").join(needed, "node", "left_semi").dropDuplicates(["node"])
         left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
         right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
@@ -298,5 +326,7 @@ def one_of_each(documents: DataFrame, percent: int = 75, doc_id: str = "doc_id")
     """
     groups = _groups(documents, percent, doc_id, PART_LEVEL)
     extra = groups.where(~F.col("component_id").eqNullSafe(F.col("doc"))).select(F.col("doc").alias("_extra"), F.col("version").alias("_version")).distinct()
-    same = documents[doc_id].eqNullSafe(F.col("_extra")) & (F.xxhash64(documents["text"]) == F.col("_version"))
-    return documents.join(extra, same, "left_anti")
+    marked = _marked(documents, doc_id, extra.withColumnRenamed("_extra", "doc"))
+    some = marked.where("_marked").drop("_marked")
+    same = some[doc_id].eqNullSafe(F.col("_extra")) & (F.xxhash64(some["text"]) == F.col("_version"))
+    return marked.where("not _marked").drop("_marked").unionByName(some.join(extra, same, "left_anti"))

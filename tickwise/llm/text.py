@@ -102,4 +102,7 @@ def rolling(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def shingle_set(hashes: np.ndarray, length: int) -> np.ndarray:
     """The sorted distinct shingles of a word sequence; a shorter sequence is one shingle, an empty one has none."""
-    return np.unique(rolling(hashes, min(length, len(hashes)))) if len(hashes) else np.empty(0, np.uint64)
+    if not len(hashes):
+        return np.empty(0, np.uint64)
+    found = np.sort(rolling(hashes, min(length, len(hashes))))
+    return found[np.append(True, found[1:] != found[:-1])]
