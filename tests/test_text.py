@@ -83,6 +83,12 @@ def test_query_parameters(spark):
     assert med == ["31.5", "31.5", "3", "3", "", " 7 ", "1", "�", "a=b", None, None]
 
 
+def test_a_query_is_searched_once_for_a_parameter(spark):
+    found = spark.createDataFrame([("b=1&a=%31+&a=2",), ("a",), (None,)], "query string").select(X.query_param("query", "a").alias("a"))
+    assert [r["a"] for r in found.collect()] == ["1 ", "", None]
+    assert found._jdf.queryExecution().analyzed().toString().count("filter(") == 1
+
+
 def test_request_numbers(spark):
     values = ["12345", "-5124.312", " 7 ", "１２３", "1e5", ".5", "5.", "nan", "inf", "Infinity", "1,000", "12k",
               " ", "", "1e400", None, "+3"]
